@@ -1,7 +1,9 @@
 """UTF-8 CSV with a header, NULL written as NA.
 
-Values holding the separator, quotes or line breaks are quoted and quotes
-are doubled, so every row reads back unchanged with the same schema.
+Values holding the separator, quotes or line breaks are quoted, quotes are
+doubled and surrounding spaces are kept, so every row reads back unchanged
+with the same schema.  The one value that cannot survive is the text "NA",
+which reads back as NULL.
 """
 
 from __future__ import annotations
@@ -16,6 +18,8 @@ CSV_OPTIONS = {
     "quote": "\"",
     "escape": "\"",
     "multiLine": "true",
+    "ignoreLeadingWhiteSpace": "false",
+    "ignoreTrailingWhiteSpace": "false",
 }
 
 
@@ -25,6 +29,7 @@ def write_csv(df: DataFrame, path: str, mode: str = "overwrite") -> None:
        .option("header", "true").option("encoding", "UTF-8").option("nullValue", "NA")
        .option("emptyValue", "\"\"").option("quote", "\"").option("escape", "\"")
        .option("quoteAll", "false")
+       .option("ignoreLeadingWhiteSpace", "false").option("ignoreTrailingWhiteSpace", "false")
        .csv(path))
 
 

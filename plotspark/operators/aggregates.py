@@ -22,3 +22,27 @@ def strict_max(c: Column | str) -> Column:
     """Maximum over the group, NULL when any value in the group is NULL."""
     col = F.col(c) if isinstance(c, str) else c
     return F.when(F.count(col) == F.count(F.lit(1)), F.max(col))
+
+
+def strict_mean_wide(c: Column | str, rows: Column) -> Column:
+    """Strict mean with a single aggregation buffer, for aggregates over many columns.
+
+    A missing value is summed as NaN, so the sum turns NaN exactly when some
+    value is missing (a stored NaN counts as missing too); ``rows`` is the
+    group's shared ``count(1)``.  With one double per column instead of three
+    buffers, a 65-band aggregate stays under the code-generation field limit.
+    """
+    col = F.col(c) if isinstance(c, str) else c
+    total = F.sum(F.coalesce(col.cast("double"), F.lit(float("nan"))))
+    return F.nanvl(total / rows, F.lit(None).cast("double"))
+
+
+def strict_max_int(c: Column | str, missing: int = 2**31 - 1) -> Column:
+    """Strict maximum of an integer column with a single buffer.
+
+    A missing value is replaced by ``missing`` (larger than any real value),
+    so the maximum equals ``missing`` exactly when some value is missing.
+    """
+    col = F.col(c) if isinstance(c, str) else c
+    top = F.max(F.coalesce(col.cast("long"), F.lit(missing)))
+    return F.when(top != F.lit(missing), top)

@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from plotspark import vocabularies as V
 from plotspark.functions import round_half_even
 from plotspark.functions.geometry import RASTER_GRID, Grid
-from plotspark.operators.aggregates import strict_avg, strict_max
+from plotspark.operators.aggregates import strict_avg, strict_max, strict_max_int, strict_mean_wide
 from plotspark.operators.joins import has_at_most
 
 # Raster cells are pre-filtered by square blocks of this many cells per side
@@ -29,15 +29,15 @@ def footprint_blocks(discs: DataFrame, grid: Grid = RASTER_GRID,
                      block_cells: int = BLOCK_CELLS) -> DataFrame:
     """Distinct (tile, bcol, brow) raster blocks that any disc's bounding box touches."""
     size = grid.cell * block_cells
-    b = discs.select(
+    spans = discs.select(
         F.floor((F.col("x") - F.col("radius") - F.lit(grid.x0)) / size).alias("c0"),
         F.floor((F.col("x") + F.col("radius") - F.lit(grid.x0)) / size).alias("c1"),
         F.floor((F.lit(grid.y0) - F.col("y") - F.col("radius")) / size).alias("r0"),
         F.floor((F.lit(grid.y0) - F.col("y") + F.col("radius")) / size).alias("r1"),
-    ).distinct()
-    blocks = (b.select(F.explode(F.sequence("c0", "c1")).alias("bcol"), "r0", "r1")
-               .select("bcol", F.explode(F.sequence("r0", "r1")).alias("brow"))
-               .distinct())
+    )
+    blocks = (spans.select(F.explode(F.sequence("c0", "c1")).alias("bcol"), "r0", "r1")
+                   .select("bcol", F.explode(F.sequence("r0", "r1")).alias("brow"))
+                   .distinct())
     col0 = F.col("bcol") * block_cells
     row0 = F.col("brow") * block_cells
     return blocks.select(grid.tile_name(col0, row0).alias("tile"), "bcol", "brow")
@@ -79,10 +79,11 @@ def sample_raster(points: DataFrame, cells: DataFrame, bands: list[str] = V.ALL_
     return joined.withColumn("on_raster", F.coalesce("on_raster", F.lit(False))).drop("_tile")
 
 
-def _band_aggs(bands: list[str], mean, top) -> list:
+def _strict_band_aggs(bands: list[str]) -> list:
+    rows = F.count(F.lit(1))
     out = []
     for band in bands:
-        agg = top(band) if band == V.FIRE_BAND else mean(band)
+        agg = strict_max_int(band) if band == V.FIRE_BAND else strict_mean_wide(band, rows)
         out.append(round_half_even(agg).alias(band))
     return out
 
@@ -91,11 +92,12 @@ def zonal_strict(samples: DataFrame, bands: list[str] = V.ALL_BANDS,
                  keys: tuple[str, ...] = ("tile", "site_code")) -> DataFrame:
     """Per tile and site: rounded mean of each band (rounded max for the fire year) and the point count.
 
-    One missing value makes that band's summary missing.
+    One missing value makes that band's summary missing.  Each band keeps a
+    single aggregation buffer, so the partial aggregate stays in generated
+    code and is combined map-side before the shuffle on the keys.
     """
     return (samples.groupBy(*keys)
-            .agg(*_band_aggs(bands, strict_avg, strict_max),
-                 F.count(F.lit(1)).alias("num_points")))
+            .agg(*_strict_band_aggs(bands), F.count(F.lit(1)).alias("num_points")))
 
 
 def complete_points(samples: DataFrame, bands: list[str] = V.ALL_BANDS) -> DataFrame:
@@ -115,6 +117,8 @@ def rollup_tiles(partials: DataFrame, bands: list[str] = V.ALL_BANDS) -> DataFra
     Each tile counts once whatever its point count, as the product has always
     been defined; the two roundings are kept apart on purpose.
     """
-    return (partials.groupBy("site_code")
-            .agg(*_band_aggs(bands, strict_avg, strict_max),
-                 F.sum("num_points").alias("num_points")))
+    aggs = []
+    for band in bands:
+        agg = strict_max(band) if band == V.FIRE_BAND else strict_avg(band)
+        aggs.append(round_half_even(agg).alias(band))
+    return partials.groupBy("site_code").agg(*aggs, F.sum("num_points").alias("num_points"))

@@ -68,8 +68,7 @@ def buffer_sites(projected: DataFrame) -> DataFrame:
     })
 
 
-def held_cells(discs: DataFrame, grid: Grid = RASTER_GRID,
-               spread_partitions: int | None = None) -> DataFrame:
+def held_cells(discs: DataFrame, grid: Grid = RASTER_GRID, spread: bool = True) -> DataFrame:
     """Lattice cells whose centre lies within each disc, the circle included.
 
     ``discs`` needs ``site_code, x, y, radius, cell_size``.  A lattice of
@@ -79,9 +78,10 @@ def held_cells(discs: DataFrame, grid: Grid = RASTER_GRID,
     (site_code, cell_size, c, r) held.
 
     The first generator emits the lattice rows a disc spans (at most
-    2R/s + 3 per disc); those rows are hash-spread before the second
-    generator emits each row's column span, so one task never expands a
-    whole partition of large discs.  Spans are widened by one cell and the
+    2R/s + 3 per disc); with ``spread`` those rows are hash-spread before the
+    second generator emits each row's column span, so one task never
+    expands a whole input split of large discs.  AQE coalesces the spread
+    partitions again when the input is small.  Spans are widened by one cell and the
     exact squared-distance test decides.
     """
     d = (discs.where(F.col("site_code").isNotNull())
@@ -96,8 +96,8 @@ def held_cells(discs: DataFrame, grid: Grid = RASTER_GRID,
     r_hi = F.least(max_row, F.floor((y0 - F.col("y") + F.col("radius")) / s - 0.5) + 1)
     rows = (d.where(r_lo <= r_hi)
              .select("*", F.explode(F.sequence(r_lo.cast("long"), r_hi.cast("long"))).alias("r")))
-    if spread_partitions:
-        rows = rows.repartition(spread_partitions, "site_code", "r")
+    if spread:
+        rows = rows.repartition("site_code", "r")
     dy = lattice_centre_y(F.col("r"), F.col("cell_size"), grid) - F.col("y")
     rows = rows.withColumn("half2", F.col("radius") * F.col("radius") - dy * dy)
     rows = rows.where(F.col("half2") >= 0)
@@ -158,16 +158,21 @@ def sites_to_discs(sites: DataFrame) -> DataFrame:
     return buffer_sites(project_sites(sites)).withColumn("cell_size", lattice_size("project"))
 
 
-def sampling_points(sites: DataFrame, spread_partitions: int | None = None) -> DataFrame:
+def discs_to_points(discs: DataFrame, spread: bool = True) -> DataFrame:
+    """Owned lattice points of the discs, with their tile."""
+    owned = cell_owners(held_cells(discs, spread=spread))
+    points = owned.select(F.col("owner").alias("site_code"), "x", "y",
+                          F.col("cell_size").cast("int").alias("cell_size"))
+    return assign_tiles(points).select("site_code", "x", "y", "cell_size", "tile")
+
+
+def sampling_points(sites: DataFrame, spread: bool = True) -> DataFrame:
     """Lattice sampling points of the register: one row per owned cell, with its tile.
 
     Each lattice is rasterised on its own; a cell held by several site codes
     goes to the lowest code.
     """
-    owned = cell_owners(held_cells(sites_to_discs(sites), spread_partitions=spread_partitions))
-    points = owned.select(F.col("owner").alias("site_code"), "x", "y",
-                          F.col("cell_size").cast("int").alias("cell_size"))
-    return assign_tiles(points).select("site_code", "x", "y", "cell_size", "tile")
+    return discs_to_points(sites_to_discs(sites), spread=spread)
 
 
 def tile_grid(spark, grid: Grid = RASTER_GRID,

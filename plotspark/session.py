@@ -19,8 +19,20 @@ RECOMMENDED_CONF = {
 }
 
 
+def _package_root() -> str:
+    return os.path.dirname(os.path.dirname(os.path.abspath(__file__)))
+
+
 def build_session(master: str = "local[*]", app: str = "plotspark", **conf: str) -> SparkSession:
-    """A session with the recommended settings; extra ``conf`` entries win."""
+    """A session with the recommended settings; extra ``conf`` entries win.
+
+    Python workers import this package (data sources, Arrow batch
+    functions), so its folder is put on their ``PYTHONPATH``; on a cluster
+    ship the package with ``--py-files`` or install it on the executors.
+    """
+    paths = [p for p in os.environ.get("PYTHONPATH", "").split(os.pathsep) if p]
+    if _package_root() not in paths:
+        os.environ["PYTHONPATH"] = os.pathsep.join([_package_root(), *paths])
     builder = SparkSession.builder.master(master).appName(app)
     for key, value in {**RECOMMENDED_CONF, "spark.ui.enabled": "false", **conf}.items():
         builder = builder.config(key, value)
@@ -51,6 +63,16 @@ def shared_dir(spark: SparkSession) -> str:
     return sc.getCheckpointDir() or root
 
 
+def local_path(uri: str) -> str:
+    """The local file-system path of a ``file:`` URI (other paths are returned unchanged)."""
+    if uri.startswith("file:"):
+        path = uri[len("file:"):]
+        while path.startswith("//"):
+            path = path[1:]
+        return path
+    return uri
+
+
 def fresh_dir(spark: SparkSession, purpose: str) -> str:
     """A new, unused folder under the shared work folder for one run."""
     return os.path.join(shared_dir(spark), f"{purpose}-{uuid.uuid4().hex}")

@@ -1,0 +1,112 @@
+"""A keyed Parquet table updated batch by batch.
+
+Rows are hash-partitioned into ``buckets`` folders by their key.  An upsert
+rewrites only the buckets that hold a key of the batch: the bucket's current
+rows without those keys, plus the batch's rows.  The new buckets are
+checkpointed to the shared work folder before the overwrite, so the write
+never reads the files it replaces.  Applied batch ids are recorded under
+``_batches``; applying a recorded batch again does nothing.
+"""
+
+from __future__ import annotations
+
+import os
+from collections.abc import Callable
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
+
+from plotspark.session import shared_dir
+
+
+def _fs(spark: SparkSession, path: str):
+    jvm = spark.sparkContext._jvm
+    hpath = jvm.org.apache.hadoop.fs.Path(path)
+    return hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), hpath
+
+
+def exists(spark: SparkSession, path: str) -> bool:
+    fs, hpath = _fs(spark, path)
+    return fs.exists(hpath)
+
+
+def _touch(spark: SparkSession, path: str) -> None:
+    fs, hpath = _fs(spark, path)
+    fs.create(hpath, True).close()
+
+
+class KeyedStore:
+    """A Parquet table at ``root`` keyed by ``keys``, split into ``buckets`` partitions."""
+
+    def __init__(self, root: str, keys: list[str], schema: StructType, buckets: int = 64,
+                 partition_columns: Callable[[DataFrame], DataFrame] | None = None,
+                 partition_names: list[str] | None = None):
+        self.root = root
+        self.keys = keys
+        self.schema = schema
+        self.buckets = buckets
+        self._partition = partition_columns or self._bucket
+        self.partition_names = partition_names or ["bucket"]
+
+    def _bucket(self, df: DataFrame) -> DataFrame:
+        return df.withColumn("bucket", F.pmod(F.xxhash64(*self.keys), F.lit(self.buckets)))
+
+    @property
+    def data_path(self) -> str:
+        return os.path.join(self.root, "data")
+
+    def applied(self, spark: SparkSession, batch_id: int) -> bool:
+        return exists(spark, os.path.join(self.root, "_batches", str(batch_id)))
+
+    def mark(self, spark: SparkSession, batch_id: int) -> None:
+        _touch(spark, os.path.join(self.root, "_batches", str(batch_id)))
+
+    def read(self, spark: SparkSession) -> DataFrame:
+        """Current rows, with the partition columns."""
+        names = ", ".join(f"{f.name} {f.dataType.simpleString()}" for f in self.schema.fields)
+        if not exists(spark, self.data_path):
+            empty = spark.createDataFrame([], names)
+            return self._partition(empty)
+        return spark.read.parquet(self.data_path)
+
+    def rows(self, spark: SparkSession) -> DataFrame:
+        return self.read(spark).select(*self.schema.fieldNames())
+
+    def replace_partitions(self, spark: SparkSession, rows: DataFrame) -> None:
+        """Overwrite exactly the partitions present in ``rows`` (already partition-tagged)."""
+        shared_dir(spark)
+        frozen = rows.checkpoint(eager=True)
+        (frozen.repartition(*self.partition_names)
+         .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+         .partitionBy(*self.partition_names).parquet(self.data_path))
+
+    def upsert(self, spark: SparkSession, batch: DataFrame, batch_id: int,
+               version: str | None = None) -> bool:
+        """Replace rows by key with ``batch``'s rows; False when the batch was applied before.
+
+        With ``version``, a key keeps the row with the highest version (a
+        late-arriving older version never replaces a newer one); on a tie
+        the batch's row wins.  Within the batch, one row per key is kept the
+        same way.
+        """
+        if self.applied(spark, batch_id):
+            return False
+        cols = self.schema.fieldNames()
+        incoming = self._partition(batch.select(*cols))
+        touched = incoming.select(*self.partition_names).distinct()
+        current = self.read(spark).join(F.broadcast(touched), self.partition_names, "left_semi")
+        if version is None:
+            kept = current.join(incoming.select(*self.keys), self.keys, "left_anti")
+            merged = kept.unionByName(incoming)
+        else:
+            both = (current.withColumn("_fresh", F.lit(0))
+                    .unionByName(incoming.withColumn("_fresh", F.lit(1))))
+            rank = F.struct(F.col(version), F.col("_fresh"), F.struct(*cols))
+            others = [c for c in both.columns if c not in self.keys]
+            best = both.groupBy(*self.keys).agg(
+                F.max_by(F.struct(*others), rank).alias("_row"))
+            merged = best.select(*self.keys, "_row.*").drop("_fresh")
+        self.replace_partitions(spark, merged)
+        self.mark(spark, batch_id)
+        return True

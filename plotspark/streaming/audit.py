@@ -43,7 +43,7 @@ def run_coverage_stream(spark: SparkSession, sources: dict[str, str], root: str,
     totals = changes.groupBy("site_code").agg(*[
         F.sum(F.when(F.col("source") == s, F.col("delta")).otherwise(0)).cast("long").alias(f"n_{s}")
         for s in SOURCES])
-    store = status_store(root)
+    store = status_store(root).for_stream(checkpoint)
 
     def apply(batch: DataFrame, batch_id: int) -> None:
         store.upsert(batch.sparkSession, batch.withColumn("version", F.lit(batch_id).cast("long")),

@@ -5,11 +5,13 @@ rewrites only the buckets that hold a key of the batch: the bucket's current
 rows without those keys, plus the batch's rows.  The new buckets are
 checkpointed to the shared work folder before the overwrite, so the write
 never reads the files it replaces.  Applied batch ids are recorded under
-``_batches``; applying a recorded batch again does nothing.
+``_batches/<stream>``, per streaming checkpoint; applying a recorded batch
+again does nothing.
 """
 
 from __future__ import annotations
 
+import hashlib
 import os
 from collections.abc import Callable
 
@@ -48,6 +50,12 @@ class KeyedStore:
         self.buckets = buckets
         self._partition = partition_columns or self._bucket
         self.partition_names = partition_names or ["bucket"]
+        self.stream_id = "default"
+
+    def for_stream(self, checkpoint: str) -> "KeyedStore":
+        """Tie the applied-batch records to one streaming checkpoint (batch ids restart with it)."""
+        self.stream_id = hashlib.sha1(checkpoint.encode("utf-8")).hexdigest()[:16]
+        return self
 
     def _bucket(self, df: DataFrame) -> DataFrame:
         return df.withColumn("bucket", F.pmod(F.xxhash64(*self.keys), F.lit(self.buckets)))
@@ -57,10 +65,10 @@ class KeyedStore:
         return os.path.join(self.root, "data")
 
     def applied(self, spark: SparkSession, batch_id: int) -> bool:
-        return exists(spark, os.path.join(self.root, "_batches", str(batch_id)))
+        return exists(spark, os.path.join(self.root, "_batches", self.stream_id, str(batch_id)))
 
     def mark(self, spark: SparkSession, batch_id: int) -> None:
-        _touch(spark, os.path.join(self.root, "_batches", str(batch_id)))
+        _touch(spark, os.path.join(self.root, "_batches", self.stream_id, str(batch_id)))
 
     def read(self, spark: SparkSession) -> DataFrame:
         """Current rows, with the partition columns."""

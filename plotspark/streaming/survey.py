@@ -28,7 +28,7 @@ def record_store(root: str, buckets: int = 64) -> KeyedStore:
 def run_survey_upserts(spark: SparkSession, source: str, root: str, checkpoint: str,
                        files_per_batch: int = 1) -> None:
     """Apply every record file that has arrived under ``source`` and stop (restartable)."""
-    store = record_store(root)
+    store = record_store(root).for_stream(checkpoint)
     stream = (spark.readStream.schema(RECORD_SCHEMA)
               .option("maxFilesPerTrigger", files_per_batch)
               .parquet(source))

@@ -180,3 +180,16 @@ def tile_grid(spark, grid: Grid = RASTER_GRID,
     """Every (tile, cell_size) pair of the grid, a small fixed dimension."""
     rows = [(t, s) for t in grid.tile_names() for s in sizes]
     return spark.createDataFrame(rows, "tile string, cell_size int")
+
+
+def add_xy(points: DataFrame) -> DataFrame:
+    """Projected coordinates exported as ``POINT_X`` and ``POINT_Y``."""
+    return points.withColumns({"POINT_X": F.col("x"), "POINT_Y": F.col("y")})
+
+
+def merge_site_sets(frames: list[DataFrame], fields: list[str]) -> DataFrame:
+    """Bag union of site sets by column name (missing columns NULL), keeping ``fields`` in order."""
+    merged = frames[0]
+    for frame in frames[1:]:
+        merged = merged.unionByName(frame, allowMissingColumns=True)
+    return merged.select(*fields)

@@ -56,14 +56,31 @@ class AlbersConic:
         rho0 = self.a * math.sqrt(c - n * q0) / n
         return n, c, rho0
 
-    def project(self, latitude: Column | str, longitude: Column | str) -> tuple[Column, Column]:
-        """Projected (x, y) columns of latitude and longitude columns in degrees.
+    def project_sql(self, latitude: str, longitude: str) -> tuple[str, str]:
+        """SQL text of the projected x and y of two column names holding degrees.
 
-        The longitude difference from the central meridian wraps to [-180, 180),
-        so points across the antimeridian project continuously.
+        The longitude difference from the central meridian wraps to
+        [-180, 180), so points across the antimeridian project continuously.
         """
         n, c, rho0 = self.constants()
         e2, e = self.e2, math.sqrt(self.e2)
+        s = f"sin(radians(`{latitude}`))"
+        q = (f"({1 - e2!r} * ({s} / (1.0 - {e2!r} * {s} * {s})"
+             f" - ln((1.0 - {e!r} * {s}) / (1.0 + {e!r} * {s})) / {2 * e!r}))")
+        rho = f"({self.a!r} * sqrt({c!r} - {n!r} * {q}) / {n!r})"
+        dlon = f"(pmod(`{longitude}` - ({self.lon0!r}) + 180.0, 360.0) - 180.0)"
+        theta = f"({n!r} * radians({dlon}))"
+        x = f"{rho} * sin({theta}) + {self.false_easting!r}"
+        y = f"{rho0!r} - {rho} * cos({theta}) + {self.false_northing!r}"
+        return x, y
+
+    def project(self, latitude: Column | str, longitude: Column | str) -> tuple[Column, Column]:
+        """Projected (x, y) columns of latitude and longitude in degrees (names or columns)."""
+        if isinstance(latitude, str) and isinstance(longitude, str):
+            x, y = self.project_sql(latitude, longitude)
+            return F.expr(x), F.expr(y)
+        n, c, rho0 = self.constants()
+        e2, e = self.e2, math.sqrt(self.e2)
         s = F.sin(F.radians(_col(latitude)))
         q = F.lit(1 - e2) * (
             s / (F.lit(1.0) - F.lit(e2) * s * s)

@@ -46,3 +46,37 @@ def strict_max_int(c: Column | str, missing: int = 2**31 - 1) -> Column:
     col = F.col(c) if isinstance(c, str) else c
     top = F.max(F.coalesce(col.cast("long"), F.lit(missing)))
     return F.when(top != F.lit(missing), top)
+
+
+# SQL-text forms of the aggregates above, for aggregations over many columns:
+# one parsed expression per column instead of a chain of Column calls.
+
+def _q(name: str) -> str:
+    return "`" + name.replace("`", "``") + "`"
+
+
+def strict_mean_wide_sql(name: str) -> str:
+    """SQL text of ``strict_mean_wide(name, count(1))``."""
+    return (f"nanvl(sum(coalesce(CAST({_q(name)} AS DOUBLE), double('NaN'))) / count(1), "
+            f"CAST(NULL AS DOUBLE))")
+
+
+def strict_max_int_sql(name: str, missing: int = 2**31 - 1) -> str:
+    """SQL text of ``strict_max_int(name)``."""
+    top = f"max(coalesce(CAST({_q(name)} AS BIGINT), {missing}))"
+    return f"CASE WHEN {top} != {missing} THEN {top} END"
+
+
+def strict_avg_sql(name: str) -> str:
+    """SQL text of ``strict_avg(name)``."""
+    return f"CASE WHEN count({_q(name)}) = count(1) THEN avg({_q(name)}) END"
+
+
+def strict_max_sql(name: str) -> str:
+    """SQL text of ``strict_max(name)``."""
+    return f"CASE WHEN count({_q(name)}) = count(1) THEN max({_q(name)}) END"
+
+
+def rounded_sql(expr: str, name: str) -> str:
+    """Round half to even to a BIGINT and name the result."""
+    return f"CAST(bround({expr}, 0) AS BIGINT) AS {_q(name)}"

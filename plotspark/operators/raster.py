@@ -13,9 +13,14 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from plotspark import vocabularies as V
-from plotspark.functions import round_half_even
 from plotspark.functions.geometry import RASTER_GRID, Grid
-from plotspark.operators.aggregates import strict_avg, strict_max, strict_max_int, strict_mean_wide
+from plotspark.operators.aggregates import (
+    rounded_sql,
+    strict_avg_sql,
+    strict_max_int_sql,
+    strict_max_sql,
+    strict_mean_wide_sql,
+)
 from plotspark.operators.joins import has_at_most
 
 # Raster cells are pre-filtered by square blocks of this many cells per side
@@ -80,11 +85,10 @@ def sample_raster(points: DataFrame, cells: DataFrame, bands: list[str] = V.ALL_
 
 
 def _strict_band_aggs(bands: list[str]) -> list:
-    rows = F.count(F.lit(1))
     out = []
     for band in bands:
-        agg = strict_max_int(band) if band == V.FIRE_BAND else strict_mean_wide(band, rows)
-        out.append(round_half_even(agg).alias(band))
+        text = strict_max_int_sql(band) if band == V.FIRE_BAND else strict_mean_wide_sql(band)
+        out.append(F.expr(rounded_sql(text, band)))
     return out
 
 
@@ -119,6 +123,6 @@ def rollup_tiles(partials: DataFrame, bands: list[str] = V.ALL_BANDS) -> DataFra
     """
     aggs = []
     for band in bands:
-        agg = strict_max(band) if band == V.FIRE_BAND else strict_avg(band)
-        aggs.append(round_half_even(agg).alias(band))
+        text = strict_max_sql(band) if band == V.FIRE_BAND else strict_avg_sql(band)
+        aggs.append(F.expr(rounded_sql(text, band)))
     return partials.groupBy("site_code").agg(*aggs, F.sum("num_points").alias("num_points"))

@@ -41,10 +41,11 @@ def project_sites(sites: DataFrame, projection: AlbersConic = ALASKA_ALBERS,
     Rows without both coordinates are dropped; repeated rows stay.  No datum
     shift is applied.
     """
-    located = sites.where(F.col("latitude").isNotNull() & F.col("longitude").isNotNull())
-    x, y = projection.project("latitude", "longitude")
-    projected = located.withColumns({"x": x, "y": y})
-    return projected.where(grid.contains("x", "y"))
+    x, y = projection.project_sql("latitude", "longitude")
+    projected = sites.selectExpr("*", f"{x} AS x", f"{y} AS y").where(
+        "latitude IS NOT NULL AND longitude IS NOT NULL")
+    return projected.where(
+        f"x >= {grid.x0!r} AND x <= {grid.xmax!r} AND y >= {grid.ymin!r} AND y <= {grid.y0!r}")
 
 
 def lattice_size(project: Column | str = "project") -> Column:
@@ -68,7 +69,7 @@ def buffer_sites(projected: DataFrame) -> DataFrame:
     })
 
 
-def held_cells(discs: DataFrame, grid: Grid = RASTER_GRID, spread: bool = True) -> DataFrame:
+def held_cells(discs: DataFrame, grid: Grid = RASTER_GRID, spread: bool | int = True) -> DataFrame:
     """Lattice cells whose centre lies within each disc, the circle included.
 
     ``discs`` needs ``site_code, x, y, radius, cell_size``.  A lattice of
@@ -80,39 +81,38 @@ def held_cells(discs: DataFrame, grid: Grid = RASTER_GRID, spread: bool = True)
     The first generator emits the lattice rows a disc spans (at most
     2R/s + 3 per disc); with ``spread`` those rows are hash-spread before the
     second generator emits each row's column span, so one task never
-    expands a whole input split of large discs.  AQE coalesces the spread
-    partitions again when the input is small.  Spans are widened by one cell and the
-    exact squared-distance test decides.
+    expands a whole input split of large discs.  ``spread`` may be a
+    partition count (kept as given) or True (AQE may coalesce).  Spans are
+    widened by one cell and the exact squared-distance test decides.
     """
+    x0, y0, xmax, ymin = (repr(float(v)) for v in (grid.x0, grid.y0, grid.xmax, grid.ymin))
     d = (discs.where(F.col("site_code").isNotNull())
-         .select("site_code", "x", "y", F.col("radius").cast("double").alias("radius"),
-                 F.col("cell_size").cast("int").alias("cell_size"))
+         .selectExpr("site_code", "x", "y", "CAST(radius AS DOUBLE) AS radius",
+                     "CAST(cell_size AS INT) AS cell_size")
          .dropDuplicates())
-    s = F.col("cell_size").cast("double")
-    x0, y0 = F.lit(grid.x0), F.lit(grid.y0)
-    max_row = F.floor((y0 - F.lit(grid.ymin)) / s - 0.5)
-    max_col = F.floor((F.lit(grid.xmax) - x0) / s - 0.5)
-    r_lo = F.greatest(F.lit(0), F.ceil((y0 - F.col("y") - F.col("radius")) / s - 0.5) - 1)
-    r_hi = F.least(max_row, F.floor((y0 - F.col("y") + F.col("radius")) / s - 0.5) + 1)
-    rows = (d.where(r_lo <= r_hi)
-             .select("*", F.explode(F.sequence(r_lo.cast("long"), r_hi.cast("long"))).alias("r")))
-    if spread:
+    rows = d.selectExpr(
+        "*",
+        f"explode(sequence("
+        f"CAST(greatest(0, ceil(({y0} - y - radius) / cell_size - 0.5) - 1) AS BIGINT), "
+        f"CAST(least(floor(({y0} - ({ymin})) / cell_size - 0.5), "
+        f"floor(({y0} - y + radius) / cell_size - 0.5) + 1) AS BIGINT))) AS r")
+    if spread is True:
         rows = rows.repartition("site_code", "r")
-    dy = lattice_centre_y(F.col("r"), F.col("cell_size"), grid) - F.col("y")
-    rows = rows.withColumn("half2", F.col("radius") * F.col("radius") - dy * dy)
-    rows = rows.where(F.col("half2") >= 0)
-    half = F.sqrt(F.col("half2"))
-    c_lo = F.greatest(F.lit(0), F.ceil((F.col("x") - half - x0) / s - 0.5) - 1)
-    c_hi = F.least(max_col, F.floor((F.col("x") + half - x0) / s - 0.5) + 1)
-    cells = (rows.where(c_lo <= c_hi)
-             .select("site_code", "x", "y", "radius", "cell_size", "r",
-                     F.explode(F.sequence(c_lo.cast("long"), c_hi.cast("long"))).alias("c")))
-    cx = lattice_centre_x(F.col("c"), F.col("cell_size"), grid)
-    cy = lattice_centre_y(F.col("r"), F.col("cell_size"), grid)
-    dx, dy = cx - F.col("x"), cy - F.col("y")
-    inside = dx * dx + dy * dy <= F.col("radius") * F.col("radius")
-    in_extent = (cx <= F.lit(grid.xmax)) & (cy >= F.lit(grid.ymin))
-    return cells.where(inside & in_extent).select("site_code", "cell_size", "c", "r")
+    elif spread:
+        rows = rows.repartition(int(spread), "site_code", "r")
+    cy = f"({y0} - (CAST(r AS DOUBLE) + 0.5) * cell_size)"
+    rows = (rows.selectExpr("*", f"radius * radius - ({cy} - y) * ({cy} - y) AS half2")
+            .where("half2 >= 0"))
+    cells = rows.selectExpr(
+        "site_code", "x", "y", "radius", "cell_size", "r",
+        f"explode(sequence("
+        f"CAST(greatest(0, ceil((x - sqrt(half2) - ({x0})) / cell_size - 0.5) - 1) AS BIGINT), "
+        f"CAST(least(floor(({xmax} - ({x0})) / cell_size - 0.5), "
+        f"floor((x + sqrt(half2) - ({x0})) / cell_size - 0.5) + 1) AS BIGINT))) AS c")
+    cx = f"(({x0}) + (CAST(c AS DOUBLE) + 0.5) * cell_size)"
+    inside = (f"({cx} - x) * ({cx} - x) + ({cy} - y) * ({cy} - y) <= radius * radius "
+              f"AND {cx} <= {xmax} AND {cy} >= ({ymin})")
+    return cells.where(inside).select("site_code", "cell_size", "c", "r")
 
 
 def _with_centre(cells: DataFrame, grid: Grid) -> DataFrame:
@@ -158,7 +158,7 @@ def sites_to_discs(sites: DataFrame) -> DataFrame:
     return buffer_sites(project_sites(sites)).withColumn("cell_size", lattice_size("project"))
 
 
-def discs_to_points(discs: DataFrame, spread: bool = True) -> DataFrame:
+def discs_to_points(discs: DataFrame, spread: bool | int = True) -> DataFrame:
     """Owned lattice points of the discs, with their tile."""
     owned = cell_owners(held_cells(discs, spread=spread))
     points = owned.select(F.col("owner").alias("site_code"), "x", "y",
@@ -166,7 +166,7 @@ def discs_to_points(discs: DataFrame, spread: bool = True) -> DataFrame:
     return assign_tiles(points).select("site_code", "x", "y", "cell_size", "tile")
 
 
-def sampling_points(sites: DataFrame, spread: bool = True) -> DataFrame:
+def sampling_points(sites: DataFrame, spread: bool | int = True) -> DataFrame:
     """Lattice sampling points of the register: one row per owned cell, with its tile.
 
     Each lattice is rasterised on its own; a cell held by several site codes

@@ -1,0 +1,31 @@
+"""Input-size policy of the jobs, from file-system metadata only.
+
+Two steps only pay off on large inputs: spreading rasterisation rows over
+all shuffle partitions, and cutting the raster to the blocks footprints
+touch before the point join.  Both are decided from the stored size of the
+input tables, which needs no Spark job.
+"""
+
+from __future__ import annotations
+
+from pyspark.sql import SparkSession
+
+from plotspark.sources.tables import Tables
+
+# Register size above which rasterisation rows are spread over all shuffle
+# partitions (about 8,000 sites; below it one task expands them quickly).
+SPREAD_REGISTER_BYTES = 1 << 20
+# Raster size above which raster cells are cut to footprint blocks first.
+PREFILTER_RASTER_BYTES = 1 << 30
+
+
+def rasterise_spread(spark: SparkSession, tables: Tables) -> bool | int:
+    """How to spread rasterisation rows: all shuffle partitions, or not at all."""
+    if tables.size_bytes("site_register") <= SPREAD_REGISTER_BYTES:
+        return False
+    return int(spark.conf.get("spark.sql.shuffle.partitions", "200"))
+
+
+def prefilter_raster(tables: Tables) -> bool:
+    """Whether the raster is large enough to cut it to footprint blocks before the point join."""
+    return tables.size_bytes("raster_cells") > PREFILTER_RASTER_BYTES

@@ -160,3 +160,59 @@ class Grid:
 
 # The 10 m raster grid the band stack is stored on, with 400 km tiles.
 RASTER_GRID = Grid()
+
+
+@dataclass(frozen=True)
+class HelmertShift:
+    """A seven-parameter datum shift between two ellipsoids (position-vector convention).
+
+    Translations in metres, rotations in arc-seconds, scale in parts per
+    million.  ``source`` and ``target`` are (a, inverse flattening).
+    """
+
+    tx: float
+    ty: float
+    tz: float
+    rx: float = 0.0
+    ry: float = 0.0
+    rz: float = 0.0
+    scale_ppm: float = 0.0
+    source: tuple[float, float] = (6378137.0, 298.257222101)
+    target: tuple[float, float] = (6378137.0, 298.257222101)
+
+    def apply_sql(self, latitude: str, longitude: str) -> tuple[str, str]:
+        """SQL text of the shifted (latitude, longitude) in degrees, heights taken as zero.
+
+        Geodetic to geocentric on the source ellipsoid, the similarity
+        transform, then back to geodetic on the target with Bowring's formula.
+        """
+        a1, f1 = self.source[0], 1.0 / self.source[1]
+        a2, f2 = self.target[0], 1.0 / self.target[1]
+        e1 = 2 * f1 - f1 * f1
+        e2 = 2 * f2 - f2 * f2
+        b2 = a2 * (1 - f2)
+        ep2 = (a2 * a2 - b2 * b2) / (b2 * b2)
+        sec = math.pi / (180.0 * 3600.0)
+        rx, ry, rz = self.rx * sec, self.ry * sec, self.rz * sec
+        m = 1.0 + self.scale_ppm * 1e-6
+        phi, lam = f"radians(`{latitude}`)", f"radians(`{longitude}`)"
+        n = f"({a1!r} / sqrt(1.0 - {e1!r} * sin({phi}) * sin({phi})))"
+        x = f"({n} * cos({phi}) * cos({lam}))"
+        y = f"({n} * cos({phi}) * sin({lam}))"
+        z = f"({n} * {1 - e1!r} * sin({phi}))"
+        x2 = f"({self.tx!r} + {m!r} * ({x} - {rz!r} * {y} + {ry!r} * {z}))"
+        y2 = f"({self.ty!r} + {m!r} * ({rz!r} * {x} + {y} - {rx!r} * {z}))"
+        z2 = f"({self.tz!r} + {m!r} * (-{ry!r} * {x} + {rx!r} * {y} + {z}))"
+        p = f"sqrt({x2} * {x2} + {y2} * {y2})"
+        theta = f"atan2({z2} * {a2!r}, {p} * {b2!r})"
+        lat = (f"degrees(atan2({z2} + {ep2 * b2!r} * pow(sin({theta}), 3), "
+               f"{p} - {e2 * a2!r} * pow(cos({theta}), 3)))")
+        lon = f"degrees(atan2({y2}, {x2}))"
+        return lat, lon
+
+
+# NAD27 (Clarke 1866) to WGS84 shift for Alaska as a three-parameter
+# translation: dX -5 m, dY 135 m, dZ 172 m.
+NAD27_TO_WGS84_ALASKA = HelmertShift(tx=-5.0, ty=135.0, tz=172.0,
+                                     source=(6378206.4, 294.9786982),
+                                     target=(6378137.0, 298.257223563))

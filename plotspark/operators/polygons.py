@@ -30,8 +30,9 @@ def polygon_edges(polygons: DataFrame) -> DataFrame:
     return out.where((F.col("x1") != F.col("x2")) | (F.col("y1") != F.col("y2")))
 
 
-def points_inside(points: DataFrame, polygons: DataFrame, band: float = DEFAULT_BAND) -> DataFrame:
-    """Distinct (x, y) of ``points`` that lie in some polygon or on its boundary."""
+def points_in_polygons(points: DataFrame, polygons: DataFrame,
+                       band: float = DEFAULT_BAND) -> DataFrame:
+    """Distinct (x, y, poly_id) for every polygon that holds a point (boundary included)."""
     edges = polygon_edges(polygons)
     lo = F.floor(F.least("y1", "y2") / band)
     hi = F.floor(F.greatest("y1", "y2") / band)
@@ -51,7 +52,23 @@ def points_inside(points: DataFrame, polygons: DataFrame, band: float = DEFAULT_
                    .agg(F.sum(crosses.cast("int")).alias("crossings"),
                         F.max(on_edge.cast("int")).alias("on_edge")))
     inside = per_polygon.where((F.col("on_edge") == 1) | (F.col("crossings") % 2 == 1))
-    return inside.select("x", "y").distinct()
+    return inside.select("x", "y", "poly_id")
+
+
+def points_inside(points: DataFrame, polygons: DataFrame, band: float = DEFAULT_BAND) -> DataFrame:
+    """Distinct (x, y) of ``points`` that lie in some polygon or on its boundary."""
+    return points_in_polygons(points, polygons, band).select("x", "y").distinct()
+
+
+def assign_polygon_tiles(points: DataFrame, tiles: DataFrame, band: float = DEFAULT_BAND) -> DataFrame:
+    """Points with the name of every tile polygon holding them (``tiles``: tile, rings).
+
+    For irregular tile layouts; a point on a shared edge gets each adjacent
+    tile, and a point in no tile is dropped.
+    """
+    polys = tiles.select(F.col("tile").alias("poly_id"), "rings")
+    hits = points_in_polygons(points, polys, band).withColumnRenamed("poly_id", "tile")
+    return points.drop("tile").join(hits, ["x", "y"], "inner")
 
 
 def clip_points(points: DataFrame, polygons: DataFrame, band: float = DEFAULT_BAND) -> DataFrame:

@@ -126,3 +126,19 @@ def rollup_tiles(partials: DataFrame, bands: list[str] = V.ALL_BANDS) -> DataFra
         text = strict_max_sql(band) if band == V.FIRE_BAND else strict_avg_sql(band)
         aggs.append(F.expr(rounded_sql(text, band)))
     return partials.groupBy("site_code").agg(*aggs, F.sum("num_points").alias("num_points"))
+
+
+def stack_bands(values: DataFrame, bands: list[str] = V.ALL_BANDS) -> DataFrame:
+    """Long band values ``(tile, col, row, band, value)`` stacked into one wide row per cell.
+
+    A pivot on the known band list (no extra job to discover values); a cell
+    given two different values for one band is rejected as misaligned.
+    """
+    counted = values.groupBy("tile", "col", "row").pivot("band", bands).agg(
+        F.min("value").alias("lo"), F.max("value").alias("hi"))
+    out = []
+    for b in bands:
+        kind = "INT" if b == V.FIRE_BAND else "FLOAT"
+        out.append(F.expr(f"CAST(CASE WHEN `{b}_lo` != `{b}_hi` THEN raise_error('misaligned band layers') "
+                          f"ELSE `{b}_lo` END AS {kind}) AS `{b}`"))
+    return counted.select("tile", "col", "row", *out)

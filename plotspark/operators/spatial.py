@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from plotspark import vocabularies as V
 from plotspark.functions import footprint_radius
-from plotspark.functions.geometry import ALASKA_ALBERS, RASTER_GRID, AlbersConic, Grid
+from plotspark.functions.geometry import ALASKA_ALBERS, RASTER_GRID, AlbersConic, Grid, HelmertShift
 
 
 def lattice_centre_x(c: Column, size: Column, grid: Grid = RASTER_GRID) -> Column:
@@ -34,18 +34,44 @@ INVENTORY_LATTICE = 20
 SURVEY_LATTICE = 2
 
 
+def to_points(table: DataFrame, lon: str = "longitude", lat: str = "latitude") -> DataFrame:
+    """Rows whose coordinate columns read as numbers, with ``longitude``/``latitude`` as DOUBLE.
+
+    Text coordinates that do not parse drop the row, as rows without
+    coordinates do.
+    """
+    return (table.withColumns({"longitude": F.expr(f"try_cast(`{lon}` AS DOUBLE)"),
+                               "latitude": F.expr(f"try_cast(`{lat}` AS DOUBLE)")})
+            .where("latitude IS NOT NULL AND longitude IS NOT NULL"))
+
+
 def project_sites(sites: DataFrame, projection: AlbersConic = ALASKA_ALBERS,
-                  grid: Grid = RASTER_GRID) -> DataFrame:
+                  grid: Grid = RASTER_GRID, shift: HelmertShift | None = None,
+                  area: DataFrame | None = None) -> DataFrame:
     """Register rows with projected (x, y), kept when inside the grid's extent.
 
-    Rows without both coordinates are dropped; repeated rows stay.  No datum
-    shift is applied.
+    Rows without both coordinates are dropped; repeated rows stay.  An
+    optional datum ``shift`` is applied to the coordinates before projecting
+    (none by default), and an optional study ``area`` (polygons with holes)
+    clips the result, boundary included.
     """
-    x, y = projection.project_sql("latitude", "longitude")
-    projected = sites.selectExpr("*", f"{x} AS x", f"{y} AS y").where(
+    lat, lon = "latitude", "longitude"
+    located = sites
+    if shift is not None:
+        shifted_lat, shifted_lon = shift.apply_sql("latitude", "longitude")
+        located = sites.selectExpr("*", f"{shifted_lat} AS _lat", f"{shifted_lon} AS _lon")
+        lat, lon = "_lat", "_lon"
+    x, y = projection.project_sql(lat, lon)
+    projected = located.selectExpr("*", f"{x} AS x", f"{y} AS y").where(
         "latitude IS NOT NULL AND longitude IS NOT NULL")
-    return projected.where(
+    if shift is not None:
+        projected = projected.drop("_lat", "_lon")
+    projected = projected.where(
         f"x >= {grid.x0!r} AND x <= {grid.xmax!r} AND y >= {grid.ymin!r} AND y <= {grid.y0!r}")
+    if area is not None:
+        from plotspark.operators.polygons import clip_points
+        projected = clip_points(projected, area)
+    return projected
 
 
 def lattice_size(project: Column | str = "project") -> Column:

@@ -126,3 +126,47 @@ def test_row_index_is_dense_and_ordered(spark):
     rows = add_row_index(df, ["a", "b"]).orderBy("X").collect()
     assert [r.X for r in rows] == list(range(1, 501))
     assert [(r.a, r.b) for r in rows] == sorted((r.a, r.b) for r in rows)
+
+
+def test_helmert_zero_shift_is_identity(spark):
+    from plotspark.functions.geometry import HelmertShift
+    same = HelmertShift(0.0, 0.0, 0.0)
+    lat, lon = same.apply_sql("lat", "lon")
+    df = spark.createDataFrame([(64.5, -150.25), (53.0, 173.0)], "lat double, lon double")
+    got = df.selectExpr(f"{lat} AS a", f"{lon} AS b").collect()
+    assert all(abs(r.a - e[0]) < 1e-9 and abs(r.b - e[1]) < 1e-9 for r, e in zip(got, [(64.5, -150.25), (53.0, 173.0)]))
+
+
+def test_nad27_shift_moves_points_about_100_m(spark):
+    from plotspark.functions.geometry import NAD27_TO_WGS84_ALASKA
+    sites = spark.createDataFrame([("A", "P", 64.5, -150.25, "NAD27", "5×5")],
+                                  "site_code string, project string, latitude double, longitude double, "
+                                  "datum string, plot_dimensions string")
+    plain = sp.project_sites(sites).first()
+    moved = sp.project_sites(sites, shift=NAD27_TO_WGS84_ALASKA).first()
+    d = math.hypot(plain.x - moved.x, plain.y - moved.y)
+    assert 20 < d < 300
+
+
+def test_polygon_tiles_assign_every_covering_tile(spark):
+    from plotspark.operators.polygons import assign_polygon_tiles
+    tiles = spark.createDataFrame([
+        ("W", [[{"x": 0.0, "y": 0.0}, {"x": 5.0, "y": 0.0}, {"x": 5.0, "y": 5.0}, {"x": 0.0, "y": 5.0}]]),
+        ("E", [[{"x": 5.0, "y": 0.0}, {"x": 9.0, "y": 0.0}, {"x": 9.0, "y": 5.0}, {"x": 5.0, "y": 5.0}]]),
+    ], "tile string, rings array<array<struct<x:double,y:double>>>")
+    pts = spark.createDataFrame([(1.0, 1.0), (5.0, 2.0), (8.0, 4.0), (20.0, 1.0)], "x double, y double")
+    got = sorted((r.x, r.tile) for r in assign_polygon_tiles(pts, tiles, band=2.0).collect())
+    assert got == [(1.0, "W"), (5.0, "E"), (5.0, "W"), (8.0, "E")]
+
+
+def test_stack_bands_pivots_and_rejects_clashes(spark):
+    import pytest
+    from plotspark.operators.raster import stack_bands
+    vals = spark.createDataFrame([("A01", 1, 2, "aspect", 10.0), ("A01", 1, 2, "slope", 3.0),
+                                  ("A01", 1, 3, "aspect", 11.0)],
+                                 "tile string, col long, row long, band string, value double")
+    rows = {(r.row, r.aspect, r.slope) for r in stack_bands(vals, ["aspect", "slope"]).collect()}
+    assert rows == {(2, 10.0, 3.0), (3, 11.0, None)}
+    clash = vals.unionByName(spark.createDataFrame([("A01", 1, 2, "aspect", 99.0)], vals.schema))
+    with pytest.raises(Exception, match="misaligned"):
+        stack_bands(clash, ["aspect", "slope"]).collect()

@@ -48,14 +48,26 @@ def footprint_blocks(discs: DataFrame, grid: Grid = RASTER_GRID,
     return blocks.select(grid.tile_name(col0, row0).alias("tile"), "bcol", "brow")
 
 
+def occupied_tiles(blocks: DataFrame, grid: Grid = RASTER_GRID) -> list[str]:
+    """Names of the tiles that hold requested blocks; at most the grid's tile count."""
+    limit = grid.tile_rows * grid.tile_cols
+    names = [r["tile"] for r in blocks.select("tile").distinct().limit(limit + 1).collect()]
+    if len(names) > limit:
+        raise ValueError("blocks name more tiles than the grid has")
+    return sorted(names)
+
+
 def cells_near(cells: DataFrame, blocks: DataFrame, block_cells: int = BLOCK_CELLS,
                max_blocks: int = MAX_BROADCAST_BLOCKS) -> DataFrame:
     """Raster cells inside the given blocks.
 
-    When the block list is checked small it is broadcast, so cells far from
-    every site are dropped in the scan stage, before any shuffle.  Otherwise
-    all cells go to the point join, which is still exact.
+    The scan is first limited to the occupied tiles (a partition filter when
+    the raster is stored partitioned by tile, row-group skipping otherwise).
+    When the block list is checked small it is then broadcast, so cells far
+    from every site are dropped in the scan stage, before any shuffle.
+    Otherwise the tile-pruned cells go to the point join, which is exact.
     """
+    cells = cells.where(F.col("tile").isin(occupied_tiles(blocks)))
     if not has_at_most(blocks, max_blocks):
         return cells
     keyed = cells.withColumns({
@@ -142,3 +154,13 @@ def stack_bands(values: DataFrame, bands: list[str] = V.ALL_BANDS) -> DataFrame:
         out.append(F.expr(f"CAST(CASE WHEN `{b}_lo` != `{b}_hi` THEN raise_error('misaligned band layers') "
                           f"ELSE `{b}_lo` END AS {kind}) AS `{b}`"))
     return counted.select("tile", "col", "row", *out)
+
+
+def write_raster_table(cells: DataFrame, path: str, mode: str = "overwrite") -> None:
+    """Store raster cells partitioned by tile and sorted by (row, col) within files.
+
+    Tile partitions let scans prune whole tiles; the sort keeps a block's
+    cells in few row groups so min/max statistics skip the rest.
+    """
+    (cells.repartition("tile").sortWithinPartitions("tile", "row", "col")
+     .write.mode(mode).partitionBy("tile").parquet(path))

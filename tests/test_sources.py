@@ -73,3 +73,17 @@ def test_missing_layer_fails(spark, tmp_path):
     _write_tile(root, "C01", V.ALL_BANDS[:-1], lambda b: 1.0)
     with pytest.raises(ValueError, match="C01:fireYear"):
         rasters.require_all_layers(rasters.raster_catalog(spark, root))
+
+
+def test_raster_prefilter_keeps_only_touched_blocks(spark, tmp_path):
+    from pyspark.sql import functions as F
+    from plotspark.operators.raster import cells_near, write_raster_table
+    from plotspark.schemas import RASTER_CELLS
+    rows = [("B04", c, r) + (None,) * 64 + (1990,) for c in (0, 70, 200) for r in (0, 130)]
+    cells = spark.createDataFrame(rows, RASTER_CELLS)
+    write_raster_table(cells, str(tmp_path / "raster"))
+    stored = spark.read.schema(RASTER_CELLS).parquet(str(tmp_path / "raster"))
+    blocks = spark.createDataFrame([("B04", 1, 0), ("C00", 0, 0)], "tile string, bcol long, brow long")
+    kept = {(r.col, r.row) for r in cells_near(stored, blocks).collect()}
+    assert kept == {(70, 0)}
+    assert stored.where(F.col("tile") == "B04").count() == 6

@@ -129,6 +129,18 @@ class Grid:
     def ymin(self) -> float:
         return self.y0 - self.tile_size * self.tile_rows
 
+    def col_sql(self, x: str) -> str:
+        return f"floor(({x} - ({self.x0!r})) / {self.cell!r})"
+
+    def row_sql(self, y: str) -> str:
+        return f"floor(({self.y0!r} - {y}) / {self.cell!r})"
+
+    def tile_sql(self, col: str, row: str) -> str:
+        """SQL text of the tile name of cell (col, row)."""
+        return (f"concat(substring('ABCDEFGHIJKLMNOPQRSTUVWXYZ', "
+                f"CAST(floor({row} / {self.tile_cells}) + 1 AS INT), 1), "
+                f"lpad(CAST(floor({col} / {self.tile_cells}) AS STRING), 2, '0'))")
+
     def col_of(self, x: Column | str) -> Column:
         """Cell column holding x; a point on a cell edge goes east."""
         return F.floor((_col(x) - F.lit(self.x0)) / F.lit(self.cell))

@@ -8,22 +8,33 @@ which ``coalesce`` turns into the recode's default.
 from __future__ import annotations
 
 from collections.abc import Mapping
-from itertools import chain
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from plotspark import vocabularies as V
+from plotspark.operators.sqltext import literal, map_literal, quote
 
 
 def _col(c: Column | str) -> Column:
     return F.col(c) if isinstance(c, str) else c
 
 
+def recode_sql(value_sql: str, mapping: Mapping, default=None) -> str:
+    """SQL text of ``recode`` for a SQL value expression."""
+    found = f"try_element_at({map_literal(dict(mapping))}, {value_sql})"
+    return found if default is None else f"coalesce({found}, {literal(default)})"
+
+
 def recode(value: Column | str, mapping: Mapping, default=None) -> Column:
-    """Look ``value`` up in ``mapping``; unlisted or NULL values give ``default``."""
-    literal = F.create_map(*[F.lit(x) for x in chain.from_iterable(mapping.items())])
-    found = F.try_element_at(literal, _col(value))
+    """Look ``value`` up in ``mapping``; unlisted or NULL values give ``default``.
+
+    The map is one SQL literal, so building the expression is a single call
+    whatever the vocabulary size.
+    """
+    if isinstance(value, str):
+        return F.expr(recode_sql(quote(value), mapping, default))
+    found = F.try_element_at(F.expr(map_literal(dict(mapping))), value)
     return found if default is None else F.coalesce(found, F.lit(default))
 
 

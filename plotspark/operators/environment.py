@@ -20,6 +20,8 @@ from plotspark.functions import (
 )
 from plotspark.operators.joins import attach_sites, dimension_join
 from plotspark.operators.plot_summaries import summarize_moisture, summarize_ph, summarize_soils
+from plotspark.functions.recode import recode_sql
+from plotspark.operators.sqltext import literal, quote, select_sql
 from plotspark.schemas import ENV_LOOKUP_KINDS, OBSERVED
 
 REGISTER_FIELDS = ["project", "latitude", "longitude", "datum", "plot_dimensions"]
@@ -27,7 +29,8 @@ REGISTER_FIELDS = ["project", "latitude", "longitude", "datum", "plot_dimensions
 
 def conform(df: DataFrame) -> DataFrame:
     """Select and cast the 17 observed columns in contract order."""
-    return df.select(*[F.col(f.name).cast(f.dataType).alias(f.name) for f in OBSERVED.fields])
+    return select_sql(df, [(f.name, f"CAST({quote(f.name)} AS {f.dataType.simpleString()})")
+                           for f in OBSERVED.fields])
 
 
 def visit_dates(plots: DataFrame) -> DataFrame:
@@ -54,18 +57,18 @@ def harmonise_inventory(plots: DataFrame, conditions: DataFrame, samples: DataFr
     joined = attach_sites(visits, sites, REGISTER_FIELDS)
     for summary in (moisture, soils, ph):
         joined = joined.join(summary, "plot", "left")
-    missing = float(V.MISSING)
-    out = joined.select(
-        "site_code", "project", "year", "day", *REGISTER_FIELDS[1:], "slope_shape",
-        "moisture_simple",
-        F.coalesce("depth_moss_duff", F.lit(missing)).alias("depth_moss_duff"),
-        F.coalesce("depth_restrictive_layer", F.lit(missing)).alias("depth_restrictive_layer"),
-        F.coalesce("restrictive_type", F.lit(V.MISSING_TEXT)).alias("restrictive_type"),
-        F.coalesce("soil_ph_10", F.lit(missing)).alias("soil_ph_10"),
-        F.lit(missing).alias("soil_ph_30"),
-        F.lit(missing).alias("water_ph"),
-        F.lit(1).alias("homogenous"),
-    )
+    missing = repr(float(V.MISSING))
+    text = literal(V.MISSING_TEXT)
+    out = select_sql(joined, [
+        ("site_code", "site_code"), ("project", "project"), ("year", "year"), ("day", "day"),
+        *[(c, c) for c in REGISTER_FIELDS[1:]],
+        ("slope_shape", "slope_shape"), ("moisture_simple", "moisture_simple"),
+        ("depth_moss_duff", f"coalesce(depth_moss_duff, {missing})"),
+        ("depth_restrictive_layer", f"coalesce(depth_restrictive_layer, {missing})"),
+        ("restrictive_type", f"coalesce(restrictive_type, {text})"),
+        ("soil_ph_10", f"coalesce(soil_ph_10, {missing})"),
+        ("soil_ph_30", missing), ("water_ph", missing), ("homogenous", "1"),
+    ])
     return conform(out)
 
 
@@ -73,8 +76,8 @@ def vocabulary(lookup: DataFrame, kind: str, name: str | None = None) -> DataFra
     """The (id, label) pairs of one vocabulary kind, one row per id."""
     name = name or kind
     id_col = f"{name}_id" if kind != "project" else "project_id"
-    return (lookup.where(F.col("lookup") == F.lit(kind))
-            .select(F.col("lookup_id").alias(id_col), F.col("label").alias(name))
+    return (lookup.where(f"lookup = {literal(kind)}")
+            .selectExpr(f"lookup_id AS {id_col}", f"label AS {name}")
             .dropDuplicates([id_col]))
 
 
@@ -101,21 +104,20 @@ def harmonise_survey(records: DataFrame, lookup: DataFrame, sites: DataFrame) ->
     labelled = denormalize_environment(
         records, lookup, ["project", "macrotopography", "moisture", "restrictive_type"])
     joined = attach_sites(labelled.drop("project_id"), sites, REGISTER_FIELDS[1:])
-    missing = float(V.MISSING)
-
-    def filled(c: str):
-        return F.coalesce(F.col(c), F.lit(missing)).alias(c)
-
-    out = joined.select(
-        "site_code", "project",
-        F.year("env_observe_date").alias("year"),
-        F.dayofyear("env_observe_date").alias("day"),
-        *REGISTER_FIELDS[1:],
-        shape_from_landform("macrotopography").alias("slope_shape"),
-        simplify_moisture("moisture").alias("moisture_simple"),
+    missing = repr(float(V.MISSING))
+
+    def filled(c: str) -> tuple[str, str]:
+        return (c, f"coalesce({c}, {missing})")
+
+    out = select_sql(joined, [
+        ("site_code", "site_code"), ("project", "project"),
+        ("year", "year(env_observe_date)"), ("day", "dayofyear(env_observe_date)"),
+        *[(c, c) for c in REGISTER_FIELDS[1:]],
+        ("slope_shape", recode_sql("macrotopography", V.MACROTOPOGRAPHY_SHAPE, V.MISSING_TEXT)),
+        ("moisture_simple", recode_sql("moisture", V.MOISTURE_REGIME_CLASS, V.MISSING_TEXT)),
         filled("depth_moss_duff"), filled("depth_restrictive_layer"),
-        F.coalesce("restrictive_type", F.lit(V.MISSING_TEXT)).alias("restrictive_type"),
+        ("restrictive_type", f"coalesce(restrictive_type, {literal(V.MISSING_TEXT)})"),
         filled("soil_ph_10"), filled("soil_ph_30"), filled("water_ph"),
-        F.col("homogenous").cast("int").alias("homogenous"),
-    )
+        ("homogenous", "CAST(homogenous AS INT)"),
+    ])
     return conform(out)

@@ -10,13 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from plotspark.functions import (
-    cardinal_mean,
-    moisture_class,
-    moisture_score,
-    organic_depth,
-    slope_degrees,
-)
+from plotspark.functions import moisture_class, moisture_score, slope_degrees
 from plotspark.operators.aggregates import strict_avg
 
 
@@ -60,14 +54,13 @@ def soil_layers(samples: DataFrame) -> DataFrame:
     humus thickness; organic depth sums the five layers, a missing layer
     counting zero.
     """
-    duff = F.coalesce(F.col("duff_depth"), F.col("duff_thickness"))
-    litter_moss = cardinal_mean(*[f"litter_moss_{d}" for d in "nesw"])
-    litter = cardinal_mean(*[f"litter_{d}" for d in "nesw"])
-    return samples.select(
-        "plot",
-        cardinal_mean(*[f"frost_depth_{d}" for d in "nesw"]).alias("frost"),
-        organic_depth(litter_moss, litter, "moss_depth", "dead_moss_depth", duff).alias("organic"),
-    )
+    def mean4(prefix: str) -> str:
+        return "(" + " + ".join(f"{prefix}_{d}" for d in "nesw") + ") / 4.0"
+
+    layers = [mean4("litter_moss"), mean4("litter"), "moss_depth", "dead_moss_depth",
+              "coalesce(duff_depth, duff_thickness)"]
+    organic = " + ".join(f"coalesce({layer}, 0.0)" for layer in layers)
+    return samples.selectExpr("plot", f"{mean4('frost_depth')} AS frost", f"{organic} AS organic")
 
 
 def summarize_soils(samples: DataFrame) -> DataFrame:

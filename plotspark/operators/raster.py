@@ -15,13 +15,13 @@ from pyspark.sql import functions as F
 from plotspark import vocabularies as V
 from plotspark.functions.geometry import RASTER_GRID, Grid
 from plotspark.operators.aggregates import (
-    rounded_sql,
     strict_avg_sql,
     strict_max_int_sql,
     strict_max_sql,
     strict_mean_wide_sql,
 )
 from plotspark.operators.joins import has_at_most
+from plotspark.operators.sqltext import agg_sql, quote, select_sql
 
 # Raster cells are pre-filtered by square blocks of this many cells per side
 # before they are joined to the points.
@@ -86,21 +86,20 @@ def sample_raster(points: DataFrame, cells: DataFrame, bands: list[str] = V.ALL_
     whether a cell row exists.  A left equi-join on (tile, col, row): both
     sides hash-partition on the cell, which spreads even a hot tile evenly.
     """
-    keyed = points.withColumns({
-        "col": grid.col_of("x").cast("long"),
-        "row": grid.row_of("y").cast("long"),
-    }).withColumn("_tile", grid.tile_name("col", "row"))
-    raster = cells.select(F.col("tile").alias("_tile"), "col", "row",
-                          F.lit(True).alias("on_raster"), *bands)
+    col, row = f"CAST({grid.col_sql('x')} AS BIGINT)", f"CAST({grid.row_sql('y')} AS BIGINT)"
+    keyed = points.selectExpr("*", f"{col} AS col", f"{row} AS row",
+                              f"{grid.tile_sql(col, row)} AS _tile")
+    raster = select_sql(cells, [("_tile", "tile"), ("col", "col"), ("row", "row"),
+                                ("on_raster", "true")] + [(b, quote(b)) for b in bands])
     joined = keyed.join(raster, ["_tile", "col", "row"], "left")
     return joined.withColumn("on_raster", F.coalesce("on_raster", F.lit(False))).drop("_tile")
 
 
-def _strict_band_aggs(bands: list[str]) -> list:
+def _strict_band_aggs(bands: list[str]) -> list[tuple[str, str]]:
     out = []
     for band in bands:
         text = strict_max_int_sql(band) if band == V.FIRE_BAND else strict_mean_wide_sql(band)
-        out.append(F.expr(rounded_sql(text, band)))
+        out.append((band, f"CAST(bround({text}, 0) AS BIGINT)"))
     return out
 
 
@@ -112,8 +111,7 @@ def zonal_strict(samples: DataFrame, bands: list[str] = V.ALL_BANDS,
     single aggregation buffer, so the partial aggregate stays in generated
     code and is combined map-side before the shuffle on the keys.
     """
-    return (samples.groupBy(*keys)
-            .agg(*_strict_band_aggs(bands), F.count(F.lit(1)).alias("num_points")))
+    return agg_sql(samples, list(keys), _strict_band_aggs(bands) + [("num_points", "count(1)")])
 
 
 def complete_points(samples: DataFrame, bands: list[str] = V.ALL_BANDS) -> DataFrame:
@@ -136,8 +134,8 @@ def rollup_tiles(partials: DataFrame, bands: list[str] = V.ALL_BANDS) -> DataFra
     aggs = []
     for band in bands:
         text = strict_max_sql(band) if band == V.FIRE_BAND else strict_avg_sql(band)
-        aggs.append(F.expr(rounded_sql(text, band)))
-    return partials.groupBy("site_code").agg(*aggs, F.sum("num_points").alias("num_points"))
+        aggs.append((band, f"CAST(bround({text}, 0) AS BIGINT)"))
+    return agg_sql(partials, ["site_code"], aggs + [("num_points", "sum(num_points)")])
 
 
 def stack_bands(values: DataFrame, bands: list[str] = V.ALL_BANDS) -> DataFrame:

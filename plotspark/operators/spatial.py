@@ -141,11 +141,14 @@ def held_cells(discs: DataFrame, grid: Grid = RASTER_GRID, spread: bool | int =
     return cells.where(inside).select("site_code", "cell_size", "c", "r")
 
 
+def _centre_sql(grid: Grid) -> tuple[str, str]:
+    return (f"({grid.x0!r} + (CAST(c AS DOUBLE) + 0.5) * cell_size)",
+            f"({grid.y0!r} - (CAST(r AS DOUBLE) + 0.5) * cell_size)")
+
+
 def _with_centre(cells: DataFrame, grid: Grid) -> DataFrame:
-    return cells.withColumns({
-        "x": lattice_centre_x(F.col("c"), F.col("cell_size"), grid),
-        "y": lattice_centre_y(F.col("r"), F.col("cell_size"), grid),
-    })
+    x, y = _centre_sql(grid)
+    return cells.selectExpr("*", f"{x} AS x", f"{y} AS y")
 
 
 def cell_owners(held: DataFrame, grid: Grid = RASTER_GRID) -> DataFrame:
@@ -173,10 +176,9 @@ def assign_tiles(points: DataFrame, grid: Grid = RASTER_GRID) -> DataFrame:
     The grid's tiles are regular, so the tile is arithmetic on the cell; no
     join against a tile index is needed.
     """
-    return points.withColumns({
-        "col": grid.col_of("x").cast("long"),
-        "row": grid.row_of("y").cast("long"),
-    }).withColumn("tile", grid.tile_name("col", "row"))
+    col, row = f"CAST({grid.col_sql('x')} AS BIGINT)", f"CAST({grid.row_sql('y')} AS BIGINT)"
+    return points.selectExpr("*", f"{col} AS col", f"{row} AS row",
+                             f"{grid.tile_sql(col, row)} AS tile")
 
 
 def sites_to_discs(sites: DataFrame) -> DataFrame:
@@ -187,8 +189,7 @@ def sites_to_discs(sites: DataFrame) -> DataFrame:
 def discs_to_points(discs: DataFrame, spread: bool | int = True) -> DataFrame:
     """Owned lattice points of the discs, with their tile."""
     owned = cell_owners(held_cells(discs, spread=spread))
-    points = owned.select(F.col("owner").alias("site_code"), "x", "y",
-                          F.col("cell_size").cast("int").alias("cell_size"))
+    points = owned.selectExpr("owner AS site_code", "x", "y", "CAST(cell_size AS INT) AS cell_size")
     return assign_tiles(points).select("site_code", "x", "y", "cell_size", "tile")
 
 

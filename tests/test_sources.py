@@ -87,3 +87,27 @@ def test_raster_prefilter_keeps_only_touched_blocks(spark, tmp_path):
     kept = {(r.col, r.row) for r in cells_near(stored, blocks).collect()}
     assert kept == {(70, 0)}
     assert stored.where(F.col("tile") == "B04").count() == 6
+
+
+def test_tiled_export_resume_writes_only_missing_tiles(spark, tmp_path, tables_tiny):
+    from pyspark.sql import functions as F
+    from plotspark.plans.sites import sampling_points
+    from plotspark.sources import tiled_points
+    root = str(tmp_path / "export")
+    points = sampling_points(spark, tables_tiny)
+    tiles = sorted({(r.cell_size, r.tile) for r in points.select("cell_size", "tile").distinct().collect()})
+    assert len(tiles) >= 2
+    first_size, first_tile = tiles[0]
+    # A stopped run that wrote one tile only.
+    tiled_points.write_tiled_points(
+        spark, points.where((F.col("cell_size") == first_size) & (F.col("tile") == first_tile)), root)
+    first_dir = os.path.join(root, "points", f"cell_size={first_size}", f"tile={first_tile}")
+    before = {f: os.path.getmtime(os.path.join(first_dir, f)) for f in os.listdir(first_dir)}
+    back = tiled_points.export_points(spark, lambda: points, root, mode="ignore")
+    assert back.exceptAll(points).count() == 0 and points.exceptAll(back).count() == 0
+    after = {f: os.path.getmtime(os.path.join(first_dir, f)) for f in os.listdir(first_dir)}
+    assert before == after
+    written = {(int(d.split("=")[1]), t.split("=")[1])
+               for d in os.listdir(os.path.join(root, "points")) if d.startswith("cell_size=")
+               for t in os.listdir(os.path.join(root, "points", d)) if t.startswith("tile=")}
+    assert written == set(tiles)

@@ -1,4 +1,4 @@
-"""Harmonise the inventory and survey environment records into one contract.
+"""Harmonise the inventory and survey environment records into one table layout.
 
 Both surveys end in the same 17 columns (``schemas.OBSERVED``).  Missing
 values follow each survey's long-standing rules: numeric sentinels of -999
@@ -14,9 +14,7 @@ from plotspark import vocabularies as V
 from plotspark.functions import (
     date_from_parts,
     plot_site_code,
-    shape_from_landform,
     shape_from_position,
-    simplify_moisture,
 )
 from plotspark.operators.joins import attach_sites, dimension_join
 from plotspark.operators.plot_summaries import summarize_moisture, summarize_ph, summarize_soils
@@ -28,7 +26,7 @@ REGISTER_FIELDS = ["project", "latitude", "longitude", "datum", "plot_dimensions
 
 
 def conform(df: DataFrame) -> DataFrame:
-    """Select and cast the 17 observed columns in contract order."""
+    """Select and cast the 17 observed columns in the layout order."""
     return select_sql(df, [(f.name, f"CAST({quote(f.name)} AS {f.dataType.simpleString()})")
                            for f in OBSERVED.fields])
 
@@ -41,7 +39,7 @@ def visit_dates(plots: DataFrame) -> DataFrame:
 
 def harmonise_inventory(plots: DataFrame, conditions: DataFrame, samples: DataFrame,
                         lab: DataFrame, sites: DataFrame) -> DataFrame:
-    """Inventory plot visits in the observed contract, one row per visit and register row.
+    """Inventory plot visits in the observed layout, one row per visit and register row.
 
     Child tables are summarised per plot first; the summaries pool all visits
     of a plot.  Plots without a valid or registered code drop out.
@@ -97,7 +95,7 @@ def denormalize_environment(records: DataFrame, lookup: DataFrame,
 
 
 def harmonise_survey(records: DataFrame, lookup: DataFrame, sites: DataFrame) -> DataFrame:
-    """Survey environment records in the observed contract, one row per record and register row.
+    """Survey environment records in the observed layout, one row per record and register row.
 
     ``project`` comes from the survey's own vocabulary, not the register.
     """

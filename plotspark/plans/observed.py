@@ -162,3 +162,15 @@ def export_roundtrip(spark: SparkSession, tables: str, out: str | None = None) -
     target = out or fresh_dir(spark, "observed-environment-csv")
     write_observed_environment(spark, tables, target)
     return read_csv(spark, target, OBSERVED).select(*OBSERVED_COLUMNS)
+
+
+def write_observed_inventory(spark: SparkSession, tables: str, out: str,
+                             mode: str = "overwrite") -> None:
+    """Write the harmonised inventory rows as UTF-8 CSV with a header, NULL as NA."""
+    write_csv(observed_inventory(spark, tables), out, mode=mode)
+
+
+def write_observed_survey(spark: SparkSession, tables: str, out: str,
+                          mode: str = "overwrite") -> None:
+    """Write the harmonised survey rows as UTF-8 CSV with a header, NULL as NA."""
+    write_csv(observed_survey(spark, tables), out, mode=mode)

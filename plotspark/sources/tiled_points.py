@@ -14,7 +14,6 @@ import os
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from plotspark.schemas import SAMPLING_POINTS
 from plotspark.session import fresh_dir

@@ -39,6 +39,27 @@ def build_session(master: str = "local[*]", app: str = "plotspark", **conf: str)
     return builder.getOrCreate()
 
 
+_SHIPPED: set[str] = set()
+
+
+def ensure_importable(spark: SparkSession) -> None:
+    """Make this package importable in Python workers of ``spark``'s application.
+
+    Data sources and Arrow batch functions of this package run in Python
+    workers.  In local mode the package is zipped once and added with
+    ``addPyFile``; on a cluster it is expected to be installed or shipped
+    with ``--py-files``, and nothing is done.
+    """
+    app = spark.sparkContext.applicationId
+    if app in _SHIPPED or not _is_local(spark):
+        return
+    import shutil
+    archive = shutil.make_archive(os.path.join(tempfile.mkdtemp(prefix="plotspark-py-"), "plotspark"),
+                                  "zip", _package_root(), "plotspark")
+    spark.sparkContext.addPyFile(archive)
+    _SHIPPED.add(app)
+
+
 def _is_local(spark: SparkSession) -> bool:
     return spark.sparkContext.master.startswith("local")
 

@@ -27,6 +27,7 @@ from pyspark.sql import types as T
 
 from plotspark import vocabularies as V
 from plotspark.operators.raster import BLOCK_CELLS
+from plotspark.session import ensure_importable
 
 LAYER_PATTERN = r"([^/]+)/Grid_([A-Z][0-9]{2})/([^/]+?)_AKALB_Grid_([A-Z][0-9]{2})\.[A-Za-z0-9]+$"
 
@@ -141,6 +142,7 @@ def ingest_rasters(catalog: DataFrame, blocks: DataFrame, bands: list[str] = V.A
     ``(tile, bcol, brow)`` requests, e.g. ``raster.footprint_blocks``.  A cell
     is emitted when at least one band has data; nodata becomes NULL.
     """
+    ensure_importable(catalog.sparkSession)
     layers = (catalog.where(F.col("band").isin(bands))
               .groupBy("tile")
               .agg(F.map_from_entries(F.collect_list(F.struct("band", "path"))).alias("paths")))

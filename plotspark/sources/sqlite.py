@@ -17,6 +17,7 @@ from pyspark.sql.datasource import DataSource, DataSourceReader, InputPartition
 from pyspark.sql.types import StructType
 
 from plotspark import schemas as S
+from plotspark.session import ensure_importable
 
 # Database column of each output column, for the five inventory tables.
 INVENTORY_TABLES: dict[str, tuple[str, dict[str, str], StructType]] = {
@@ -105,6 +106,7 @@ class SQLiteDataSource(DataSource):
 
 
 def register(spark: SparkSession) -> None:
+    ensure_importable(spark)
     spark.dataSource.register(SQLiteDataSource)
 
 

@@ -49,3 +49,12 @@ class Tables:
         if name.startswith("_") or name not in INPUT_SCHEMAS:
             raise AttributeError(name)
         return read_table(self.spark, self.folder, name)
+
+
+def read_register(spark: SparkSession, path: str) -> DataFrame:
+    """The site register from Parquet or from a header CSV (``.csv``), with its declared schema."""
+    from plotspark.schemas import SITE_REGISTER
+    from plotspark.sources.csv import read_csv
+    if path.rstrip("/").lower().endswith(".csv"):
+        return read_csv(spark, path, SITE_REGISTER)
+    return spark.read.schema(SITE_REGISTER).parquet(path)

@@ -61,3 +61,13 @@ def plot_site_code(plot: Column | str, prefix: str = V.INVENTORY_SITE_PREFIX) ->
     valid = (p >= 10) & (p <= 99999)
     return (F.when(valid, F.concat(F.lit(prefix), F.lpad(p.cast("string"), 5, "0")))
             .otherwise(F.lit("none")))
+
+
+def tile_of_path(path: Column | str) -> Column:
+    """Tile name of a tile file path: the file name without its extension."""
+    return F.regexp_extract(_col(path), r"([^/]+?)(\.[^./]*)?$", 1)
+
+
+def tile_folder(tile: Column | str) -> Column:
+    """Folder name that holds a tile's band files: ``Grid_<tile>``."""
+    return F.concat(F.lit("Grid_"), _col(tile))

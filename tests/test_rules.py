@@ -109,3 +109,11 @@ def test_missing_keys_null_safe(spark):
     product2 = spark.createDataFrame([("a",)], "site_code string")
     assert sorted(missing_keys(register, product2).collect(), key=str) == sorted(
         [register.schema.fromInternal(("b",)), register.schema.fromInternal((None,))], key=str)
+
+
+def test_tile_path_helpers(spark):
+    from plotspark.functions.scalar import tile_folder, tile_of_path
+    df = spark.createDataFrame([("/data/tiles/D05.shp",), ("file:/x/B04.tif",), ("A00",)], "p string")
+    got = [(r.t, r.f) for r in df.select(tile_of_path("p").alias("t"),
+                                           tile_folder(tile_of_path("p")).alias("f")).collect()]
+    assert got == [("D05", "Grid_D05"), ("B04", "Grid_B04"), ("A00", "Grid_A00")]

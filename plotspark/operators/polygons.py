@@ -73,4 +73,5 @@ def assign_polygon_tiles(points: DataFrame, tiles: DataFrame, band: float = DEFA
 
 def clip_points(points: DataFrame, polygons: DataFrame, band: float = DEFAULT_BAND) -> DataFrame:
     """Rows of ``points`` inside the polygons (boundary included); columns unchanged."""
-    return points.join(points_inside(points, polygons, band), ["x", "y"], "left_semi")
+    kept = points.join(points_inside(points, polygons, band), ["x", "y"], "left_semi")
+    return kept.select(*points.columns)

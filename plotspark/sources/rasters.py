@@ -1,7 +1,8 @@
 """Raster band files: catalogue, band names and windowed decoding into cells.
 
-Band images are stored one file per tile and layer under
-``<root>/<theme>/Grid_<tile>/<layer>_AKALB_Grid_<tile>.<ext>``.  The
+Band images are stored per tile and layer under
+``<root>/<theme>/Grid_<tile>/<layer>_AKALB_Grid_<tile>.<ext>``, optionally
+split into parts ``...<tile>.p<k>.<ext>`` that each hold some of the blocks.  The
 catalogue lists paths only (file contents are never loaded into a
 DataFrame), names each file's theme, tile, layer and short band name, and
 checks that every tile has all 65 layers.
@@ -29,7 +30,8 @@ from plotspark import vocabularies as V
 from plotspark.operators.raster import BLOCK_CELLS
 from plotspark.session import ensure_importable
 
-LAYER_PATTERN = r"([^/]+)/Grid_([A-Z][0-9]{2})/([^/]+?)_AKALB_Grid_([A-Z][0-9]{2})\.[A-Za-z0-9]+$"
+LAYER_PATTERN = (r"([^/]+)/Grid_([A-Z][0-9]{2})/([^/]+?)_AKALB_Grid_([A-Z][0-9]{2})"
+                 r"(?:\.p[0-9]+)?\.[A-Za-z0-9]+$")
 
 
 def raster_catalog(spark: SparkSession, roots: str | list[str], extension: str = "npz") -> DataFrame:
@@ -79,8 +81,9 @@ def require_all_layers(catalog: DataFrame, bands: list[str] = V.ALL_BANDS) -> Da
 
 
 # A block decoder returns the block's values as a BLOCK_CELLS x BLOCK_CELLS
-# float array (NaN for nodata) or None when the file has no data there.
-BlockDecoder = Callable[[str, int, int], "np.ndarray | None"]
+# float array (NaN for nodata) or None when none of the layer's files has
+# data there; it gets all files (parts) of one tile's layer.
+BlockDecoder = Callable[[list[str], int, int], "np.ndarray | None"]
 
 
 def open_file(uri: str):
@@ -103,19 +106,24 @@ class NpzBlockReader:
     def __init__(self):
         self._open: dict[str, dict] = {}
 
-    def __call__(self, path: str, bcol: int, brow: int):
+    def _archive(self, path: str) -> dict:
         archive = self._open.get(path)
         if archive is None:
             with open_file(path) as f, np.load(f) as z:
                 index = {(int(c), int(r)): i for i, (c, r) in enumerate(z["blocks"])}
                 archive = {"index": index, "data": z["data"], "nodata": z["nodata"].item()}
             self._open[path] = archive
-        i = archive["index"].get((bcol, brow))
-        if i is None:
-            return None
-        block = archive["data"][i].astype("float64")
-        block[block == archive["nodata"]] = np.nan
-        return block
+        return archive
+
+    def __call__(self, paths: list[str], bcol: int, brow: int):
+        for path in paths:
+            archive = self._archive(path)
+            i = archive["index"].get((bcol, brow))
+            if i is not None:
+                block = archive["data"][i].astype("float64")
+                block[block == archive["nodata"]] = np.nan
+                return block
+        return None
 
 
 def write_block_archive(path: str, blocks: np.ndarray, data: np.ndarray, nodata: float) -> None:
@@ -143,9 +151,10 @@ def ingest_rasters(catalog: DataFrame, blocks: DataFrame, bands: list[str] = V.A
     is emitted when at least one band has data; nodata becomes NULL.
     """
     ensure_importable(catalog.sparkSession)
-    layers = (catalog.where(F.col("band").isin(bands))
-              .groupBy("tile")
-              .agg(F.map_from_entries(F.collect_list(F.struct("band", "path"))).alias("paths")))
+    per_layer = (catalog.where(F.col("band").isin(bands))
+                 .groupBy("tile", "band").agg(F.sort_array(F.collect_list("path")).alias("files")))
+    layers = (per_layer.groupBy("tile")
+              .agg(F.map_from_entries(F.collect_list(F.struct("band", "files"))).alias("paths")))
     requests = blocks.join(layers, "tile", "inner").repartition("tile", "bcol", "brow")
     schema = _cell_schema(bands)
     size = block_cells
@@ -155,7 +164,7 @@ def ingest_rasters(catalog: DataFrame, blocks: DataFrame, bands: list[str] = V.A
         offsets = np.arange(size * size)
         for batch in batches:
             for req in batch.to_pylist():
-                paths = dict(req["paths"])
+                paths = {band: list(files) for band, files in req["paths"]}
                 values = {}
                 for band in bands:
                     block = reader(paths[band], req["bcol"], req["brow"])

@@ -40,3 +40,14 @@ def words_of(text: Column) -> Column:
     """The words of a text, split at runs of white space; none for NULL or blank texts."""
     return let(F.btrim(F.coalesce(text, F.lit("")), F.lit(BLANKS)), lambda t: F.when(
         t == "", F.array().cast("array<string>")).otherwise(F.split(t, BLANK_RUN, -1)))
+
+
+def with_text(docs: DataFrame, new: Column) -> DataFrame:
+    """``docs`` with ``text`` replaced; ``n_chars``, where present, follows texts that change."""
+    if "n_chars" not in docs.columns:
+        return docs.withColumn("text", new)
+    both = docs.withColumn("text", F.struct(F.col("text").alias("old"), new.alias("new")))
+    changed = ~F.col("text.old").eqNullSafe(F.col("text.new"))
+    n_chars = F.when(changed, F.length("text.new")).otherwise(F.col("n_chars"))
+    return (both.withColumn("n_chars", n_chars.cast(docs.schema["n_chars"].dataType))
+            .withColumn("text", F.col("text.new")))

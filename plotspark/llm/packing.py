@@ -17,6 +17,7 @@ import os
 import zlib
 from collections import defaultdict
 from collections.abc import Iterator
+from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
@@ -105,6 +106,11 @@ def _places(patterns: list[tuple[int, list[int]]]) -> list[tuple[int, int, int,
     return rows
 
 
+# Byte-level vocabularies spell a byte that isn't printable as the next letter from U+0100 on.
+_PRINTABLE = {*range(0x21, 0x7F), *range(0xA1, 0xAD), *range(0xAE, 0x100)}
+BYTE_LETTERS = {b: 0x100 + i for i, b in enumerate(b for b in range(256) if b not in _PRINTABLE)}
+
+
 class WordIds(dict):
     """Token ids of white-space separated chunks as packed bytes, worked out once per chunk.
 
@@ -114,7 +120,7 @@ class WordIds(dict):
     that fewer different strings need the tokenizer.
     """
 
-    LIMIT = 1_000_000
+    LIMIT = 600_000
 
     def __init__(self, path: str):
         from tokenizers import Tokenizer
@@ -125,28 +131,36 @@ class WordIds(dict):
     def _encode(self, chunk: str) -> bytes:
         return np.array(self.tokenizer.encode(chunk, add_special_tokens=False).ids, "<u4").tobytes()
 
-    def _known(self, chunk: str) -> bytes:
-        ids = self.lower.get(chunk)
+    def _known(self, word: str) -> bytes:
+        """Ids of a lower-case word or a single mark, straight from the vocabulary's merges."""
+        ids = self.lower.get(word)
         if ids is None:
-            ids = self.lower[chunk] = self._encode(chunk)
+            spelled = word.encode().decode("latin-1").translate(BYTE_LETTERS)
+            ids = np.array([t.id for t in self.tokenizer.model.tokenize(spelled)], "<u4").tobytes()
+            if len(self.lower) < self.LIMIT:
+                self.lower[word] = ids
         return ids
 
     def __missing__(self, chunk: str) -> bytes:
-        if len(self) >= self.LIMIT:
-            self.clear()
-            self.lower.clear()
         word, tail = (chunk[:-1], chunk[-1]) if chunk[-1:] in (".", ",") else (chunk, "")
-        if word.isalpha() and max(word) < "İ":
+        if word.isalpha() and max(word) < "\u0130":
             ids = self._known(word.lower()) + (self._known(tail) if tail else b"")
         else:
             ids = self._encode(chunk)
-        self[chunk] = ids
+        if len(self) < self.LIMIT:
+            self[chunk] = ids
         return ids
 
     def of(self, text: str) -> np.ndarray:
         return np.frombuffer(b"".join(map(self.__getitem__, text.replace("\n", " ").split(" "))), "<u4")
 
 
+@lru_cache(maxsize=1)
+def word_ids(path: str) -> WordIds:
+    """One cache per Python worker, kept between its tasks."""
+    return WordIds(path)
+
+
 PIECE = "doc_id long, piece int, start long, length int, ids_crc32 long"
 
 
@@ -160,7 +174,7 @@ def tokenize_pieces(docs: DataFrame, tokenizer_path: str, capacity: int = CAPACI
     ensure_importable(docs.sparkSession)
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        words = WordIds(tokenizer_path)
+        words = word_ids(tokenizer_path)
         end = np.array([SEPARATOR_ID], "<u4")
         for batch in batches:
             rows: list[tuple] = []

@@ -26,7 +26,7 @@ from pyspark.ml.functions import array_to_vector
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from plotspark.llm.common import let, read_corpus_table, stored
+from plotspark.llm.common import let, read_corpus_table, stored, with_text
 
 KINDS = ["email", "ip", "card", "phone"]
 
@@ -258,14 +258,7 @@ def redact_personal_data(docs: DataFrame, **options: float) -> DataFrame:
             return text
         return let(replaced(text, *steps[0]), lambda t: _chain(t, steps[1:]))
 
-    new = redact(F.col("text"))
-    if "n_chars" not in docs.columns:
-        return docs.withColumn("text", new)
-    names = docs.columns
-    both = docs.withColumn("text", F.struct(F.col("text").alias("old"), new.alias("new")))
-    changed = ~F.col("text.old").eqNullSafe(F.col("text.new"))
-    return both.withColumn("n_chars", F.when(changed, F.length("text.new")).otherwise(F.col("n_chars"))
-                           .cast(docs.schema["n_chars"].dataType)).withColumn("text", F.col("text.new")).select(names)
+    return with_text(docs, redact(F.col("text")))
 
 
 def personal_data_report(spark: SparkSession, tables: str) -> DataFrame:

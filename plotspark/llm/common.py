@@ -28,6 +28,8 @@ def stored(df: DataFrame, purpose: str) -> DataFrame:
     """
     path = fresh_dir(df.sparkSession, purpose)
     df.write.parquet(path)
+    # Spark deletes shuffle files once the plan that made them is collected; don't wait for a full heap.
+    df.sparkSession.sparkContext._jvm.System.gc()
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 

@@ -167,10 +167,15 @@ def _blocks(texts: DataFrame, runs: DataFrame, block: int, threshold: int) -> Da
 
 
 def _judged(runs: DataFrame) -> DataFrame:
-    """Runs whose rank isn't unique; ``same`` if all runs of that rank cover the same bytes."""
-    classes = (runs.groupBy("rank").agg(F.count("*").alias("n"), F.min("covered").alias("least"),
-                                        F.max("covered").alias("most"))
-               .where("n > 1").select("rank", ((F.col("least") == F.col("most")) & (F.col("least") != 0)).alias("same")))
+    """Runs whose rank isn't unique; ``same`` if all runs of that rank cover the same bytes.
+
+    The summary per rank is stored, which lets Spark split the join's tasks at
+    ranks that very many runs share.
+    """
+    classes = stored(
+        runs.groupBy("rank").agg(F.count("*").alias("n"), F.min("covered").alias("least"), F.max("covered").alias("most"))
+        .where("n > 1").select("rank", ((F.col("least") == F.col("most")) & (F.col("least") != 0)).alias("same")),
+        "passage-ranks")
     return runs.join(classes, "rank")
 
 

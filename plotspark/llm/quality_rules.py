@@ -18,6 +18,7 @@ documents (strata x rules x bins) reaches the Spark driver.
 from __future__ import annotations
 
 import math
+from collections.abc import Callable
 from dataclasses import dataclass, field
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -29,13 +30,13 @@ MIN_WORDS = 50
 MAX_REPEATED_PERCENT = 50
 BINS = 200
 
-# Measure name -> (expression over the counts, value that one bin stands for).
+# Measure name -> (numerator, denominator, width of a bin).
 RULES = {
-    "symbols_per_word": ("n_symbols / n_words", 0.02),
-    "capitals_share": ("n_capitals / word_chars", 0.005),
-    "repeated_share": ("n_repeat_words / n_words", 0.005),
-    "duplicate_line_share": ("n_dup_lines / n_lines", 0.005),
-    "mean_word_length": ("word_chars / n_words", 0.25),
+    "symbols_per_word": ("n_symbols", "n_words", 0.02),
+    "capitals_share": ("n_capitals", "word_chars", 0.005),
+    "repeated_share": ("n_repeat_words", "n_words", 0.005),
+    "duplicate_line_share": ("n_dup_lines", "n_lines", 0.005),
+    "mean_word_length": ("word_chars", "n_words", 0.25),
 }
 
 
@@ -78,15 +79,24 @@ def text_counts(text: Column) -> Column:
         long(F.length(F.regexp_replace(whole, "[^\\p{Lu}]+", ""))).alias("n_capitals"))))
 
 
-def _measured(docs: DataFrame, *keys: Column) -> DataFrame:
-    """The keys, the counts, the fixed rule's verdict and the bin of every measure."""
-    counted = docs.select(*keys, text_counts(F.col("text")).alias("counts")).select("*", "counts.*").drop("counts")
-    failed = ((F.col("n_words") < MIN_WORDS)
-              | (100 * F.col("n_repeat_words") > MAX_REPEATED_PERCENT * F.col("n_words")))
-    bins = [F.least(F.lit(BINS), F.floor(F.coalesce(F.expr(f"try_divide({e.replace(' / ', ', ')})"), F.lit(0.0))
-                                         / width)).cast("int").alias(f"{rule}_bin")
-            for rule, (e, width) in RULES.items()]
-    return counted.select("*", failed.alias("base_failed"), *bins)
+def _fails(counts: Column) -> Column:
+    """The fixed rule: too few words, or too many in repeated windows."""
+    return ((counts["n_words"] < MIN_WORDS)
+            | (100 * counts["n_repeat_words"] > MAX_REPEATED_PERCENT * counts["n_words"]))
+
+
+def _bin(counts: Column, rule: str) -> Column:
+    part, whole, width = RULES[rule]
+    share = F.coalesce(F.try_divide(counts[part], counts[whole]), F.lit(0.0))
+    return F.least(F.lit(BINS), F.floor(share / width)).cast("int")
+
+
+def _measured(docs: DataFrame) -> DataFrame:
+    """The counts, the fixed rule's verdict and the bin of every measure, stored without the texts."""
+    counts = F.col("counts")
+    counted = docs.select("doc_id", _stratum().alias("stratum"), text_counts(F.col("text")).alias("counts"))
+    return stored(counted.select("doc_id", "stratum", "counts.*", _fails(counts).alias("base_failed"),
+                                 *[_bin(counts, rule).alias(f"{rule}_bin") for rule in RULES]), "quality-counts")
 
 
 def _at_most(k: int, n: int, p: float) -> float:
@@ -140,17 +150,17 @@ def fit_cutoffs(measured: DataFrame, labels: DataFrame, **options: float) -> Cut
     return choose_cutoffs([tuple(r) for r in rows.collect()], **options)
 
 
-def _passes(cutoffs: Cutoffs) -> Column:
+def _passes(cutoffs: Cutoffs, bin_of: Callable[[str], Column], stratum: Column) -> Column:
     """Whether every measure stays below its stratum's cut-off."""
     verdict = F.lit(True)
     for rule, by_stratum in sorted(cutoffs.bins.items()):
         limits = F.create_map(*[F.lit(x) for item in sorted(by_stratum.items()) for x in item])
-        verdict = verdict & F.coalesce(F.col(f"{rule}_bin") < F.try_element_at(limits, F.col("stratum")), F.lit(True))
+        verdict = verdict & F.coalesce(bin_of(rule) < F.try_element_at(limits, stratum), F.lit(True))
     return verdict
 
 
 def _stratum() -> Column:
-    return F.coalesce(F.col("lang"), F.lit("")).alias("stratum")
+    return F.coalesce(F.col("lang"), F.lit(""))
 
 
 def judge_documents(docs: DataFrame, labels: DataFrame, **options: float) -> DataFrame:
@@ -161,18 +171,18 @@ def judge_documents(docs: DataFrame, labels: DataFrame, **options: float) -> Dat
     a stratum of its own; other columns of ``docs`` are ignored; repeated rows
     are judged one by one; an empty table gives an empty result.
     """
-    measured = stored(_measured(docs, F.col("doc_id"), _stratum()), "quality-counts")
+    measured = _measured(docs)
     cutoffs = fit_cutoffs(measured, labels, **options)
+    passes = _passes(cutoffs, lambda rule: F.col(f"{rule}_bin"), F.col("stratum"))
     return measured.select("doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words",
-                           "base_failed", (~F.col("base_failed") & _passes(cutoffs)).alias("kept"))
+                           "base_failed", (~F.col("base_failed") & passes).alias("kept"))
 
 
 def keep_good_documents(docs: DataFrame, labels: DataFrame, **options: float) -> DataFrame:
     """The rows of ``docs`` that pass, with all their columns as they came."""
-    cutoffs = fit_cutoffs(_measured(docs, F.col("doc_id"), _stratum()), labels, **options)
-    whole = F.struct(*[docs[f"`{c}`"] for c in docs.columns]).alias("document")
-    judged = _measured(docs, whole, F.col("doc_id"), _stratum())
-    return judged.where(~F.col("base_failed") & _passes(cutoffs)).select("document.*")
+    cutoffs = fit_cutoffs(_measured(docs), labels, **options)
+    return docs.where(let(text_counts(F.col("text")), lambda counts: ~_fails(counts) & _passes(
+        cutoffs, lambda rule: _bin(counts, rule), _stratum())))
 
 
 def document_quality(spark: SparkSession, tables: str) -> DataFrame:

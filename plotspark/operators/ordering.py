@@ -5,6 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from plotspark.session import shared_dir
+
 
 def order_rows(df: DataFrame, keys: list[str]) -> DataFrame:
     """Rows sorted ascending by ``keys`` (a range-partitioned, distributed sort)."""
@@ -14,23 +16,22 @@ def order_rows(df: DataFrame, keys: list[str]) -> DataFrame:
 def add_row_index(df: DataFrame, keys: list[str], name: str = "X") -> DataFrame:
     """Add a 1-based row number in the order of ``keys`` without moving all rows to one task.
 
-    The rows are range-sorted (ties broken by every column), each sorted
-    partition is counted, and the per-partition offsets - one number per
-    partition, fetched to the driver - turn each row's position within its
-    partition into a global number.
+    The rows are range-sorted (ties broken by every column) and saved with a
+    reliable checkpoint, so that counting and numbering see the same split into
+    partitions.  Each partition's count, one number per partition, goes to the
+    Spark driver and turns a row's place in its partition into a global number.
     """
+    shared_dir(df.sparkSession)
     order = keys + [c for c in df.columns if c not in keys]
-    ranked = (df.orderBy(*order)
-              .withColumn("_part", F.spark_partition_id())
-              .withColumn("_pos", F.monotonically_increasing_id()))
+    ranked = df.orderBy(*order).checkpoint().withColumns({
+        "_part": F.spark_partition_id(), "_pos": F.monotonically_increasing_id()})
     counts = ranked.groupBy("_part").count().collect()
-    offsets, total = {}, 0
+    if not counts:
+        return df.withColumn(name, F.lit(None).cast("long"))
+    offsets, total = [], 0
     for row in sorted(counts, key=lambda r: r["_part"]):
-        offsets[row["_part"]] = total
+        offsets += [F.lit(row["_part"]), F.lit(total).cast("long")]
         total += row["count"]
-    start = F.create_map(*[F.lit(v) for kv in offsets.items() for v in kv]) if offsets else None
-    if start is None:
-        return df.withColumn(name, F.lit(None).cast("long"))
     local = F.col("_pos") - F.shiftleft(F.col("_part").cast("long"), 33)
-    numbered = ranked.withColumn(name, F.element_at(start, F.col("_part")) + local + 1)
+    numbered = ranked.withColumn(name, F.element_at(F.create_map(*offsets), F.col("_part")) + local + 1)
     return numbered.drop("_part", "_pos")

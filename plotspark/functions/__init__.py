@@ -14,12 +14,9 @@ from plotspark.functions.recode import (
     simplify_moisture,
 )
 from plotspark.functions.scalar import (
-    cardinal_mean,
     date_from_parts,
     feet_to_metres,
-    organic_depth,
     parse_date,
     plot_site_code,
-    round_half_even,
     slope_degrees,
 )

@@ -21,24 +21,6 @@ def feet_to_metres(feet: Column | str) -> Column:
     return _col(feet) * F.lit(0.3048)
 
 
-def cardinal_mean(n: Column | str, e: Column | str, s: Column | str, w: Column | str) -> Column:
-    """Mean of four cardinal readings; NULL when any reading is NULL."""
-    return (_col(n) + _col(e) + _col(s) + _col(w)) / F.lit(4.0)
-
-
-def organic_depth(*layers: Column | str) -> Column:
-    """Total organic-layer depth: the sum of its layers, a missing layer counting 0."""
-    total = F.lit(0.0)
-    for layer in layers:
-        total = total + F.coalesce(_col(layer), F.lit(0.0))
-    return total
-
-
-def round_half_even(x: Column | str) -> Column:
-    """Round to a whole number, halves to even, as a BIGINT."""
-    return F.bround(_col(x), 0).cast("long")
-
-
 def date_from_parts(year: Column | str, month: Column | str, day: Column | str) -> Column:
     """Calendar date of the parts; NULL if a part is NULL or the date does not exist."""
     ts = F.try_make_timestamp_ntz(years=_col(year), months=_col(month), days=_col(day),

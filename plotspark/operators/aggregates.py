@@ -11,6 +11,8 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from plotspark.operators.sqltext import quote
+
 
 def strict_avg(c: Column | str) -> Column:
     """Mean over the group, NULL when any value in the group is NULL."""
@@ -24,59 +26,25 @@ def strict_max(c: Column | str) -> Column:
     return F.when(F.count(col) == F.count(F.lit(1)), F.max(col))
 
 
-def strict_mean_wide(c: Column | str, rows: Column) -> Column:
-    """Strict mean with a single aggregation buffer, for aggregates over many columns.
+# SQL-text forms for aggregations over many columns: one parsed expression per
+# column instead of a chain of Column calls, and one aggregation buffer instead
+# of three, which keeps a 65-band aggregate under the code-generation field limit.
+
+def strict_mean_sql(name: str, weight: str) -> str:
+    """SQL text of a weighted strict mean.
 
     A missing value is summed as NaN, so the sum turns NaN exactly when some
-    value is missing (a stored NaN counts as missing too); ``rows`` is the
-    group's shared ``count(1)``.  With one double per column instead of three
-    buffers, a 65-band aggregate stays under the code-generation field limit.
+    value is missing (a stored NaN counts as missing too).
     """
-    col = F.col(c) if isinstance(c, str) else c
-    total = F.sum(F.coalesce(col.cast("double"), F.lit(float("nan"))))
-    return F.nanvl(total / rows, F.lit(None).cast("double"))
+    value = f"coalesce(CAST({quote(name)} AS DOUBLE), double('NaN'))"
+    return f"nanvl(sum({value} * {weight}) / sum({weight}), CAST(NULL AS DOUBLE))"
 
 
-def strict_max_int(c: Column | str, missing: int = 2**31 - 1) -> Column:
-    """Strict maximum of an integer column with a single buffer.
+def strict_max_sql(name: str, missing: int = 2**31 - 1) -> str:
+    """SQL text of an integer column's strict maximum.
 
     A missing value is replaced by ``missing`` (larger than any real value),
     so the maximum equals ``missing`` exactly when some value is missing.
     """
-    col = F.col(c) if isinstance(c, str) else c
-    top = F.max(F.coalesce(col.cast("long"), F.lit(missing)))
-    return F.when(top != F.lit(missing), top)
-
-
-# SQL-text forms of the aggregates above, for aggregations over many columns:
-# one parsed expression per column instead of a chain of Column calls.
-
-def _q(name: str) -> str:
-    return "`" + name.replace("`", "``") + "`"
-
-
-def strict_mean_wide_sql(name: str) -> str:
-    """SQL text of ``strict_mean_wide(name, count(1))``."""
-    return (f"nanvl(sum(coalesce(CAST({_q(name)} AS DOUBLE), double('NaN'))) / count(1), "
-            f"CAST(NULL AS DOUBLE))")
-
-
-def strict_max_int_sql(name: str, missing: int = 2**31 - 1) -> str:
-    """SQL text of ``strict_max_int(name)``."""
-    top = f"max(coalesce(CAST({_q(name)} AS BIGINT), {missing}))"
+    top = f"max(coalesce(CAST({quote(name)} AS BIGINT), {missing}))"
     return f"CASE WHEN {top} != {missing} THEN {top} END"
-
-
-def strict_avg_sql(name: str) -> str:
-    """SQL text of ``strict_avg(name)``."""
-    return f"CASE WHEN count({_q(name)}) = count(1) THEN avg({_q(name)}) END"
-
-
-def strict_max_sql(name: str) -> str:
-    """SQL text of ``strict_max(name)``."""
-    return f"CASE WHEN count({_q(name)}) = count(1) THEN max({_q(name)}) END"
-
-
-def rounded_sql(expr: str, name: str) -> str:
-    """Round half to even to a BIGINT and name the result."""
-    return f"CAST(bround({expr}, 0) AS BIGINT) AS {_q(name)}"

@@ -5,32 +5,17 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-# Largest dimension, in rows, that is ever shipped whole to every task.
-BROADCAST_MAX_ROWS = 200_000
-
-
-def has_at_most(df: DataFrame, max_rows: int) -> bool:
-    """Whether ``df`` has at most ``max_rows`` rows; reads at most max_rows + 1 of them."""
-    return df.limit(max_rows + 1).count() <= max_rows
-
-
 def dimension_join(fact: DataFrame, dim: DataFrame, on, how: str = "left") -> DataFrame:
     """Join a fact to a small dimension read straight from storage.
 
     No hint is given: the planner broadcasts the dimension when its
     estimated size (from the files read) is under
     ``spark.sql.autoBroadcastJoinThreshold``, and AQE re-checks with the
-    real size at run time; a larger dimension gets a shuffle join.  Use
-    ``broadcast_if_small`` for derived sides whose estimate is unreliable.
+    real size at run time; a larger dimension gets a shuffle join.
     """
     return fact.join(dim, on, how)
 
 
-def broadcast_if_small(df: DataFrame, max_rows: int = BROADCAST_MAX_ROWS) -> DataFrame:
-    """``df`` marked for broadcast when a count proves it has at most ``max_rows`` rows."""
-    return F.broadcast(df) if has_at_most(df, max_rows) else df
-
-
 def attach_sites(df: DataFrame, sites: DataFrame, columns: list[str] | None = None) -> DataFrame:
     """Keep rows whose ``site_code`` is registered and add the register's columns.
 

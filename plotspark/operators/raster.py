@@ -9,37 +9,36 @@ result, the rules the mapped-environment product has always used.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+import math
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from plotspark import vocabularies as V
 from plotspark.functions.geometry import RASTER_GRID, Grid
-from plotspark.operators.aggregates import (
-    strict_avg_sql,
-    strict_max_int_sql,
-    strict_max_sql,
-    strict_mean_wide_sql,
-)
-from plotspark.operators.joins import has_at_most
+from plotspark.operators.aggregates import strict_max_sql, strict_mean_sql
 from plotspark.operators.sqltext import agg_sql, quote, select_sql
 
 # Raster cells are pre-filtered by square blocks of this many cells per side
 # before they are joined to the points.
 BLOCK_CELLS = 64
-# Largest number of occupied blocks that is broadcast for that pre-filter.
-MAX_BROADCAST_BLOCKS = 2_000_000
+# Neighbouring blocks of a block row whose marks share one BIGINT.
+MASK_BLOCKS = 64
 
 
 def footprint_blocks(discs: DataFrame, grid: Grid = RASTER_GRID,
                      block_cells: int = BLOCK_CELLS) -> DataFrame:
-    """Distinct (tile, bcol, brow) raster blocks that any disc's bounding box touches."""
+    """Distinct (tile, bcol, brow) raster blocks of the grid that any disc's bounding box touches."""
     size = grid.cell * block_cells
-    spans = discs.select(
-        F.floor((F.col("x") - F.col("radius") - F.lit(grid.x0)) / size).alias("c0"),
-        F.floor((F.col("x") + F.col("radius") - F.lit(grid.x0)) / size).alias("c1"),
-        F.floor((F.lit(grid.y0) - F.col("y") - F.col("radius")) / size).alias("r0"),
-        F.floor((F.lit(grid.y0) - F.col("y") + F.col("radius")) / size).alias("r1"),
-    )
+    last_col = math.ceil(grid.tile_cols * grid.tile_cells / block_cells) - 1
+    last_row = math.ceil(grid.tile_rows * grid.tile_cells / block_cells) - 1
+
+    def block(offset: Column, last: int) -> Column:
+        return F.greatest(F.lit(0).cast("long"), F.least(F.lit(last).cast("long"), F.floor(offset / size)))
+
+    x, y, radius = F.col("x") - F.lit(grid.x0), F.lit(grid.y0) - F.col("y"), F.col("radius")
+    spans = discs.select(block(x - radius, last_col).alias("c0"), block(x + radius, last_col).alias("c1"),
+                         block(y - radius, last_row).alias("r0"), block(y + radius, last_row).alias("r1"))
     blocks = (spans.select(F.explode(F.sequence("c0", "c1")).alias("bcol"), "r0", "r1")
                    .select("bcol", F.explode(F.sequence("r0", "r1")).alias("brow"))
                    .distinct())
@@ -48,33 +47,41 @@ def footprint_blocks(discs: DataFrame, grid: Grid = RASTER_GRID,
     return blocks.select(grid.tile_name(col0, row0).alias("tile"), "bcol", "brow")
 
 
-def occupied_tiles(blocks: DataFrame, grid: Grid = RASTER_GRID) -> list[str]:
-    """Names of the tiles that hold requested blocks; at most the grid's tile count."""
-    limit = grid.tile_rows * grid.tile_cols
-    names = [r["tile"] for r in blocks.select("tile").distinct().limit(limit + 1).collect()]
-    if len(names) > limit:
-        raise ValueError("blocks name more tiles than the grid has")
-    return sorted(names)
+def cells_near(cells: DataFrame, blocks: DataFrame, block_cells: int = BLOCK_CELLS) -> DataFrame:
+    """Raster cells inside the given blocks.
 
+    The blocks become marks in bit masks of 64 neighbours.  However many sites
+    there are, the grid has at most 5,000 block rows of 108 masks (98, and one
+    more for each tile border that cuts through a mask), so the list is always
+    broadcast and cells far from every site are dropped in the scan stage.
+    """
+    masks = blocks.groupBy("tile", "brow", F.expr(f"bcol div {MASK_BLOCKS}").alias("mcol")).agg(
+        F.expr(f"bit_or(shiftleft(1L, CAST(bcol % {MASK_BLOCKS} AS INT)))").alias("mask"))
+    bcol = f"(col div {block_cells})"
+    near = cells.alias("cell").join(
+        F.broadcast(masks.alias("near")),
+        F.expr(f"cell.tile = near.tile AND cell.row div {block_cells} = near.brow "
+               f"AND {bcol} div {MASK_BLOCKS} = near.mcol "
+               f"AND shiftrightunsigned(near.mask, CAST({bcol} % {MASK_BLOCKS} AS INT)) & 1L = 1L"),
+        "left_semi")
+    return near
+
+
+def _cell_keys(points: DataFrame, grid: Grid) -> DataFrame:
+    """Points with the ``col, row, _tile`` of the raster cell holding them."""
+    col, row = f"CAST({grid.col_sql('x')} AS BIGINT)", f"CAST({grid.row_sql('y')} AS BIGINT)"
+    return points.selectExpr("*", f"{col} AS col", f"{row} AS row", f"{grid.tile_sql(col, row)} AS _tile")
 
-def cells_near(cells: DataFrame, blocks: DataFrame, block_cells: int = BLOCK_CELLS,
-               max_blocks: int = MAX_BROADCAST_BLOCKS) -> DataFrame:
-    """Raster cells inside the given blocks.
 
-    The scan is first limited to the occupied tiles (a partition filter when
-    the raster is stored partitioned by tile, row-group skipping otherwise).
-    When the block list is checked small it is then broadcast, so cells far
-    from every site are dropped in the scan stage, before any shuffle.
-    Otherwise the tile-pruned cells go to the point join, which is exact.
+def count_points(points: DataFrame, grid: Grid = RASTER_GRID) -> DataFrame:
+    """How many points each site has in each raster cell: ``(tile, col, row, site_code, cell_size, n_points)``.
+
+    The points are spread by raster cell, which also serves a join with the
+    raster afterwards.
     """
-    cells = cells.where(F.col("tile").isin(occupied_tiles(blocks)))
-    if not has_at_most(blocks, max_blocks):
-        return cells
-    keyed = cells.withColumns({
-        "bcol": F.floor(F.col("col") / block_cells),
-        "brow": F.floor(F.col("row") / block_cells),
-    })
-    return keyed.join(F.broadcast(blocks), ["tile", "bcol", "brow"], "left_semi").drop("bcol", "brow")
+    keyed = _cell_keys(points.select("site_code", "cell_size", "x", "y"), grid).withColumnRenamed("_tile", "tile")
+    return (keyed.repartition("tile", "col", "row")
+            .groupBy("tile", "col", "row", "site_code", "cell_size").agg(F.count(F.lit(1)).alias("n_points")))
 
 
 def sample_raster(points: DataFrame, cells: DataFrame, bands: list[str] = V.ALL_BANDS,
@@ -86,56 +93,26 @@ def sample_raster(points: DataFrame, cells: DataFrame, bands: list[str] = V.ALL_
     whether a cell row exists.  A left equi-join on (tile, col, row): both
     sides hash-partition on the cell, which spreads even a hot tile evenly.
     """
-    col, row = f"CAST({grid.col_sql('x')} AS BIGINT)", f"CAST({grid.row_sql('y')} AS BIGINT)"
-    keyed = points.selectExpr("*", f"{col} AS col", f"{row} AS row",
-                              f"{grid.tile_sql(col, row)} AS _tile")
+    keyed = _cell_keys(points, grid)
     raster = select_sql(cells, [("_tile", "tile"), ("col", "col"), ("row", "row"),
                                 ("on_raster", "true")] + [(b, quote(b)) for b in bands])
     joined = keyed.join(raster, ["_tile", "col", "row"], "left")
     return joined.withColumn("on_raster", F.coalesce("on_raster", F.lit(False))).drop("_tile")
 
 
-def _strict_band_aggs(bands: list[str]) -> list[tuple[str, str]]:
-    out = []
-    for band in bands:
-        text = strict_max_int_sql(band) if band == V.FIRE_BAND else strict_mean_wide_sql(band)
-        out.append((band, f"CAST(bround({text}, 0) AS BIGINT)"))
-    return out
-
-
-def zonal_strict(samples: DataFrame, bands: list[str] = V.ALL_BANDS,
-                 keys: tuple[str, ...] = ("tile", "site_code")) -> DataFrame:
-    """Per tile and site: rounded mean of each band (rounded max for the fire year) and the point count.
-
-    One missing value makes that band's summary missing.  Each band keeps a
-    single aggregation buffer, so the partial aggregate stays in generated
-    code and is combined map-side before the shuffle on the keys.
-    """
-    return agg_sql(samples, list(keys), _strict_band_aggs(bands) + [("num_points", "count(1)")])
-
-
-def complete_points(samples: DataFrame, bands: list[str] = V.ALL_BANDS) -> DataFrame:
-    """Points with a value in every band."""
-    return samples.na.drop("any", subset=bands)
-
-
-def zonal_complete(samples: DataFrame, bands: list[str] = V.ALL_BANDS,
-                   keys: tuple[str, ...] = ("tile", "site_code")) -> DataFrame:
-    """As ``zonal_strict`` after dropping points that miss any band; the count is of points kept."""
-    return zonal_strict(complete_points(samples, bands), bands, keys)
-
-
-def rollup_tiles(partials: DataFrame, bands: list[str] = V.ALL_BANDS) -> DataFrame:
-    """Per site: rounded unweighted mean of its rounded tile means, max fire year, summed points.
+def strict_summary(sampled: DataFrame, keys: list[str], bands: list[str] = V.ALL_BANDS) -> DataFrame:
+    """Per group: rounded mean of each band (rounded max for the fire year) and the point count.
 
-    Each tile counts once whatever its point count, as the product has always
-    been defined; the two roundings are kept apart on purpose.
+    ``sampled`` has one row per site and raster cell, which counts ``n_points``
+    times.  One missing value makes that band's summary missing.  Each band
+    keeps a single aggregation buffer, so the partial aggregate stays in
+    generated code and is combined map-side before the shuffle on the keys.
     """
     aggs = []
     for band in bands:
-        text = strict_max_sql(band) if band == V.FIRE_BAND else strict_avg_sql(band)
+        text = strict_max_sql(band) if band == V.FIRE_BAND else strict_mean_sql(band, "n_points")
         aggs.append((band, f"CAST(bround({text}, 0) AS BIGINT)"))
-    return agg_sql(partials, ["site_code"], aggs + [("num_points", "sum(num_points)")])
+    return agg_sql(sampled, keys, aggs + [("num_points", "sum(n_points)")])
 
 
 def stack_bands(values: DataFrame, bands: list[str] = V.ALL_BANDS) -> DataFrame:
@@ -158,7 +135,8 @@ def write_raster_table(cells: DataFrame, path: str, mode: str = "overwrite") ->
     """Store raster cells partitioned by tile and sorted by (row, col) within files.
 
     Tile partitions let scans prune whole tiles; the sort keeps a block's
-    cells in few row groups so min/max statistics skip the rest.
+    cells in few row groups so min/max statistics skip the rest.  A tile is
+    written as one file per band of 1,024 rows, by as many tasks.
     """
-    (cells.repartition("tile").sortWithinPartitions("tile", "row", "col")
+    (cells.repartition("tile", F.expr("row div 1024")).sortWithinPartitions("tile", "row", "col")
      .write.mode(mode).partitionBy("tile").parquet(path))

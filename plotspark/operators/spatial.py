@@ -32,17 +32,6 @@ INVENTORY_LATTICE = 20
 SURVEY_LATTICE = 2
 
 
-def to_points(table: DataFrame, lon: str = "longitude", lat: str = "latitude") -> DataFrame:
-    """Rows whose coordinate columns read as numbers, with ``longitude``/``latitude`` as DOUBLE.
-
-    Text coordinates that do not parse drop the row, as rows without
-    coordinates do.
-    """
-    return (table.withColumns({"longitude": F.expr(f"try_cast(`{lon}` AS DOUBLE)"),
-                               "latitude": F.expr(f"try_cast(`{lat}` AS DOUBLE)")})
-            .where("latitude IS NOT NULL AND longitude IS NOT NULL"))
-
-
 def project_sites(sites: DataFrame, projection: AlbersConic = ALASKA_ALBERS,
                   grid: Grid = RASTER_GRID, shift: HelmertShift | None = None,
                   area: DataFrame | None = None) -> DataFrame:
@@ -93,7 +82,7 @@ def buffer_sites(projected: DataFrame) -> DataFrame:
     })
 
 
-def held_cells(discs: DataFrame, grid: Grid = RASTER_GRID, spread: bool | int = True) -> DataFrame:
+def held_cells(discs: DataFrame, grid: Grid = RASTER_GRID) -> DataFrame:
     """Lattice cells whose centre lies within each disc, the circle included.
 
     ``discs`` needs ``site_code, x, y, radius, cell_size``.  A lattice of
@@ -103,11 +92,10 @@ def held_cells(discs: DataFrame, grid: Grid = RASTER_GRID, spread: bool | int =
     (site_code, cell_size, c, r) held.
 
     The first generator emits the lattice rows a disc spans (at most
-    2R/s + 3 per disc); with ``spread`` those rows are hash-spread before the
-    second generator emits each row's column span, so one task never
-    expands a whole input split of large discs.  ``spread`` may be a
-    partition count (kept as given) or True (AQE may coalesce).  Spans are
-    widened by one cell and the exact squared-distance test decides.
+    2R/s + 3 per disc); those rows are hash-spread before the second generator
+    emits each row's column span, so one task never expands a whole input
+    split of large discs.  Spans are widened by one cell and the exact
+    squared-distance test decides.
     """
     x0, y0, xmax, ymin = (repr(float(v)) for v in (grid.x0, grid.y0, grid.xmax, grid.ymin))
     d = (discs.where(F.col("site_code").isNotNull())
@@ -120,10 +108,7 @@ def held_cells(discs: DataFrame, grid: Grid = RASTER_GRID, spread: bool | int =
         f"CAST(greatest(0, ceil(({y0} - y - radius) / cell_size - 0.5) - 1) AS BIGINT), "
         f"CAST(least(floor(({y0} - ({ymin})) / cell_size - 0.5), "
         f"floor(({y0} - y + radius) / cell_size - 0.5) + 1) AS BIGINT))) AS r")
-    if spread is True:
-        rows = rows.repartition("site_code", "r")
-    elif spread:
-        rows = rows.repartition(int(spread), "site_code", "r")
+    rows = rows.repartition("site_code", "r")
     cy = f"({y0} - (CAST(r AS DOUBLE) + 0.5) * cell_size)"
     rows = (rows.selectExpr("*", f"radius * radius - ({cy} - y) * ({cy} - y) AS half2")
             .where("half2 >= 0"))
@@ -152,7 +137,7 @@ def _with_centre(cells: DataFrame, grid: Grid) -> DataFrame:
 def cell_owners(held: DataFrame, grid: Grid = RASTER_GRID) -> DataFrame:
     """Per lattice cell: its centre and the owning site code, the lowest in binary order.
 
-    One hash aggregate on the cell; partial aggregation before the shuffle
+    One aggregate on the cell; partial aggregation before the shuffle
     collapses repeated holders of a cell within each task, so a cell shared by
     many coincident sites costs no more than one.
     """
@@ -184,20 +169,20 @@ def sites_to_discs(sites: DataFrame) -> DataFrame:
     return buffer_sites(project_sites(sites)).withColumn("cell_size", lattice_size("project"))
 
 
-def discs_to_points(discs: DataFrame, spread: bool | int = True) -> DataFrame:
+def discs_to_points(discs: DataFrame) -> DataFrame:
     """Owned lattice points of the discs, with their tile."""
-    owned = cell_owners(held_cells(discs, spread=spread))
+    owned = cell_owners(held_cells(discs))
     points = owned.selectExpr("owner AS site_code", "x", "y", "CAST(cell_size AS INT) AS cell_size")
     return assign_tiles(points).select("site_code", "x", "y", "cell_size", "tile")
 
 
-def sampling_points(sites: DataFrame, spread: bool | int = True) -> DataFrame:
+def sampling_points(sites: DataFrame) -> DataFrame:
     """Lattice sampling points of the register: one row per owned cell, with its tile.
 
     Each lattice is rasterised on its own; a cell held by several site codes
     goes to the lowest code.
     """
-    return discs_to_points(sites_to_discs(sites), spread=spread)
+    return discs_to_points(sites_to_discs(sites))
 
 
 def tile_grid(spark, grid: Grid = RASTER_GRID,

@@ -26,14 +26,6 @@ def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     return reader.parquet(table_path(folder, name))
 
 
-def stored_bytes(spark: SparkSession, path: str) -> int:
-    """Total size of the files under ``path``, from file-system metadata (no data is read)."""
-    jvm = spark.sparkContext._jvm
-    hpath = jvm.org.apache.hadoop.fs.Path(path)
-    fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    return int(fs.getContentSummary(hpath).getLength())
-
-
 class Tables:
     """Lazy access to the input tables of one folder: ``Tables(spark, d).taxon``."""
 
@@ -41,20 +33,7 @@ class Tables:
         self.spark = spark
         self.folder = folder
 
-    def size_bytes(self, name: str) -> int:
-        """Stored size of table ``name`` in bytes."""
-        return stored_bytes(self.spark, table_path(self.folder, name))
-
     def __getattr__(self, name: str) -> DataFrame:
         if name.startswith("_") or name not in INPUT_SCHEMAS:
             raise AttributeError(name)
         return read_table(self.spark, self.folder, name)
-
-
-def read_register(spark: SparkSession, path: str) -> DataFrame:
-    """The site register from Parquet or from a header CSV (``.csv``), with its declared schema."""
-    from plotspark.schemas import SITE_REGISTER
-    from plotspark.sources.csv import read_csv
-    if path.rstrip("/").lower().endswith(".csv"):
-        return read_csv(spark, path, SITE_REGISTER)
-    return spark.read.schema(SITE_REGISTER).parquet(path)

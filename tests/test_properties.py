@@ -67,8 +67,8 @@ def _random_discs(spark, seed):
 
 def test_points_do_not_depend_on_partitioning(spark):
     discs = _random_discs(spark, 11)
-    a = sp.discs_to_points(discs, spread=False).collect()
-    b = sp.discs_to_points(discs.repartition(7), spread=5).collect()
+    a = sp.discs_to_points(discs.coalesce(1)).collect()
+    b = sp.discs_to_points(discs.repartition(7)).collect()
     assert sorted(a) == sorted(b)
     keys = [(r.x, r.y) for r in a]
     assert len(keys) == len(set(keys))

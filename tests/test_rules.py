@@ -9,7 +9,7 @@ from plotspark.functions import date_from_parts, footprint_radius, plot_site_cod
 from plotspark.operators import plot_summaries as ps
 from plotspark.operators.classify import classify_taxa
 from plotspark.operators.joins import missing_keys
-from plotspark.operators.raster import rollup_tiles, zonal_complete, zonal_strict
+from plotspark.operators.raster import strict_summary
 from plotspark.schemas import INVENTORY_SOIL_SAMPLE
 
 
@@ -66,29 +66,12 @@ def test_organic_depth_and_strict_frost(spark):
     assert got == {1: (7.0, 10.0)}
 
 
-def _samples(spark, rows):
-    return spark.createDataFrame(rows, "tile string, site_code string, aspect float, fireYear int")
-
-
-def test_strict_and_complete_band_summaries(spark):
-    pts = _samples(spark, [("A01", "s", 2.0, 1990), ("A01", "s", 3.0, 2001), ("A01", "s", None, 1995)])
-    strict = zonal_strict(pts, ["aspect", "fireYear"]).first()
-    assert (strict.aspect, strict.fireYear, strict.num_points) == (None, 2001, 3)
-    complete = zonal_complete(pts, ["aspect", "fireYear"]).first()
-    assert (complete.aspect, complete.fireYear, complete.num_points) == (2, 2001, 2)
-
-
-def test_rollup_rounds_twice_and_weights_tiles_equally(spark):
-    pts = _samples(spark, [("A01", "s", 10.0, 0), ("A01", "s", 10.0, 0), ("A01", "s", 10.0, 0),
-                           ("A02", "s", 20.0, 0)])
-    row = rollup_tiles(zonal_complete(pts, ["aspect", "fireYear"]), ["aspect", "fireYear"]).first()
-    assert (row.aspect, row.num_points) == (15, 4)
-
-
-def test_half_rounds_to_even(spark):
-    pts = _samples(spark, [("A01", "a", 2.5, 0), ("A01", "b", 3.5, 0), ("A01", "c", -0.5, 0)])
-    got = {r.site_code: r.aspect for r in zonal_strict(pts, ["aspect"]).collect()}
-    assert got == {"a": 2, "b": 4, "c": 0}
+def test_strict_summaries_weigh_cells_and_round_halves_to_even(spark):
+    rows = [("a", 2.0, 1990, 1), ("a", 3.0, 2001, 1), ("b", 3.5, 0, 2), ("c", -0.5, 0, 1),
+            ("d", 1.0, 1990, 3), ("d", None, 2001, 1), ("e", 1.0, 0, 3), ("e", 5.0, None, 1)]
+    cells = spark.createDataFrame(rows, "site_code string, aspect float, fireYear int, n_points long")
+    got = {r.site_code: tuple(r)[1:] for r in strict_summary(cells, ["site_code"], ["aspect", "fireYear"]).collect()}
+    assert got == {"a": (2, 2001, 2), "b": (4, 0, 2), "c": (0, 0, 1), "d": (None, 2001, 4), "e": (2, None, 4)}
 
 
 def test_classifier_precedence_and_nulls(spark):

@@ -228,3 +228,7 @@ class HelmertShift:
 NAD27_TO_WGS84_ALASKA = HelmertShift(tx=-5.0, ty=135.0, tz=172.0,
                                      source=(6378206.4, 294.9786982),
                                      target=(6378137.0, 298.257223563))
+
+# NAD27 to NAD83 for Alaska: the same translation, from Clarke 1866 with its axes in metres to GRS80.
+CLARKE_1866_TO_GRS80 = HelmertShift(tx=-5.0, ty=135.0, tz=172.0,
+                                    source=(6378206.4, 6378206.4 / (6378206.4 - 6356583.8)))

@@ -29,8 +29,16 @@ def date_from_parts(year: Column | str, month: Column | str, day: Column | str)
 
 
 def parse_date(text: Column | str) -> Column:
-    """A date read from ISO text; NULL when it does not parse."""
-    return F.try_to_date(_col(text).cast("string"))
+    """The date that a text names as year, month and day; NULL when it names none that exists.
+
+    Years have four digits.  The parts are split by ``-`` or ``/``, or run
+    together as eight digits; spaces around the date are ignored.
+    """
+    plain = F.trim(_col(text).cast("string"))
+    dashed = F.regexp_replace(plain, "^([0-9]{4})([0-9]{2})([0-9]{2})$", "$1-$2-$3")
+    pattern = "^([0-9]{4})([-/])([0-9]{1,2})\\2([0-9]{1,2})$"
+    return date_from_parts(*[F.nullif(F.regexp_extract(dashed, pattern, part), F.lit("")).cast("int")
+                             for part in (1, 3, 4)])
 
 
 def plot_site_code(plot: Column | str, prefix: str = V.INVENTORY_SITE_PREFIX) -> Column:

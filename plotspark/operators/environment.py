@@ -25,9 +25,9 @@ from plotspark.schemas import ENV_LOOKUP_KINDS, OBSERVED
 REGISTER_FIELDS = ["project", "latitude", "longitude", "datum", "plot_dimensions"]
 
 
-def conform(df: DataFrame) -> DataFrame:
-    """Select and cast the 17 observed columns in the layout order."""
-    return select_sql(df, [(f.name, f"CAST({quote(f.name)} AS {f.dataType.simpleString()})")
+def conform(df: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
+    """Select and cast the 17 observed columns in the layout order, after the columns to ``keep``."""
+    return select_sql(df, [(c, quote(c)) for c in keep] + [(f.name, f"CAST({quote(f.name)} AS {f.dataType.simpleString()})")
                            for f in OBSERVED.fields])
 
 
@@ -38,11 +38,12 @@ def visit_dates(plots: DataFrame) -> DataFrame:
 
 
 def harmonise_inventory(plots: DataFrame, conditions: DataFrame, samples: DataFrame,
-                        lab: DataFrame, sites: DataFrame) -> DataFrame:
+                        lab: DataFrame, sites: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
     """Inventory plot visits in the observed layout, one row per visit and register row.
 
     Child tables are summarised per plot first; the summaries pool all visits
-    of a plot.  Plots without a valid or registered code drop out.
+    of a plot.  Plots without a valid or registered code drop out.  ``keep``
+    names plot columns to put before the layout's own.
     """
     moisture = summarize_moisture(conditions).select("plot", "moisture_simple")
     soils = summarize_soils(samples).withColumn("restrictive_type", F.lit("frost"))
@@ -58,6 +59,7 @@ def harmonise_inventory(plots: DataFrame, conditions: DataFrame, samples: DataFr
     missing = repr(float(V.MISSING))
     text = literal(V.MISSING_TEXT)
     out = select_sql(joined, [
+        *[(c, quote(c)) for c in keep],
         ("site_code", "site_code"), ("project", "project"), ("year", "year"), ("day", "day"),
         *[(c, c) for c in REGISTER_FIELDS[1:]],
         ("slope_shape", "slope_shape"), ("moisture_simple", "moisture_simple"),
@@ -67,7 +69,7 @@ def harmonise_inventory(plots: DataFrame, conditions: DataFrame, samples: DataFr
         ("soil_ph_10", f"coalesce(soil_ph_10, {missing})"),
         ("soil_ph_30", missing), ("water_ph", missing), ("homogenous", "1"),
     ])
-    return conform(out)
+    return conform(out, keep)
 
 
 def vocabulary(lookup: DataFrame, kind: str, name: str | None = None) -> DataFrame:
@@ -94,10 +96,12 @@ def denormalize_environment(records: DataFrame, lookup: DataFrame,
     return out
 
 
-def harmonise_survey(records: DataFrame, lookup: DataFrame, sites: DataFrame) -> DataFrame:
+def harmonise_survey(records: DataFrame, lookup: DataFrame, sites: DataFrame,
+                     keep: tuple[str, ...] = ()) -> DataFrame:
     """Survey environment records in the observed layout, one row per record and register row.
 
     ``project`` comes from the survey's own vocabulary, not the register.
+    ``keep`` names record columns to put before the layout's own.
     """
     labelled = denormalize_environment(
         records, lookup, ["project", "macrotopography", "moisture", "restrictive_type"])
@@ -108,6 +112,7 @@ def harmonise_survey(records: DataFrame, lookup: DataFrame, sites: DataFrame) ->
         return (c, f"coalesce({c}, {missing})")
 
     out = select_sql(joined, [
+        *[(c, quote(c)) for c in keep],
         ("site_code", "site_code"), ("project", "project"),
         ("year", "year(env_observe_date)"), ("day", "dayofyear(env_observe_date)"),
         *[(c, c) for c in REGISTER_FIELDS[1:]],
@@ -118,4 +123,4 @@ def harmonise_survey(records: DataFrame, lookup: DataFrame, sites: DataFrame) ->
         filled("soil_ph_10"), filled("soil_ph_30"), filled("water_ph"),
         ("homogenous", "CAST(homogenous AS INT)"),
     ])
-    return conform(out)
+    return conform(out, keep)

@@ -1,12 +1,14 @@
 """A keyed Parquet table updated batch by batch.
 
 Rows are hash-partitioned into ``buckets`` folders by their key.  An upsert
-rewrites only the buckets that hold a key of the batch: the bucket's current
-rows without those keys, plus the batch's rows.  The new buckets are
-checkpointed to the shared work folder before the overwrite, so the write
-never reads the files it replaces.  Applied batch ids are recorded under
-``_batches/<stream>``, per streaming checkpoint; applying a recorded batch
-again does nothing.
+writes new copies of the buckets that hold a key of the batch - the bucket's
+current rows without those keys, plus the batch's rows - into a folder of its
+own, ``data/edition=<n>``.  A small list, itself a new folder for every change,
+then names the version that each bucket is read from and the batches applied.
+Readers follow the last complete list, so a job stopped at any moment leaves
+the table as it was before the batch or as it is after it, never in between.
+Applying a batch again does nothing.  Files that no list names any more may be
+deleted while no job is running.
 """
 
 from __future__ import annotations
@@ -19,23 +21,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from plotspark.session import shared_dir
+from plotspark.sources.versions import complete_versions, next_version, partition_folders, version_path
 
-
-def _fs(spark: SparkSession, path: str):
-    jvm = spark.sparkContext._jvm
-    hpath = jvm.org.apache.hadoop.fs.Path(path)
-    return hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), hpath
-
-
-def exists(spark: SparkSession, path: str) -> bool:
-    fs, hpath = _fs(spark, path)
-    return fs.exists(hpath)
-
-
-def _touch(spark: SparkSession, path: str) -> None:
-    fs, hpath = _fs(spark, path)
-    fs.create(hpath, True).close()
+# Tasks that share the writing of one partition.
+WRITERS = 8
 
 
 class KeyedStore:
@@ -64,30 +53,58 @@ class KeyedStore:
     def data_path(self) -> str:
         return os.path.join(self.root, "data")
 
-    def applied(self, spark: SparkSession, batch_id: int) -> bool:
-        return exists(spark, os.path.join(self.root, "_batches", self.stream_id, str(batch_id)))
+    @property
+    def list_path(self) -> str:
+        return os.path.join(self.root, "list")
+
+    def _entries(self, spark: SparkSession) -> dict[str, str]:
+        """The current list: partition folders with their version, and applied batches.
 
-    def mark(self, spark: SparkSession, batch_id: int) -> None:
-        _touch(spark, os.path.join(self.root, "_batches", self.stream_id, str(batch_id)))
+        It has one entry for each partition and for each stream that feeds the table.
+        """
+        lists = complete_versions(spark, self.list_path)
+        if not lists:
+            return {}
+        return {r["name"]: r["value"] for r in spark.read.schema("name string, value string").parquet(
+            version_path(self.list_path, lists[-1])).collect()}
+
+    def _publish(self, spark: SparkSession, entries: dict[str, str]) -> None:
+        rows = spark.createDataFrame(sorted(entries.items()), "name string, value string")
+        rows.coalesce(1).write.parquet(version_path(self.list_path, next_version(spark, self.list_path)))
+
+    @property
+    def _stream_entry(self) -> str:
+        return f"applied {self.stream_id}"
+
+    def applied(self, spark: SparkSession, batch_id: int) -> bool:
+        """Whether this batch or a later one of the stream was applied; batches come in order."""
+        return batch_id <= int(self._entries(spark).get(self._stream_entry, "-1"))
 
     def read(self, spark: SparkSession) -> DataFrame:
         """Current rows, with the partition columns."""
-        names = ", ".join(f"{f.name} {f.dataType.simpleString()}" for f in self.schema.fields)
-        if not exists(spark, self.data_path):
-            empty = spark.createDataFrame([], names)
-            return self._partition(empty)
-        return spark.read.parquet(self.data_path)
+        paths = [os.path.join(version_path(self.data_path, int(version)), folder)
+                 for folder, version in self._entries(spark).items() if "=" in folder]
+        if not paths:
+            return self._partition(spark.createDataFrame([], self.schema))
+        return spark.read.option("basePath", self.data_path).parquet(*paths).drop("edition")
 
     def rows(self, spark: SparkSession) -> DataFrame:
         return self.read(spark).select(*self.schema.fieldNames())
 
-    def replace_partitions(self, spark: SparkSession, rows: DataFrame) -> None:
-        """Overwrite exactly the partitions present in ``rows`` (already partition-tagged)."""
-        shared_dir(spark)
-        frozen = rows.checkpoint(eager=True)
-        (frozen.repartition(*self.partition_names)
-         .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-         .partitionBy(*self.partition_names).parquet(self.data_path))
+    def replace_partitions(self, spark: SparkSession, rows: DataFrame, batch_id: int | None = None) -> None:
+        """Replace exactly the partitions present in ``rows`` (already partition-tagged).
+
+        With ``batch_id``, the batch counts as applied from the same moment on.
+        """
+        version = next_version(spark, self.data_path)
+        (rows.repartition(*self.partition_names, F.pmod(F.xxhash64(*self.keys), F.lit(WRITERS)))
+         .write.partitionBy(*self.partition_names).parquet(version_path(self.data_path, version)))
+        entries = self._entries(spark)
+        for folder in partition_folders(spark, self.data_path, version, self.partition_names):
+            entries[folder] = str(version)
+        if batch_id is not None:
+            entries[self._stream_entry] = str(batch_id)
+        self._publish(spark, entries)
 
     def upsert(self, spark: SparkSession, batch: DataFrame, batch_id: int,
                version: str | None = None) -> bool:
@@ -115,6 +132,5 @@ class KeyedStore:
             best = both.groupBy(*self.keys).agg(
                 F.max_by(F.struct(*others), rank).alias("_row"))
             merged = best.select(*self.keys, "_row.*").drop("_fresh")
-        self.replace_partitions(spark, merged)
-        self.mark(spark, batch_id)
+        self.replace_partitions(spark, merged, batch_id)
         return True

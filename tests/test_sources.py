@@ -7,14 +7,16 @@ import sqlite3
 
 import numpy as np
 import pytest
+from pyspark.sql.types import StructType
 
 from plotspark import vocabularies as V
 from plotspark.operators.raster import BLOCK_CELLS
 from plotspark.schemas import OBSERVED
-from plotspark.sources import rasters
+from plotspark.sources import rasters, tiled_points
 from plotspark.sources.csv import read_csv, write_csv
 from plotspark.sources.sqlite import scan_sqlite
-from plotspark.schemas import INVENTORY_CONDITION
+from plotspark.schemas import INVENTORY_CONDITION, SAMPLING_POINTS
+from plotspark.streaming.store import KeyedStore
 
 
 def test_csv_round_trip_keeps_odd_values(spark, tmp_path):
@@ -89,25 +91,52 @@ def test_raster_prefilter_keeps_only_touched_blocks(spark, tmp_path):
     assert stored.where(F.col("tile") == "B04").count() == 6
 
 
-def test_tiled_export_resume_writes_only_missing_tiles(spark, tmp_path, tables_tiny):
-    from pyspark.sql import functions as F
-    from plotspark.plans.sites import sampling_points
-    from plotspark.sources import tiled_points
+def _points(spark, tiles):
+    return spark.createDataFrame([(f"{tile}{i}", float(i), -30_000.0 * i, size, tile)
+                                  for size, tile in tiles for i in range(3)], SAMPLING_POINTS)
+
+
+def test_tiled_export_resumes_and_replaces(spark, tmp_path):
     root = str(tmp_path / "export")
-    points = sampling_points(spark, tables_tiny)
-    tiles = sorted({(r.cell_size, r.tile) for r in points.select("cell_size", "tile").distinct().collect()})
-    assert len(tiles) >= 2
-    first_size, first_tile = tiles[0]
-    # A stopped run that wrote one tile only.
-    tiled_points.write_tiled_points(
-        spark, points.where((F.col("cell_size") == first_size) & (F.col("tile") == first_tile)), root)
-    first_dir = os.path.join(root, "points", f"cell_size={first_size}", f"tile={first_tile}")
-    before = {f: os.path.getmtime(os.path.join(first_dir, f)) for f in os.listdir(first_dir)}
+    every = [(2, "A01"), (2, "A02"), (20, "A01")]
+    points = _points(spark, every)
+    # A run that wrote one tile, and a later one that was stopped before its end.
+    tiled_points.write_tiled_points(spark, _points(spark, every[:1]), root)
+    spark.createDataFrame([("half", 0.0, 0.0)], "site_code string, x double, y double").write.parquet(
+        os.path.join(root, "points", "edition=2", "cell_size=2", "tile=A02"))
+    assert [tuple(r) for r in tiled_points.written_tiles(spark, root).collect()] == every[:1]
     back = tiled_points.export_points(spark, lambda: points, root, mode="ignore")
-    assert back.exceptAll(points).count() == 0 and points.exceptAll(back).count() == 0
-    after = {f: os.path.getmtime(os.path.join(first_dir, f)) for f in os.listdir(first_dir)}
-    assert before == after
-    written = {(int(d.split("=")[1]), t.split("=")[1])
-               for d in os.listdir(os.path.join(root, "points")) if d.startswith("cell_size=")
-               for t in os.listdir(os.path.join(root, "points", d)) if t.startswith("tile=")}
-    assert written == set(tiles)
+    assert sorted(back.collect()) == sorted(points.collect())
+    assert tiled_points.partition_folders(spark, os.path.join(root, "points"), 3, tiled_points.PARTITIONS) == [
+        "cell_size=2/tile=A02", "cell_size=20/tile=A01"]
+    # A full run over fewer tiles leaves none of the old ones behind.
+    fewer = _points(spark, every[1:])
+    assert sorted(tiled_points.export_points(spark, lambda: fewer, root).collect()) == sorted(fewer.collect())
+
+
+def test_store_keeps_its_rows_when_a_batch_is_stopped(spark, tmp_path, monkeypatch):
+    store = KeyedStore(str(tmp_path / "store"), ["k"], StructType.fromDDL("k long, v string"), buckets=2)
+
+    def rows(found):
+        return sorted(tuple(r) for r in found.rows(spark).collect())
+
+    first = spark.createDataFrame([(i, "old") for i in range(6)], "k long, v string")
+    change = spark.createDataFrame([(1, "new"), (9, "new")], "k long, v string")
+    assert store.upsert(spark, first, 0) and not store.upsert(spark, change, 0)
+    before = rows(store)
+
+    def stop(*_):
+        raise KeyboardInterrupt
+
+    with monkeypatch.context() as patched:
+        patched.setattr(store, "_publish", stop)
+        with pytest.raises(KeyboardInterrupt):
+            store.upsert(spark, change, 1)
+    assert rows(store) == before
+    assert store.upsert(spark, change, 1)
+    assert rows(store) == sorted([(i, "old") for i in range(6) if i != 1] + [(1, "new"), (9, "new")])
+
+
+def test_text_that_reads_back_as_missing_is_refused(spark, tmp_path):
+    with pytest.raises(Exception, match="cannot hold the text NA"):
+        write_csv(spark.createDataFrame([("NA",)], "label string"), str(tmp_path / "out"))

@@ -131,10 +131,16 @@ def count_names(page: str) -> Counter:
 
 
 def learn_weights(pages: DataFrame, max_pages: int = 5000, least_words: int = 200) -> Weights:
-    """Weights from at most ``max_pages`` pages that mark their article, taken in the order of a hash."""
+    """Weights from at most ``max_pages`` different pages that mark their article, the lowest by a hash.
+
+    The cut-off is found from the hashes alone, so that only chosen pages are moved.
+    """
     ensure_importable(pages.sparkSession)
-    marked = (pages.where(F.col("html").rlike("(?i)<(article|main)[ >]")).select("html")
-              .orderBy(F.xxhash64("html")).limit(max_pages).repartition(16))
+    usable = (pages.where(F.col("html").rlike("(?i)<(article|main)[ >]"))
+              .select("html", F.xxhash64("html").alias("hash")))
+    last = usable.select("hash").distinct().orderBy("hash").limit(max_pages).agg(F.max("hash")).first()[0]
+    marked = (usable.where(F.col("hash") <= F.lit(last).cast("long"))
+              .groupBy("hash").agg(F.first("html").alias("html")).select("html"))
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         counts: Counter = Counter()

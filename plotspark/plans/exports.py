@@ -80,7 +80,10 @@ def projected_site_table(spark: SparkSession, tables: str, out: str | None = Non
     moved = register.withColumns({
         "latitude": F.expr(f"CASE WHEN datum = 'NAD27' THEN {lat} ELSE latitude END"),
         "longitude": F.expr(f"CASE WHEN datum = 'NAD27' THEN {lon} ELSE longitude END")})
-    sp.add_xy(sp.project_sites(moved)).select(
+    # Stored in between: merged into one, the two steps' formulas are too long for generated code.
+    shifted = fresh_dir(spark, "shifted-sites")
+    moved.write.parquet(shifted)
+    sp.add_xy(sp.project_sites(spark.read.parquet(shifted))).select(
         "site_code", "project", "datum", "plot_dimensions", "POINT_X", "POINT_Y").write.parquet(out)
     return spark.read.parquet(out)
 

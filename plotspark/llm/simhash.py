@@ -107,16 +107,17 @@ def lookup_keys(prints: np.ndarray, several: bool) -> tuple[np.ndarray, np.ndarr
 
 
 def fingerprints(docs: DataFrame, shingle: int = SHINGLE) -> DataFrame:
-    """``doc_id`` and ``print`` (64 bits as a signed number) of every row."""
+    """``docs`` with ``print`` (64 bits as a signed number) in place of ``text``."""
     ensure_importable(docs.sparkSession)
+    others = docs.drop("text")
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            found = np.array([fingerprint(t.as_py(), shingle) for t in batch.column("text")], np.uint64)
-            yield pa.RecordBatch.from_arrays([batch.column("doc_id"), pa.array(found.view(np.int64))],
-                                             names=["doc_id", "print"])
+            found = np.array([fingerprint(t.as_py(), shingle) for t in batch.column(batch.num_columns - 1)], np.uint64)
+            yield pa.RecordBatch.from_arrays([*batch.columns[:-1], pa.array(found.view(np.int64))],
+                                             names=[*batch.schema.names[:-1], "print"])
 
-    return docs.select(F.col("doc_id").cast("long"), "text").mapInArrow(run, "doc_id long, print long")
+    return docs.select(*others.columns, "text").mapInArrow(run, others.schema.add("print", "long"))
 
 
 def close_prints(prints: DataFrame, max_distance: int = MAX_DISTANCE) -> DataFrame:
@@ -141,6 +142,14 @@ def close_prints(prints: DataFrame, max_distance: int = MAX_DISTANCE) -> DataFra
             .select("a", "b").distinct())
 
 
+def link_prints(prints: DataFrame, max_distance: int = MAX_DISTANCE) -> DataFrame:
+    """``prints`` (one row per ``print``) with ``root``, which fingerprints linked directly or in steps share."""
+    links = stored(close_prints(prints, max_distance), "fingerprint-links")
+    roots = connected_components(links)
+    return prints.join(roots.withColumnRenamed("node", "print"), "print", "left").withColumn(
+        "root", F.coalesce("root", "print"))
+
+
 def group_near_duplicates(docs: DataFrame, shingle: int = SHINGLE, max_distance: int = MAX_DISTANCE) -> DataFrame:
     """``doc_id``, ``print`` and ``component_id``, the smallest id among all documents linked directly or in steps.
 
@@ -148,12 +157,8 @@ def group_near_duplicates(docs: DataFrame, shingle: int = SHINGLE, max_distance:
     without an id take part, but never name a group unless all of it lacks
     ids.  Repeated rows get equal results; other columns are ignored.
     """
-    found = stored(fingerprints(docs, shingle), "fingerprints")
-    smallest = found.groupBy("print").agg(F.min("doc_id").alias("first"))
-    links = stored(close_prints(smallest, max_distance), "fingerprint-links")
-    roots = connected_components(links)
-    groups = smallest.join(roots.withColumnRenamed("node", "print"), "print", "left").withColumn(
-        "root", F.coalesce("root", "print"))
+    found = stored(fingerprints(docs.select(F.col("doc_id").cast("long"), "text"), shingle), "fingerprints")
+    groups = link_prints(found.groupBy("print").agg(F.min("doc_id").alias("first")), max_distance)
     named = groups.groupBy("root").agg(F.min("first").alias("component_id"))
     by_print = groups.select("print", "root").join(named, "root").select("print", "component_id")
     return found.join(by_print, "print").select("doc_id", "print", "component_id")

@@ -5,6 +5,9 @@ merged over all documents by aggregation.  Lines whose estimate lies near the
 threshold are counted exactly, so the outcome doesn't depend on the sketches'
 error.  A line that one site repeats a million times is not boilerplate by this
 measure.
+
+Neither is a line of an article that many sites have copied: near copies of a
+text count as one document on one site, so that the article keeps its text.
 """
 
 from __future__ import annotations
@@ -15,6 +18,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from plotspark.llm.common import BLANKS, let, read_corpus_table, stored
+from plotspark.llm.simhash import fingerprints, link_prints
 
 MIN_SITES = 10
 SKETCH_BITS = 8
@@ -29,12 +33,28 @@ def _line_key(line: Column) -> Column:
     return let(F.btrim(line, F.lit(BLANKS)), lambda trimmed: F.when(trimmed != "", F.xxhash64(trimmed)))
 
 
+def _placed_lines(docs: DataFrame, site: str) -> DataFrame:
+    """``site`` (a hash) and ``line`` for the lines of every document; near copies of a text share one of their sites.
+
+    A hash picks that site, so that a site which copies from all others doesn't
+    stand for all of them.
+    """
+    found = stored(fingerprints(docs.where(F.col(site).isNotNull()).select(
+        F.xxhash64(F.col(site).cast("string")).alias("site"),
+        F.array_distinct(F.transform(_lines(F.col("text")), _line_key)).alias("lines"), "text")), "document-lines")
+    groups = stored(link_prints(found.select("print").distinct()), "copied-texts")
+    sites = (found.select("print", "site").distinct().join(groups, "print")
+             .groupBy("root").agg(F.min_by("site", F.xxhash64("root", "site")).alias("site")))
+    return (found.select("print", "lines").join(groups.join(sites, "root").select("print", "site"), "print")
+            .select("site", F.explode("lines").alias("line")).where(F.col("line").isNotNull()))
+
+
 def boilerplate_lines(docs: DataFrame, site: str = "source", min_sites: int = MIN_SITES) -> DataFrame:
-    """``line``, the keys of lines found on at least ``min_sites`` different values of ``site``."""
-    placed = docs.where(F.col(site).isNotNull()).select(
-        F.col(site).cast("string").alias("site"),
-        F.explode(F.array_distinct(F.transform(_lines(F.col("text")), _line_key))).alias("line")).where(
-        F.col("line").isNotNull())
+    """``line``, the keys of lines found on at least ``min_sites`` different values of ``site``.
+
+    Near copies of a text count as one document.
+    """
+    placed = _placed_lines(docs, site)
     # Three standard errors of a sketch with 2^SKETCH_BITS registers.
     margin = 3 * 1.04 / math.sqrt(1 << SKETCH_BITS)
     low, high = min_sites * (1 - margin), min_sites * (1 + margin)

@@ -78,3 +78,14 @@ def test_lines_on_many_sites_go(corpus):
 
     assert Counter((r.doc_id, r.text, r.key, r.document) for r in cleaned.collect()) == Counter(
         (r.doc_id, expected(r), r.key, r.document) for r in corpus.collect())
+
+
+def test_copied_articles_keep_their_text(spark):
+    # Made-up texts: one article on 20 sites, some copies slightly changed, and a notice under unlike texts.
+    article = "\n".join(" ".join(f"word{i * k % 211}" for i in range(1, 41)) for k in range(1, 11))
+    rows = [(i, article + (" end" if i % 4 == 0 else ""), f"site{i}") for i in range(20)]
+    own = [" ".join(f"own{n}x{i}" for i in range(60)) for n in range(12)]
+    rows += [(100 + n, f"{text}\nall rights reserved", f"site{n}") for n, text in enumerate(own)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, source string")
+    found = {r.doc_id: r.text for r in site_lines.remove_boilerplate_lines(docs).collect()}
+    assert found == {i: text for i, text, _ in rows[:20]} | {100 + n: text for n, text in enumerate(own)}

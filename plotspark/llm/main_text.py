@@ -6,7 +6,9 @@ with the highest sum: the article.  How much a tag costs, and which elements
 hold no article text at all, is learned from pages that mark their article with
 an ``article`` or ``main`` element.  Names that stand for menus, adverts,
 comments and the like start with counts against them, so that they are left
-out also where no labelled page shows them.
+out also where no labelled page shows them.  On an element that wraps the page
+or its article, such a name only tells the layout (``has-sidebar``) and counts
+for nothing.
 """
 
 from __future__ import annotations
@@ -15,14 +17,14 @@ import html
 import math
 import re
 from collections import Counter
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass, field
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from plotspark.llm.common import read_corpus_table
+from plotspark.llm.common import read_corpus_table, stored
 from plotspark.session import ensure_importable
 
 BLOCKS = {"address", "article", "aside", "blockquote", "body", "caption", "center", "dd", "details", "dialog", "div",
@@ -37,6 +39,10 @@ AROUND = {"nav", "header", "footer", "aside", "form", "menu", "dialog", "button"
           "related", "replies", "reply", "search", "share", "sharing", "sidebar", "social", "sponsor", "sponsored",
           "subscribe", "toolbar", "widget", "complementary", "contentinfo"}
 MARKED = {"article", "main"}
+# Elements that hold no article, however much of the page they hold.
+NEVER_WRAPS = {"nav", "header", "footer", "aside", "menu", "dialog", "button", "select"}
+# Free words that may come before an element that wraps the page, such as a title and a link to skip the menu.
+LEAD = 30
 
 TOKEN = re.compile(
     r"<!--.*?(?:-->|\Z)"
@@ -65,11 +71,49 @@ def _names(tag: str, attributes: str) -> set[str]:
     return found - {""}
 
 
-def read_blocks(page: str) -> Iterator[tuple[str, list[str], list[set[str]]]]:
-    """``(text, tags since the last block, names of the open elements)`` per block."""
+class Element:
+    """An element of a page: its names, the words in it, and where it lies."""
+
+    __slots__ = ("tag", "names", "parent", "words", "marked", "in_article", "holds_main")
+
+    def __init__(self, tag: str, names: set[str], parent: Element | None) -> None:
+        self.tag, self.names, self.parent, self.words, self.holds_main = tag, names, parent, 0, False
+        self.marked = bool(names & MARKED) or (parent is not None and parent.marked)
+        self.in_article = parent is not None and (parent.tag == "article" or parent.in_article)
+        if tag == "main":
+            while parent is not None and not parent.holds_main:
+                parent.holds_main = True
+                parent = parent.parent
+
+    def wraps(self, total: int, before: int) -> bool:
+        """Whether it wraps the article, on a page of ``total`` words with ``before`` free ones ahead of it.
+
+        Articles inside another one are mostly comments, and a long list of
+        comments has the article ahead of it.
+        """
+        if self.tag in {"html", "body", "main"} or self.holds_main or (self.tag == "article" and not self.in_article):
+            return True
+        return (self.tag not in NEVER_WRAPS and 2 * self.words > total and before < max(LEAD, self.words / 10))
+
+
+def read_blocks(page: str) -> list[tuple[str, list[tuple[str, Element | None]], Element | None]]:
+    """``(text, tags since the last block with their elements, innermost open element)`` per block."""
+    blocks: list[tuple[str, list[tuple[str, Element | None]], Element | None]] = []
     text: list[str] = []
-    tags: list[str] = []
-    open_elements: list[tuple[str, set[str]]] = []
+    tags: list[tuple[str, Element | None]] = []
+    elements: list[Element] = []
+    open_elements: list[Element] = []
+
+    def end_block() -> None:
+        nonlocal text, tags
+        words = " ".join("".join(text).split())
+        if words:
+            blocks.append((words, tags, open_elements[-1] if open_elements else None))
+            if open_elements:
+                open_elements[-1].words += words.count(" ") + 1
+            tags = []
+        text = []
+
     for match in TOKEN.finditer(page):
         closing, tag, attributes, plain = match.group(2, 3, 4, 5)
         if plain:
@@ -79,25 +123,58 @@ def read_blocks(page: str) -> Iterator[tuple[str, list[str], list[set[str]]]]:
             continue
         tag = tag.lower()
         if tag in BLOCKS:
-            words = " ".join("".join(text).split())
-            if words:
-                yield words, tags, [names for _, names in open_elements]
-                tags = []
-            text = []
+            end_block()
         elif tag == "br":
             text.append(" ")
-        tags.append(tag)
+        inside = open_elements[-1] if open_elements else None
         if closing:
-            at = next((i for i in range(len(open_elements) - 1, -1, -1) if open_elements[i][0] == tag), None)
+            at = next((i for i in range(len(open_elements) - 1, -1, -1) if open_elements[i].tag == tag), None)
             if at is not None:
+                inside = open_elements[at]
                 del open_elements[at:]
         elif tag not in VOID:
-            if tag == "p" and open_elements and open_elements[-1][0] == "p":
+            if tag == "p" and open_elements and open_elements[-1].tag == "p":
                 open_elements.pop()
-            open_elements.append((tag, _names(tag, attributes)))
-    words = " ".join("".join(text).split())
-    if words:
-        yield words, tags, [names for _, names in open_elements]
+            inside = Element(tag, _names(tag, attributes), open_elements[-1] if open_elements else None)
+            elements.append(inside)
+            open_elements.append(inside)
+        tags.append((tag, inside))
+    end_block()
+    for element in reversed(elements):
+        if element.parent is not None:
+            element.parent.words += element.words
+    return blocks
+
+
+def judged_blocks(page: str, around: set[str]) -> Iterator[tuple[str, list[str] | None, Element | None]]:
+    """``(text, tags, innermost element)`` per block; the tags are None for blocks in elements named in ``around``.
+
+    Tags of such elements are left out of the other blocks' tags too.
+    """
+    blocks = read_blocks(page)
+    total = sum(words.count(" ") + 1 for words, _, _ in blocks)
+    before = 0
+    left_out: dict[Element | None, bool] = {None: False}
+
+    def is_out(element: Element | None) -> bool:
+        path = []
+        while element not in left_out:
+            path.append(element)
+            element = element.parent
+        out = left_out[element]
+        for inner in reversed(path):
+            out = left_out[inner] = out or (bool(inner.names & around) and not inner.wraps(total, before))
+        return out
+
+    free: list[str] = []
+    for words, tags, element in blocks:
+        free += [tag for tag, inside in tags if not is_out(inside)]
+        if is_out(element):
+            yield words, None, element
+        else:
+            yield words, free, element
+            before += words.count(" ") + 1
+            free = []
 
 
 def main_text(page: str | None, weights: Weights) -> str:
@@ -105,8 +182,8 @@ def main_text(page: str | None, weights: Weights) -> str:
     best = total = 0.0
     start, found = 0, (0, 0)
     kept: list[str] = []
-    for words, tags, opened in read_blocks(page or ""):
-        if any(names & weights.around for names in opened):
+    for words, tags, _ in judged_blocks(page or "", weights.around):
+        if tags is None:
             continue
         total -= sum(weights.tags.get(tag, weights.other_tag) for tag in tags)
         if total <= 0:
@@ -119,14 +196,25 @@ def main_text(page: str | None, weights: Weights) -> str:
 
 
 def count_names(page: str) -> Counter:
-    """How many words lie inside and outside the marked article, by names of open elements; tags likewise."""
+    """How many words lie inside and outside the marked article, by names of open elements."""
+    counts: Counter = Counter()
+    for words, free, element in judged_blocks(page, AROUND):
+        names: set[str] = set()
+        inside = free is not None and element is not None and element.marked
+        while element is not None:
+            names |= element.names
+            element = element.parent
+        for name in names - MARKED:
+            counts[name, inside] += words.count(" ") + 1
+    return counts
+
+
+def count_tags(page: str, around: set[str]) -> Counter:
+    """How many tags lie inside and outside the marked article, without those of elements named in ``around``."""
     counts: Counter = Counter()
-    for words, tags, opened in read_blocks(page):
-        inside = any(names & MARKED for names in opened) and not any(names & AROUND for names in opened)
-        for name in set().union(*opened) - MARKED:
-            counts["name", name, inside] += words.count(" ") + 1
-        for tag in tags:
-            counts["tag", tag, inside] += 1
+    for _, tags, element in judged_blocks(page, around):
+        for tag in tags or []:
+            counts[tag, element is not None and element.marked] += 1
     return counts
 
 
@@ -139,29 +227,31 @@ def learn_weights(pages: DataFrame, max_pages: int = 5000, least_words: int = 20
     usable = (pages.where(F.col("html").rlike("(?i)<(article|main)[ >]"))
               .select("html", F.xxhash64("html").alias("hash")))
     last = usable.select("hash").distinct().orderBy("hash").limit(max_pages).agg(F.max("hash")).first()[0]
-    marked = (usable.where(F.col("hash") <= F.lit(last).cast("long"))
-              .groupBy("hash").agg(F.first("html").alias("html")).select("html"))
+    marked = stored(usable.where(F.col("hash") <= F.lit(last).cast("long"))
+                    .groupBy("hash").agg(F.first("html").alias("html")).select("html"), "marked-pages")
+
+    def counted(count: Callable[[str], Counter]) -> dict[str, tuple[int, int]]:
+        """Counts inside and outside the articles by name."""
+        def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            counts: Counter = Counter()
+            for batch in batches:
+                for page in batch.column(0):
+                    counts.update(count(page.as_py()))
+            if counts:
+                rows = [(*key, n) for key, n in counts.items()]
+                yield pa.RecordBatch.from_arrays([pa.array(c) for c in zip(*rows)], names=["name", "inside", "n"])
+
+        rows = (marked.mapInArrow(run, "name string, inside boolean, n long")
+                .groupBy("name", "inside").agg(F.sum("n").alias("n")).where(F.col("n") >= 5).collect())
+        counts = {(r["name"], r["inside"]): r["n"] for r in rows}
+        return {name: (counts.get((name, True), 0), counts.get((name, False), 0)) for name, _ in counts}
 
-    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        counts: Counter = Counter()
-        for batch in batches:
-            for page in batch.column(0):
-                counts.update(count_names(page.as_py()))
-        if counts:
-            rows = [(*key, n) for key, n in counts.items()]
-            yield pa.RecordBatch.from_arrays([pa.array(c) for c in zip(*rows)], names=["kind", "name", "inside", "n"])
-
-    rows = (marked.mapInArrow(count, "kind string, name string, inside boolean, n long")
-            .groupBy("kind", "name", "inside").agg(F.sum("n").alias("n"))
-            .where(F.col("n") >= 5).collect())
-    counts = {(r["kind"], r["name"], r["inside"]): r["n"] for r in rows}
     weights = Weights()
-    for kind, name, _ in counts:
-        inside, outside = counts.get((kind, name, True), 0), counts.get((kind, name, False), 0)
-        if kind == "tag":
-            weights.tags[name] = min(1.0, max(0.05, 0.3 * math.log((outside + 1) / (inside + 1)) + 0.3))
-        elif outside >= least_words and inside < 0.001 * outside and name not in BLOCKS | {"a", "b", "i", "span"}:
+    for name, (inside, outside) in counted(count_names).items():
+        if outside >= least_words and inside < 0.001 * outside and name not in BLOCKS | {"a", "b", "i", "span"}:
             weights.around.add(name)
+    for name, (inside, outside) in counted(lambda page: count_tags(page, set())).items():
+        weights.tags[name] = min(1.0, max(0.05, 0.3 * math.log((outside + 1) / (inside + 1)) + 0.3))
     return weights
 
 

@@ -85,6 +85,18 @@ def test_main_text(spark):
         1: TEXT, 2: TEXT, 3: "", 4: "", 5: "just text", 6: "cut off", 7: ""}
 
 
+def test_layout_names_keep_the_article():
+    long = "<p>" + "some more words to read " * 20 + "</p>"
+    for start, end in (("<body class='has-sidebar'><article class='post comments-open'>", "</article>"),
+                       ("<body><form id='page'><div>", "</div></form>"),
+                       ("<body><div class='no-sidebar'>", "</div>")):
+        page = start + long + "<div class='ad'>Buy now</div>" + long + end + "<div id='comments'>Nice post</div>"
+        assert main_text.main_text(page, main_text.Weights()).count("some more words") == 40
+        assert "Buy" not in main_text.main_text(page, main_text.Weights())
+    comments = "<div id='comments'>" + "<article class='comment'><p>I agree with all of it</p></article>" * 100 + "</div>"
+    assert "agree" not in main_text.main_text("<body><article>" + long + "</article>" + comments, main_text.Weights())
+
+
 def test_pieces_match_the_library(corpus):
     if "TOKENIZER_DIR" not in os.environ:
         pytest.skip("TOKENIZER_DIR is not set")

@@ -250,7 +250,8 @@ def learn_weights(pages: DataFrame, max_pages: int = 5000, least_words: int = 20
     for name, (inside, outside) in counted(count_names).items():
         if outside >= least_words and inside < 0.001 * outside and name not in BLOCKS | {"a", "b", "i", "span"}:
             weights.around.add(name)
-    for name, (inside, outside) in counted(lambda page: count_tags(page, set())).items():
+    around = set(weights.around)
+    for name, (inside, outside) in counted(lambda page: count_tags(page, around)).items():
         weights.tags[name] = min(1.0, max(0.05, 0.3 * math.log((outside + 1) / (inside + 1)) + 0.3))
     return weights
 

@@ -97,6 +97,16 @@ def test_layout_names_keep_the_article():
     assert "agree" not in main_text.main_text("<body><article>" + long + "</article>" + comments, main_text.Weights())
 
 
+def test_lists_at_the_ends_of_an_article(spark):
+    menu = "<nav><ul>" + "<li><a href='/'>Go</a></li>" * 30 + "</ul></nav>"
+    plain = menu + "<article><p>" + "words of an article " * 20 + "</p></article>"
+    pages = spark.createDataFrame([(i, "u", f"{plain}<!-- {i} -->") for i in range(20)], "page_id long, url string, html string")
+    weights = main_text.learn_weights(pages)
+    items = "<ul>" + "".join(f"<li>item{i}</li>" for i in range(30)) + "</ul>"
+    text = main_text.main_text(f"{menu}<div>{items}<p>{'a few words ' * 5}</p>{items}</div>", weights)
+    assert text.split("\n") == [f"item{i}" for i in range(30)] + [("a few words " * 5).strip()] + [f"item{i}" for i in range(30)]
+
+
 def test_pieces_match_the_library(corpus):
     if "TOKENIZER_DIR" not in os.environ:
         pytest.skip("TOKENIZER_DIR is not set")

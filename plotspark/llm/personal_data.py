@@ -7,9 +7,10 @@ numbers in national formats or addresses written with "(at)", and overlap the
 strict spans.  Boosted trees decide about those from format and context.
 
 The trees learn from the corpus itself: a loose candidate that passes a strict
-check is a positive example, any other a negative one, and positives are also
-shown with their tell-tale plus sign hidden, so that the trees have to use the
-rest.  A held-out part of the examples sets the score from which a candidate
+check, once "(at)" and "(dot)" are written as signs, is a positive example.
+Numbers in national formats can't be told from others by a check and are no
+examples; any other candidate is a negative one.  Positives are also shown with
+their tell-tale plus sign hidden, so that the trees have to use the rest.  A held-out part of the examples sets the score from which a candidate
 counts: the lowest one with the wanted precision.  If no score reaches it, only
 the strict spans remain.
 
@@ -43,6 +44,9 @@ LOOSE = {
                r"(?:(?:\.| ?[(\[]dot[)\]] ?)[A-Za-z0-9-]++)++",
     "number": r"[+(]?[0-9](?:[ ().-]{0,2}[0-9])++",
 }
+# Unsigned numbers grouped like national phone numbers.
+NATIONAL = (r"^(?=(?:[^0-9]*[0-9]){7,12}[^0-9]*$)(?:\([0-9]{2,5}\)[ .-]?|0[0-9]{1,4}[ .-]|[0-9]{3}[ .-])"
+            r"[0-9]{2,8}(?:[ .-][0-9]{2,5}){0,3}$")
 # A cheap test that every match of a generator passes.
 HINTS = {"email": "@", "address": "@|[(\\[]at[)\\]]", "ip": "[0-9]\\.[0-9]", "phone": "\\+[0-9]",
          "card": "[0-9][ -]?[0-9]", "number": "[0-9]"}
@@ -81,6 +85,12 @@ def _looks_strict(value: Column) -> Column:
     return found
 
 
+def _label(value: Column) -> Column:
+    """1 for loose candidates that are personal data, 0 for others, NULL where no check can tell."""
+    signs = F.regexp_replace(F.regexp_replace(value, r" ?(?:@|[(\[]at[)\]]) ?", "@"), r" ?[(\[]dot[)\]] ?", ".")
+    return let(signs, lambda v: F.when(_looks_strict(v), 1.0).when(~v.rlike(NATIONAL), 0.0))
+
+
 def _features(value: Column, before: Column, after: Column) -> Column:
     """Format and context of a candidate as an array of numbers."""
     def count(pattern: str) -> Column:
@@ -157,9 +167,10 @@ def fit_trees(found: DataFrame, max_examples: int = 20_000, precision: float = 0
     """
     order = F.xxhash64("value", "before", "after")
     sample = (found.where((F.col("kind") == "address") | (F.length(_digits(F.col("value"))) >= MIN_LOOSE_DIGITS))
-              .select("value", "before", "after").distinct().orderBy(order).limit(max_examples)
+              .select("value", "before", "after", _label(F.col("value")).alias("label"))
+              .where(F.col("label").isNotNull()).distinct().orderBy(order).limit(max_examples)
               .select(_features(F.col("value"), F.col("before"), F.col("after")).alias("x"),
-                      _looks_strict(F.col("value")).cast("double").alias("label"), (order % 5 == 0).alias("held")))
+                      "label", (order % 5 == 0).alias("held")))
     masked = sample.where((F.col("label") == 1) & (F.col("x")[PLUS_FEATURE] == 1)).withColumn(
         "x", F.transform("x", lambda v, i: F.when(i == PLUS_FEATURE, 0.0).when(
             i == DIGITS_FEATURE, v - 1).otherwise(v)))

@@ -53,6 +53,25 @@ def test_redaction_keeps_rows_and_columns(corpus, no_documents):
     assert personal_data.redact_personal_data(no_documents).count() == 0
 
 
+def test_written_out_addresses_are_found(spark):
+    # Made-up addresses and numbers.
+    rows = [(i, f"mail user{'abcdefgh'[i % 8]}@host{i}.example or see order {10 ** 20 + i * 7919} today") for i in range(300)]
+    rows += [(1000 + i, f"mail {name} (at) host (dot) example today") for i, name in enumerate(["ann", "bob.lee", "cy"])]
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    redacted = {r.doc_id: r.text for r in personal_data.redact_personal_data(docs).collect()}
+    assert {redacted[1000 + i] for i in range(3)} == {"mail [EMAIL] today"}
+    assert all(str(10 ** 20 + i * 7919) in redacted[i] for i in range(300))
+
+
+def test_national_numbers_are_no_examples(spark):
+    # Made-up numbers.
+    labels = {"(555) 010-2345": None, "030 1234567": None, "555-010-2345": None, "+1 (555) 010-2345": 1.0,
+              "2021-04-15 12": 0.0, "12345678901234567890": 0.0, "ann [at] host.org": 1.0}
+    values = spark.createDataFrame([(v,) for v in labels], "value string")
+    found = values.select("value", personal_data._label(values["value"]).alias("label")).collect()
+    assert {r.value: r.label for r in found} == labels
+
+
 def test_toxicity_on_held_out_rows(spark):
     plain = ["the garden is green today", "we walk to the river", "rain falls on the hill", "bread and soup for all"]
     # "grumble" stands for an insult.

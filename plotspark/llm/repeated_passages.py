@@ -1,14 +1,11 @@
 """Remove passages that occur more than once anywhere in the corpus, exactly and by bytes.
 
 Every position of every text starts a string of ``threshold`` bytes, and all
-bytes of strings that also start elsewhere go.  Positions are ranked as in the
-construction of a suffix array by doubling: strings are compared by a short
-prefix first, positions whose rank is unique drop out, and the others are ranked
-again by longer strings, put together from two ranks at a growing offset, until
-they are unique or reach the threshold.  A rank is a 64-bit fingerprint of the
-string, so that tasks agree on it without numbering all strings.
-
-To keep the tables far smaller than the text, neighbouring positions are ranked
+bytes of strings that also start elsewhere go.  Strings are compared by 64-bit
+fingerprints, which come straight from prefix sums over the text, so that tasks
+agree on them without numbering or sorting all strings.
+
+To keep the tables far smaller than the text, neighbouring positions are judged
 together as long as they share their fate:
 
 1. The string at a position is represented by the lowest-hashed ``GRAM`` bytes

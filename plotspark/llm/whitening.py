@@ -72,10 +72,6 @@ def packed(row: np.ndarray) -> bytes:
     return bytes([width]) + row.astype(WIDTHS[width]).tobytes()
 
 
-def unpacked(rows: pa.Array) -> list[np.ndarray]:
-    return [np.frombuffer(row, WIDTHS[row[0]], offset=1) for row in rows.to_pylist()]
-
-
 def table_of(rows: list[np.ndarray], dimensions: int) -> np.ndarray:
     """The vectors as rows of one table, short ones filled up with zeros."""
     table = np.zeros((len(rows), dimensions), np.int64)
@@ -84,6 +80,18 @@ def table_of(rows: list[np.ndarray], dimensions: int) -> np.ndarray:
     return table
 
 
+def unpacked(vectors: pa.Array, dimensions: int | None = None) -> np.ndarray:
+    """A table of packed vectors, as wide as the longest if no width is given."""
+    rows = vectors.to_pylist()
+    if len({(len(row), row[0]) for row in rows}) == 1:
+        table = np.frombuffer(b"".join(rows), np.uint8).reshape(len(rows), -1)[:, 1:]
+        table = np.ascontiguousarray(table).view(WIDTHS[rows[0][0]]).astype(np.int64)
+        if dimensions in (None, table.shape[1]):
+            return table
+    found = [np.frombuffer(row, WIDTHS[row[0]], offset=1) for row in rows]
+    return table_of(found, max(map(len, found), default=0) if dimensions is None else dimensions)
+
+
 def usable(vectors: DataFrame) -> DataFrame:
     """Rows whose vector is there and has finite entries only."""
     finite = F.forall("embedding", lambda x: x.isNotNull() & (F.abs(x.cast("double")) < float("inf")))
@@ -104,14 +112,13 @@ def _moments(vectors: DataFrame) -> tuple[int, list[int], float]:
     """Number of vectors, exact sums per dimension, and the sum of all variances."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            rows = unpacked(batch.column(0))
-            table = table_of(rows, max(map(len, rows), default=0))
-            if np.abs(table.astype(np.float64)).max(initial=0) ** 2 * len(rows) >= 2**62:
+            table = unpacked(batch.column(0))
+            if np.abs(table.astype(np.float64)).max(initial=0) ** 2 * len(table) >= 2**62:
                 table = table.astype(object)
             sums, squares = table.sum(0).tolist(), (table * table).sum(0).tolist()
             places = [-1, *range(len(sums))]
             yield pa.RecordBatch.from_arrays(
-                [pa.array(places, pa.int32()), pa.array(map(str, [len(rows), *sums]), pa.string()),
+                [pa.array(places, pa.int32()), pa.array(map(str, [len(table), *sums]), pa.string()),
                  pa.array(map(str, [0, *squares]), pa.string())], names=["place", "total", "squares"])
 
     whole_number = "sum(cast({} as decimal(38, 0)))"
@@ -130,7 +137,7 @@ def _product(vectors: DataFrame, mean: np.ndarray, block: np.ndarray) -> np.ndar
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         total = np.zeros_like(block)
         for batch in batches:
-            centred = table_of(unpacked(batch.column(0)), len(mean)) - mean
+            centred = unpacked(batch.column(0), len(mean)) - mean
             total += centred.T @ (centred @ block)
         if total.any():
             yield pa.RecordBatch.from_arrays([pa.array(range(len(total)), pa.int32()), pa.array(total.tolist())],

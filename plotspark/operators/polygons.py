@@ -1,77 +1,138 @@
-"""Point-in-polygon clipping for polygons with holes, boundary included.
-
-Polygons are ``(poly_id, rings)`` with ``rings`` an array of closed or open
-rings of ``struct<x, y>`` (outer ring and holes alike; even-odd rule).
-Catalyst has no spatial join, so the test is turned into an equi-join: every
-polygon edge is copied to each horizontal band of height ``band`` that its
-y-range spans, every distinct point looks only at the edges of its own band,
-and a point is inside when a ray to +x crosses an odd number of edges of a
-polygon, or when it lies on an edge.  No pair of points is ever formed and
-no point is compared with edges outside its band.
+"""Which polygons hold a point, for polygons of any size with holes, boundaries included.
+
+Polygons are looked up in square cells.  A cell that no edge passes is held
+whole or not at all, and its points need no test.  In the other cells a point is
+compared with the edges of that cell only: the path from the point to the cell's
+centre crosses an odd number of them exactly if one of the two is inside.  For
+the centres this is known, since the polygon covers every other stretch between
+its crossings with a vertical line.
+
+Both steps are equi-joins on the cell, so a coastline of many edges costs no
+more per point than a square.  Whole coordinates up to some millions are
+compared exactly.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-DEFAULT_BAND = 1000.0
+# Cell width in map units, a whole number.
+CELL = 2000
+# Crossings this close to a centre count as level with it, which rounding could hide.
+LEVEL = 2e-8
 
 
 def polygon_edges(polygons: DataFrame) -> DataFrame:
-    """One row per polygon edge: (poly_id, x1, y1, x2, y2); rings are closed implicitly."""
+    """``poly_id, x1, y1, x2, y2`` for every edge of ``poly_id, rings``; rings close by themselves."""
     rings = polygons.select("poly_id", F.explode("rings").alias("ring"))
     n = F.size("ring")
-    idx = F.sequence(F.lit(0), n - 1)
-    edges = rings.select("poly_id", "ring", F.explode(idx).alias("i"))
+    edges = rings.where(n > 0).select("poly_id", "ring", F.explode(F.sequence(F.lit(0), n - 1)).alias("i"))
     a = F.element_at("ring", F.col("i") + 1)
     b = F.element_at("ring", F.pmod(F.col("i") + 1, n) + 1)
-    out = edges.select("poly_id", a.x.alias("x1"), a.y.alias("y1"), b.x.alias("x2"), b.y.alias("y2"))
-    return out.where((F.col("x1") != F.col("x2")) | (F.col("y1") != F.col("y2")))
-
-
-def points_in_polygons(points: DataFrame, polygons: DataFrame,
-                       band: float = DEFAULT_BAND) -> DataFrame:
-    """Distinct (x, y, poly_id) for every polygon that holds a point (boundary included)."""
-    edges = polygon_edges(polygons)
-    lo = F.floor(F.least("y1", "y2") / band)
-    hi = F.floor(F.greatest("y1", "y2") / band)
-    banded = edges.select("*", F.explode(F.sequence(lo, hi)).alias("band"))
-    pts = points.select("x", "y").distinct().withColumn("band", F.floor(F.col("y") / band))
-    pairs = pts.join(banded, "band", "inner")
+    return edges.select("poly_id", a.x.alias("x1"), a.y.alias("y1"), b.x.alias("x2"), b.y.alias("y2"))
+
+
+def ring_edges(vertices: DataFrame) -> DataFrame:
+    """The same from one row per vertex: ``poly_id, ring, position, x, y``, positions counted from 1.
+
+    Every vertex is joined to the one after it, so no task holds a whole ring.
+    """
+    x, y = F.col("x").cast("double"), F.col("y").cast("double")
+    sizes = vertices.groupBy("poly_id", "ring").agg(F.max("position").alias("_last"))
+    starts = (vertices.join(sizes, ["poly_id", "ring"])
+              .select("poly_id", "ring", (F.col("position") % F.col("_last") + 1).alias("position"), x.alias("x1"), y.alias("y1")))
+    ends = vertices.select("poly_id", "ring", F.col("position").cast("int"), x.alias("x2"), y.alias("y2"))
+    return starts.join(ends, ["poly_id", "ring", "position"]).select("poly_id", "x1", "y1", "x2", "y2")
+
+
+def _centre(index: Column, cell: int) -> Column:
+    """Middle of a cell, half a unit off whole coordinates so that no vertex is level with it."""
+    return index * cell + (cell // 2 + 0.5)
+
+
+def cell_index(edges: DataFrame, cell: int = CELL) -> DataFrame:
+    """``poly_id, cx, cy, inside, edges`` for each cell that a polygon touches.
+
+    ``inside`` tells whether the cell's centre is in the polygon.
+    """
+    edges = edges.where("x1 <> x2 OR y1 <> y2")
+    low, high = F.least("x1", "x2"), F.greatest("x1", "x2")
+    columns = edges.withColumn("cx", F.explode(F.sequence(F.floor(low / cell), F.floor(high / cell))))
+
+    def level(x: Column) -> Column:
+        return F.col("y1") + (x - F.col("x1")) * (F.col("y2") - F.col("y1")) / F.nullif(F.col("x2") - F.col("x1"), F.lit(0.0))
+
+    # The part of the edge within the column, a little longer for rounding.
+    ends = [F.coalesce(level(F.greatest(low, F.col("cx") * cell)), "y1"),
+            F.coalesce(level(F.least(high, (F.col("cx") + 1) * cell)), "y2")]
+    bottom = F.greatest(F.least("y1", "y2"), F.least(*ends) - 0.001)
+    top = F.least(F.greatest("y1", "y2"), F.greatest(*ends) + 0.001)
+    passed = (columns.withColumn("cy", F.explode(F.sequence(F.floor(bottom / cell), F.floor(top / cell))))
+              .groupBy("poly_id", "cx", "cy").agg(F.collect_list(F.struct("x1", "y1", "x2", "y2")).alias("edges")))
+
+    middle = _centre(F.col("cx"), cell)
+    crossings = columns.where((F.col("x1") > middle) != (F.col("x2") > middle)).select("poly_id", "cx", level(middle).alias("y"))
+    upwards = Window.partitionBy("poly_id", "cx").orderBy("y")
+    stretches = crossings.select("poly_id", "cx", "y", F.lead("y").over(upwards).alias("end"), F.row_number().over(upwards).alias("n"))
+
+    def first_above(y: str) -> Column:
+        return F.ceil((F.col(y) - LEVEL - (cell // 2 + 0.5)) / cell)
+
+    covered = (stretches.where("n % 2 = 1").select("poly_id", "cx", first_above("y").alias("first"), (first_above("end") - 1).alias("last"))
+               .where("last >= first").select("poly_id", "cx", F.explode(F.sequence("first", "last")).alias("cy"),
+                                              F.lit(True).alias("inside")))
+    return (passed.join(covered, ["poly_id", "cx", "cy"], "full")
+            .withColumns({"inside": F.coalesce("inside", F.lit(False)), "edges": F.coalesce("edges", F.array())}))
+
+
+def _holds(cell: int) -> Column:
+    """Whether the polygon of an index row holds the point ``x, y`` of its cell."""
     px, py = F.col("x"), F.col("y")
-    x1, y1, x2, y2 = F.col("x1"), F.col("y1"), F.col("x2"), F.col("y2")
-    cross = (x2 - x1) * (py - y1) - (y2 - y1) * (px - x1)
-    on_edge = ((cross == 0)
-               & (px >= F.least(x1, x2)) & (px <= F.greatest(x1, x2))
-               & (py >= F.least(y1, y2)) & (py <= F.greatest(y1, y2)))
-    straddles = (y1 > py) != (y2 > py)
-    x_at = x1 + (py - y1) * (x2 - x1) / (y2 - y1)
-    crosses = straddles & (px < x_at)
-    per_polygon = (pairs.groupBy("x", "y", "poly_id")
-                   .agg(F.sum(crosses.cast("int")).alias("crossings"),
-                        F.max(on_edge.cast("int")).alias("on_edge")))
-    inside = per_polygon.where((F.col("on_edge") == 1) | (F.col("crossings") % 2 == 1))
-    return inside.select("x", "y", "poly_id")
-
-
-def points_inside(points: DataFrame, polygons: DataFrame, band: float = DEFAULT_BAND) -> DataFrame:
-    """Distinct (x, y) of ``points`` that lie in some polygon or on its boundary."""
-    return points_in_polygons(points, polygons, band).select("x", "y").distinct()
-
-
-def assign_polygon_tiles(points: DataFrame, tiles: DataFrame, band: float = DEFAULT_BAND) -> DataFrame:
+    mx, my = _centre(F.col("cx"), cell), _centre(F.col("cy"), cell)
+
+    def side(e: Column, x: Column, y: Column) -> Column:
+        return (e.x2 - e.x1) * (y - e.y1) - (e.y2 - e.y1) * (x - e.x1)
+
+    def on(e: Column) -> Column:
+        return ((side(e, px, py) == 0) & px.between(F.least(e.x1, e.x2), F.greatest(e.x1, e.x2))
+                & py.between(F.least(e.y1, e.y2), F.greatest(e.y1, e.y2)))
+
+    def right_of(e: Column, x: Column) -> Column:
+        # Just above the point's height, so that an edge ending at it counts once.
+        s = side(e, x, py)
+        return ((s > 0) | ((s == 0) & (e.x2 > e.x1))) == (e.y2 > e.y1)
+
+    def above(e: Column, y: Column) -> Column:
+        return F.when(e.x2 > e.x1, side(e, mx, y) < 0).otherwise(side(e, mx, y) > 0)
+
+    def crossed(e: Column) -> Column:
+        # Sideways to the middle of the cell, then up or down to its centre.
+        sideways = ((e.y1 > py) != (e.y2 > py)) & (right_of(e, px) != right_of(e, mx))
+        upright = ((e.x1 > mx) != (e.x2 > mx)) & (above(e, py) != above(e, my))
+        return sideways != upright
+
+    return F.exists("edges", on) | (F.col("inside") != (F.size(F.filter("edges", crossed)) % 2 == 1))
+
+
+def points_in_polygons(points: DataFrame, edges: DataFrame, cell: int = CELL) -> DataFrame:
+    """``points`` with the ``poly_id`` of every polygon that holds them, one row each; points in none are dropped."""
+    keyed = points.withColumns({"cx": F.floor(F.col("x") / cell), "cy": F.floor(F.col("y") / cell)})
+    return keyed.join(cell_index(edges, cell), ["cx", "cy"]).where(_holds(cell)).select(*points.columns, "poly_id")
+
+
+def assign_polygon_tiles(points: DataFrame, tiles: DataFrame, cell: int = CELL) -> DataFrame:
     """Points with the name of every tile polygon holding them (``tiles``: tile, rings).
 
     For irregular tile layouts; a point on a shared edge gets each adjacent
     tile, and a point in no tile is dropped.
     """
-    polys = tiles.select(F.col("tile").alias("poly_id"), "rings")
-    hits = points_in_polygons(points, polys, band).withColumnRenamed("poly_id", "tile")
-    return points.drop("tile").join(hits, ["x", "y"], "inner")
+    edges = polygon_edges(tiles.select(F.col("tile").alias("poly_id"), "rings"))
+    return points_in_polygons(points.drop("tile"), edges, cell).withColumnRenamed("poly_id", "tile")
 
 
-def clip_points(points: DataFrame, polygons: DataFrame, band: float = DEFAULT_BAND) -> DataFrame:
-    """Rows of ``points`` inside the polygons (boundary included); columns unchanged."""
-    kept = points.join(points_inside(points, polygons, band), ["x", "y"], "left_semi")
-    return kept.select(*points.columns)
+def clip_points(points: DataFrame, polygons: DataFrame, cell: int = CELL) -> DataFrame:
+    """Rows of ``points`` inside any of the polygons (boundary included); columns unchanged."""
+    places = points.select("x", "y").distinct()
+    kept = points_in_polygons(places, polygon_edges(polygons), cell).select("x", "y").distinct()
+    return points.join(kept, ["x", "y"], "left_semi").select(*points.columns)

@@ -89,7 +89,7 @@ def test_clip_square_with_hole(spark):
     pts = spark.createDataFrame([(2.0, 2.0, "in"), (5.0, 5.0, "hole"), (10.0, 5.0, "edge"),
                                  (11.0, 5.0, "out"), (4.0, 5.0, "hole edge"), (0.0, 0.0, "corner")],
                                 "x double, y double, label string")
-    kept = {r.label for r in clip_points(pts, polys, band=3.0).collect()}
+    kept = {r.label for r in clip_points(pts, polys, cell=3).collect()}
     assert kept == {"in", "edge", "hole edge", "corner"}
 
 
@@ -116,7 +116,7 @@ def test_clip_matches_brute_force(spark):
                                   "poly_id int, rings array<array<struct<x:double,y:double>>>")
     pts = [(float(rng.randint(0, 100)), float(rng.randint(0, 100))) for _ in range(400)]
     df = spark.createDataFrame(pts, "x double, y double")
-    got = {(r.x, r.y) for r in clip_points(df, polys, band=7.0).collect()}
+    got = {(r.x, r.y) for r in clip_points(df, polys, cell=7).collect()}
     want = {p for p in pts if _inside_brute(p[0], p[1], [star, hole])}
     assert got == want
 
@@ -155,7 +155,7 @@ def test_polygon_tiles_assign_every_covering_tile(spark):
         ("E", [[{"x": 5.0, "y": 0.0}, {"x": 9.0, "y": 0.0}, {"x": 9.0, "y": 5.0}, {"x": 5.0, "y": 5.0}]]),
     ], "tile string, rings array<array<struct<x:double,y:double>>>")
     pts = spark.createDataFrame([(1.0, 1.0), (5.0, 2.0), (8.0, 4.0), (20.0, 1.0)], "x double, y double")
-    got = sorted((r.x, r.tile) for r in assign_polygon_tiles(pts, tiles, band=2.0).collect())
+    got = sorted((r.x, r.tile) for r in assign_polygon_tiles(pts, tiles, cell=2).collect())
     assert got == [(1.0, "W"), (5.0, "E"), (5.0, "W"), (8.0, "E")]
 
 

@@ -10,6 +10,7 @@ result, the rules the mapped-environment product has always used.
 from __future__ import annotations
 
 import math
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -131,6 +132,34 @@ def stack_bands(values: DataFrame, bands: list[str] = V.ALL_BANDS) -> DataFrame:
     return counted.select("tile", "col", "row", *out)
 
 
+def align_layer(layer: DataFrame, grid: Grid = RASTER_GRID) -> DataFrame:
+    """``tile, col, row, band, value`` of a long layer table ``x, y, layer, value``, with cell centres in map units.
+
+    Layers are told by their band's layer name; others are dropped.  A centre
+    that isn't one of the grid's fails: such a layer has another resolution or
+    origin and would have to be resampled first.
+    """
+    names = F.create_map(*[F.lit(x) for pair in V.layer_band_names().items() for x in pair])
+    col, row = ((F.col("x") - grid.x0) / grid.cell - 0.5), ((F.lit(grid.y0) - F.col("y")) / grid.cell - 0.5)
+
+    def whole(place: Column) -> Column:
+        return F.when(F.abs(place - F.round(place)) < 1e-6, F.round(place).cast("long")).otherwise(
+            F.raise_error(F.lit("misaligned band layers")).cast("long"))
+
+    placed = layer.select(whole(col).alias("col"), whole(row).alias("row"), F.try_element_at(names, F.col("layer")).alias("band"),
+                          F.col("value").cast("double").alias("value")).where("band IS NOT NULL")
+    return placed.select(grid.tile_name(F.col("col"), F.col("row")).alias("tile"), "col", "row", "band", "value")
+
+
+def stack_layers(layers: list[DataFrame], bands: list[str] = V.ALL_BANDS, grid: Grid = RASTER_GRID) -> DataFrame:
+    """One wide row per cell from layers that come as separate long tables (see ``align_layer``).
+
+    A cell that some layer has gets a row, with NULL for bands without a value.
+    """
+    aligned = [align_layer(layer, grid) for layer in layers]
+    return stack_bands(reduce(DataFrame.unionByName, aligned), bands)
+
+
 def write_raster_table(cells: DataFrame, path: str, mode: str = "overwrite") -> None:
     """Store raster cells partitioned by tile and sorted by (row, col) within files.
 

@@ -95,7 +95,8 @@ def moisture_indicator_taxa(spark: SparkSession, tables: str) -> DataFrame:
     return indicator_taxa(cover, observed_environment(spark, tables))
 
 
-def _accepted_cover(spark: SparkSession, tables: str) -> DataFrame:
+def accepted_cover(spark: SparkSession, tables: str) -> DataFrame:
+    """Cover of each accepted taxon at each site."""
     t = Tables(spark, tables)
     return taxon_cover(match_taxa(t.cover_observation, t.taxon))
 
@@ -129,14 +130,14 @@ def write_ordination(spark: SparkSession, cover: DataFrame, out: str, count: int
 def community_ordination(spark: SparkSession, tables: str, out: str | None = None) -> DataFrame:
     """Place every site along the four main gradients of species composition."""
     out = out or fresh_dir(spark, "ordination")
-    write_ordination(spark, _accepted_cover(spark, tables), out)
+    write_ordination(spark, accepted_cover(spark, tables), out)
     return spark.read.parquet(os.path.join(out, "sites"))
 
 
 def ordination_taxa(spark: SparkSession, tables: str) -> DataFrame:
     """How strongly each taxon pulls a site along each gradient."""
     out = fresh_dir(spark, "ordination")
-    write_ordination(spark, _accepted_cover(spark, tables), out)
+    write_ordination(spark, accepted_cover(spark, tables), out)
     return spark.read.parquet(os.path.join(out, "taxa"))
 
 
@@ -163,7 +164,7 @@ def plant_community_classification(spark: SparkSession, tables: str, out: str |
     """
     out = out or fresh_dir(spark, "communities")
     t = Tables(spark, tables)
-    cover = _accepted_cover(spark, tables)
+    cover = accepted_cover(spark, tables)
     sites, found = _ordinated(spark, cover, out, CLUSTER_AXES)
     placed = ordination.site_scores(sites, found)
     grouped = os.path.join(out, "grouped")

@@ -66,6 +66,8 @@ RASTER_CELLS = _struct(
     (V.FIRE_BAND, _I),
 )
 
+AREA_BOUNDARY = _struct(("area_id", _L), ("ring", _I), ("position", _I), ("x", _L), ("y", _L))
+
 INPUT_SCHEMAS: dict[str, T.StructType] = {
     "site_register": SITE_REGISTER,
     "inventory_plot": INVENTORY_PLOT,
@@ -79,6 +81,7 @@ INPUT_SCHEMAS: dict[str, T.StructType] = {
     "taxon_hierarchy": TAXON_HIERARCHY,
     "cover_observation": COVER_OBSERVATION,
     "raster_cells": RASTER_CELLS,
+    "area_boundary": AREA_BOUNDARY,
 }
 
 # The harmonised observed-environment table, in output order.

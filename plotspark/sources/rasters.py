@@ -8,33 +8,38 @@ DataFrame), names each file's theme, tile, layer and short band name, and
 checks that every tile has all 65 layers.
 
 Decoding works on blocks of ``BLOCK_CELLS`` x ``BLOCK_CELLS`` raster cells.
-Only blocks that some footprint touches are requested; the requests of one
-tile are spread over tasks, and each task opens each band file once and
-returns wide cell rows (one column per band), so stacking the bands needs
-no shuffle.  The file format is pluggable through a ``BlockDecoder``; the
-default reads NumPy block archives (see ``write_block_archive``).
+Only blocks that some footprint touches are requested.  Requests that lie
+together go to one task, which reads just those blocks, by their offset in each
+band file, and returns wide cell rows (one column per band), so stacking the
+bands needs no shuffle.  The file format is pluggable through a
+``BlockDecoder``; the default reads block files (see ``write_block_file``),
+which also tell a stored cell without data from a cell that isn't there.
 """
 
 from __future__ import annotations
 
+import io
+import math
 import os
 from collections.abc import Callable, Iterator
+from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.fs as pafs
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from plotspark import vocabularies as V
 from plotspark.operators.raster import BLOCK_CELLS
-from plotspark.session import ensure_importable
+from plotspark.session import ensure_importable, local_path
 
 LAYER_PATTERN = (r"([^/]+)/Grid_([A-Z][0-9]{2})/([^/]+?)_AKALB_Grid_([A-Z][0-9]{2})"
                  r"(?:\.p[0-9]+)?\.[A-Za-z0-9]+$")
 
 
-def raster_catalog(spark: SparkSession, roots: str | list[str], extension: str = "npz") -> DataFrame:
+def raster_catalog(spark: SparkSession, roots: str | list[str], extension: str = "blocks") -> DataFrame:
     """One row per band file: path, theme, tile, layer and short band name.
 
     Only file paths are read.  A layer name outside the band vocabulary gets
@@ -80,56 +85,94 @@ def require_all_layers(catalog: DataFrame, bands: list[str] = V.ALL_BANDS) -> Da
     return catalog
 
 
-# A block decoder returns the block's values as a BLOCK_CELLS x BLOCK_CELLS
-# float array (NaN for nodata) or None when none of the layer's files has
-# data there; it gets all files (parts) of one tile's layer.
-BlockDecoder = Callable[[list[str], int, int], "np.ndarray | None"]
+# A block decoder gets all files (parts) of one tile's layer and returns the
+# block as two BLOCK_CELLS x BLOCK_CELLS arrays, values (NaN for nodata) and
+# whether the cell is stored, or None when no file has the block.
+BlockDecoder = Callable[[list[str], int, int], "tuple[np.ndarray, np.ndarray] | None"]
 
 
-def open_file(uri: str):
-    """Open a file named by a path or URI (local, or any file system pyarrow supports)."""
+def file_system(uri: str) -> tuple[pafs.FileSystem, str]:
+    """File system and path of a local path or a URI of any file system that pyarrow supports."""
     if uri.startswith("file:"):
-        local = uri[len("file:"):]
-        while local.startswith("//"):
-            local = local[1:]
-        return open(local, "rb")
-    if "://" not in uri:
-        return open(uri, "rb")
-    import pyarrow.fs as pafs
-    fs, path = pafs.FileSystem.from_uri(uri)
-    return fs.open_input_file(path)
-
-
-class NpzBlockReader:
-    """Reads blocks from NumPy block archives, keeping each archive open once per task."""
-
-    def __init__(self):
-        self._open: dict[str, dict] = {}
-
-    def _archive(self, path: str) -> dict:
-        archive = self._open.get(path)
-        if archive is None:
-            with open_file(path) as f, np.load(f) as z:
-                index = {(int(c), int(r)): i for i, (c, r) in enumerate(z["blocks"])}
-                archive = {"index": index, "data": z["data"], "nodata": z["nodata"].item()}
-            self._open[path] = archive
-        return archive
-
-    def __call__(self, paths: list[str], bcol: int, brow: int):
-        for path in paths:
-            archive = self._archive(path)
-            i = archive["index"].get((bcol, brow))
-            if i is not None:
-                block = archive["data"][i].astype("float64")
-                block[block == archive["nodata"]] = np.nan
-                return block
-        return None
+        return pafs.LocalFileSystem(), local_path(uri)
+    if "://" in uri:
+        return pafs.FileSystem.from_uri(uri)
+    return pafs.LocalFileSystem(), uri
+
 
+def write_block_file(uri: str, blocks: np.ndarray, data: np.ndarray, nodata: float,
+                     stored: np.ndarray | None = None) -> None:
+    """Write blocks (keys: n x 2, bcol and brow; values: n x B x B) so that each can be read alone.
 
-def write_block_archive(path: str, blocks: np.ndarray, data: np.ndarray, nodata: float) -> None:
-    """Write a block archive: block keys (n x 2: bcol, brow), values (n x B x B), nodata value."""
-    os.makedirs(os.path.dirname(path), exist_ok=True)
-    np.savez(path, blocks=blocks.astype("int64"), data=data, nodata=np.array(nodata))
+    ``stored`` marks the cells that exist, by default those with data.  The file
+    is four NumPy arrays one after another: keys, nodata value, marks as bits,
+    and values.
+    """
+    marks = np.packbits((data != nodata if stored is None else stored).reshape(len(data), -1), axis=1)
+    files, path = file_system(uri)
+    files.create_dir(os.path.dirname(path), recursive=True)
+    with files.open_output_stream(path) as out:
+        for part in (blocks.astype("int64"), np.array([nodata]), marks, np.ascontiguousarray(data)):
+            held = io.BytesIO()
+            np.save(held, part)
+            out.write(held.getbuffer())
+
+
+@dataclass
+class BlockFile:
+    """Where the blocks of an open file lie."""
+
+    source: pa.NativeFile
+    places: dict[tuple[int, int], int]
+    nodata: float
+    marks_at: int
+    values_at: int
+    values_type: np.dtype
+
+
+class BlockFileReader:
+    """Reads single blocks; keeps the places of the blocks of the last files it opened, but no data."""
+
+    OPEN_FILES = 256
+
+    def __init__(self, block_cells: int = BLOCK_CELLS):
+        self.cells = block_cells
+        self._open: dict[str, BlockFile] = {}
+
+    def _file(self, uri: str) -> BlockFile:
+        found = self._open.pop(uri, None)
+        if found is None:
+            files, path = file_system(uri)
+            source = files.open_input_file(path)
+            keys, nodata = np.load(source), np.load(source)
+            np.lib.format.read_magic(source)
+            shape, _, _ = np.lib.format.read_array_header_1_0(source)
+            marks_at = source.tell()
+            source.seek(marks_at + math.prod(shape))
+            np.lib.format.read_magic(source)
+            shape, _, kind = np.lib.format.read_array_header_1_0(source)
+            if shape[1:] != (self.cells, self.cells):
+                raise ValueError(f"misaligned blocks in {uri}")
+            places = {(int(c), int(r)): i for i, (c, r) in enumerate(keys)}
+            found = BlockFile(source, places, float(nodata[0]), marks_at, source.tell(), kind)
+            if len(self._open) >= self.OPEN_FILES:
+                self._open.pop(next(iter(self._open))).source.close()
+        self._open[uri] = found
+        return found
+
+    def __call__(self, paths: list[str], bcol: int, brow: int) -> tuple[np.ndarray, np.ndarray] | None:
+        size = self.cells * self.cells
+        for path in paths:
+            file = self._file(path)
+            place = file.places.get((bcol, brow))
+            if place is not None:
+                file.source.seek(file.marks_at + place * (size + 7 >> 3))
+                marks = np.unpackbits(np.frombuffer(file.source.read(size + 7 >> 3), np.uint8), count=size)
+                file.source.seek(file.values_at + place * size * file.values_type.itemsize)
+                values = np.frombuffer(file.source.read(size * file.values_type.itemsize), file.values_type).astype("float64")
+                values[values == file.nodata] = np.nan
+                return values.reshape(self.cells, -1), marks.astype(bool).reshape(self.cells, -1)
+        return None
 
 
 def _cell_schema(bands: list[str]) -> T.StructType:
@@ -142,54 +185,51 @@ def _cell_schema(bands: list[str]) -> T.StructType:
 
 
 def ingest_rasters(catalog: DataFrame, blocks: DataFrame, bands: list[str] = V.ALL_BANDS,
-                   decoder_factory: Callable[[], BlockDecoder] = NpzBlockReader,
-                   block_cells: int = BLOCK_CELLS) -> DataFrame:
+                   decoder_factory: Callable[[], BlockDecoder] = BlockFileReader,
+                   block_cells: int = BLOCK_CELLS, rows_together: int = 16) -> DataFrame:
     """Decode the requested blocks of every tile into wide cell rows ``(tile, col, row, <bands>)``.
 
     ``catalog`` comes from ``raster_catalog``; ``blocks`` holds
-    ``(tile, bcol, brow)`` requests, e.g. ``raster.footprint_blocks``.  A cell
-    is emitted when at least one band has data; nodata becomes NULL.
+    ``(tile, bcol, brow)`` requests, e.g. ``raster.footprint_blocks``.  Every
+    cell that some band stores is returned; nodata becomes NULL, also in all
+    bands.  ``rows_together`` block rows of a tile go to one task, ideally as
+    many as a part of the band files has.
     """
     ensure_importable(catalog.sparkSession)
     per_layer = (catalog.where(F.col("band").isin(bands))
                  .groupBy("tile", "band").agg(F.sort_array(F.collect_list("path")).alias("files")))
     layers = (per_layer.groupBy("tile")
               .agg(F.map_from_entries(F.collect_list(F.struct("band", "files"))).alias("paths")))
-    requests = blocks.join(layers, "tile", "inner").repartition("tile", "bcol", "brow")
+    requests = (blocks.join(layers, "tile", "inner").repartition("tile", F.floor(F.col("brow") / rows_together))
+                .sortWithinPartitions("tile", "brow", "bcol"))
     schema = _cell_schema(bands)
     size = block_cells
 
     def decode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         reader = decoder_factory()
-        offsets = np.arange(size * size)
         for batch in batches:
-            for req in batch.to_pylist():
+            for at in range(batch.num_rows):
+                req = batch.slice(at, 1).to_pylist()[0]
                 paths = {band: list(files) for band, files in req["paths"]}
-                values = {}
+                values, stored = {}, np.zeros(size * size, dtype=bool)
                 for band in bands:
                     block = reader(paths[band], req["bcol"], req["brow"])
-                    if block is not None and block.shape != (size, size):
-                        raise ValueError(f"misaligned block in {paths[band]}")
-                    values[band] = (block.reshape(-1) if block is not None
-                                    else np.full(size * size, np.nan))
-                present = np.zeros(size * size, dtype=bool)
-                for v in values.values():
-                    present |= ~np.isnan(v)
-                if not present.any():
-                    continue
-                keep = offsets[present]
-                cols = req["bcol"] * size + keep % size
-                rows = req["brow"] * size + keep // size
+                    values[band] = np.full(size * size, np.nan) if block is None else block[0].reshape(-1)
+                    if block is not None:
+                        stored |= block[1].reshape(-1)
+                keep = np.flatnonzero(stored)
                 arrays = [pa.array([req["tile"]] * len(keep), pa.string()),
-                          pa.array(cols, pa.int64()), pa.array(rows, pa.int64())]
+                          pa.array(req["bcol"] * size + keep % size, pa.int64()),
+                          pa.array(req["brow"] * size + keep // size, pa.int64())]
                 for band in bands:
-                    v = values[band][present]
+                    v = values[band][keep]
                     mask = np.isnan(v)
                     if band == V.FIRE_BAND:
                         arrays.append(pa.array(np.where(mask, 0, v).astype("int32"), mask=mask))
                     else:
                         arrays.append(pa.array(v.astype("float32"), mask=mask))
-                yield pa.RecordBatch.from_arrays(arrays, schema=pa.schema(
-                    [pa.field(f.name, a.type) for f, a in zip(schema.fields, arrays)]))
+                if len(keep):
+                    yield pa.RecordBatch.from_arrays(arrays, schema=pa.schema(
+                        [pa.field(f.name, a.type) for f, a in zip(schema.fields, arrays)]))
 
     return requests.mapInArrow(decode, schema)

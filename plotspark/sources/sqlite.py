@@ -1,16 +1,18 @@
-"""Partitioned scan of tables in an SQLite database file.
+"""Partitioned scan of tables in SQLite database files.
 
-The inventory is distributed as one SQLite file.  ``SQLiteDataSource`` is a
-Python data source: the driver only reads the table's rowid range and cuts
-it into ``partitions`` slices; each task opens the file read-only and
-streams its slice, so the rows never pass through the driver.  The file
-must be readable from every executor (a shared folder).
+The inventory is distributed as one SQLite file, or as one for each state.
+``SQLiteDataSource`` is a Python data source: the driver only reads the table's
+rowid range in every file and cuts it into ``partitions`` slices; each task opens
+a file read-only and streams its slice, so the rows never pass through the
+driver.  The files must be readable from every executor (a shared folder).
 """
 
 from __future__ import annotations
 
+import json
 import sqlite3
 from collections.abc import Iterator
+from contextlib import closing
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.datasource import DataSource, DataSourceReader, InputPartition
@@ -53,42 +55,44 @@ def _local_path(path: str) -> str:
 
 
 class RowidRange(InputPartition):
-    def __init__(self, lo: int, hi: int):
-        self.lo, self.hi = lo, hi
+    def __init__(self, path: str, lo: int, hi: int):
+        self.path, self.lo, self.hi = path, lo, hi
 
 
 class SQLiteReader(DataSourceReader):
     def __init__(self, options: dict, schema: StructType):
-        self.path = _local_path(options["path"])
+        self.paths = [_local_path(path) for path in json.loads(options["files"])]
         self.table = options["table"]
         self.columns = options["columns"].split(",")
         self.names = schema.fieldNames()
         self.parts = int(options.get("partitions", "8"))
 
-    def _connect(self):
-        return sqlite3.connect(f"file:{self.path}?mode=ro", uri=True)
+    @staticmethod
+    def _connect(path: str) -> sqlite3.Connection:
+        return sqlite3.connect(f"file:{path}?mode=ro", uri=True)
 
     def partitions(self):
-        with self._connect() as con:
-            lo, hi = con.execute(f'SELECT min(rowid), max(rowid) FROM "{self.table}"').fetchone()
-        if lo is None:
-            return [RowidRange(0, -1)]
-        step = max(1, -(-(hi - lo + 1) // self.parts))
-        return [RowidRange(a, min(a + step - 1, hi)) for a in range(lo, hi + 1, step)]
+        found = []
+        for path in self.paths:
+            with closing(self._connect(path)) as con:
+                if not con.execute("SELECT 1 FROM sqlite_master WHERE name = ?", (self.table,)).fetchone():
+                    continue
+                lo, hi = con.execute(f'SELECT min(rowid), max(rowid) FROM "{self.table}"').fetchone()
+            if lo is not None:
+                step = max(1, -(-(hi - lo + 1) // self.parts))
+                found += [RowidRange(path, a, min(a + step - 1, hi)) for a in range(lo, hi + 1, step)]
+        return found or [RowidRange("", 0, -1)]
 
     def read(self, partition: RowidRange) -> Iterator[tuple]:
         select = ", ".join(f'"{c}"' for c in self.columns)
         sql = f'SELECT {select} FROM "{self.table}" WHERE rowid BETWEEN ? AND ? ORDER BY rowid'
-        con = self._connect()
-        try:
-            for row in con.execute(sql, (partition.lo, partition.hi)):
-                yield tuple(row)
-        finally:
-            con.close()
+        if partition.path:
+            with closing(self._connect(partition.path)) as con:
+                yield from con.execute(sql, (partition.lo, partition.hi))
 
 
 class SQLiteDataSource(DataSource):
-    """``spark.read.format("sqlite")`` with options path, table, columns (comma list) and partitions.
+    """``spark.read.format("sqlite")`` with options files (JSON list), table, columns (comma list) and partitions.
 
     The schema must be given with ``.schema(...)``; its fields receive the
     listed database columns in order.
@@ -110,19 +114,23 @@ def register(spark: SparkSession) -> None:
     spark.dataSource.register(SQLiteDataSource)
 
 
-def scan_sqlite(spark: SparkSession, path: str, table: str, columns: dict[str, str],
+def scan_sqlite(spark: SparkSession, paths: str | list[str], table: str, columns: dict[str, str],
                 schema: StructType, partitions: int = 8) -> DataFrame:
-    """Read ``table`` of the SQLite file at ``path``; ``columns`` maps output name to database column."""
+    """Read ``table`` of one or more SQLite files; ``columns`` maps output name to database column.
+
+    Files without the table are passed over.  Each file is read in at most
+    ``partitions`` slices.
+    """
     register(spark)
     fields = [schema[name] for name in columns]
     return (spark.read.format("sqlite").schema(StructType(fields))
-            .option("path", path).option("table", table)
+            .option("files", json.dumps([paths] if isinstance(paths, str) else paths)).option("table", table)
             .option("columns", ",".join(columns.values()))
             .option("partitions", str(partitions))
             .load())
 
 
-def scan_inventory(spark: SparkSession, path: str, partitions: int = 8) -> dict[str, DataFrame]:
-    """The five inventory tables of an inventory database file, with product column names."""
-    return {name: scan_sqlite(spark, path, table, columns, schema, partitions)
+def scan_inventory(spark: SparkSession, paths: str | list[str], partitions: int = 8) -> dict[str, DataFrame]:
+    """The five inventory tables of one or more database files, with product column names."""
+    return {name: scan_sqlite(spark, paths, table, columns, schema, partitions)
             for name, (table, columns, schema) in INVENTORY_TABLES.items()}

@@ -1,8 +1,6 @@
-"""Incremental jobs driven by Structured Streaming micro-batches.
+"""Incremental jobs: files that arrive in a folder are read with ``readStream``.
 
-Each job reads its inputs with ``readStream`` (files arriving in a folder),
-records progress in a streaming checkpoint, and applies every micro-batch
-with ``foreachBatch`` to a keyed Parquet store that is rewritten only in the
-partitions the batch touches.  A batch id already applied is skipped, so a
-restart after a stop at any moment converges to the same final rows.
+Arriving rows are only ever added, as plain Parquet; what is current is worked
+out when a table is read.  Spark's checkpoint, kept beside the data, records how
+far a stream has come, so a job stopped at any moment goes on where it was.
 """

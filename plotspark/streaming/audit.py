@@ -1,63 +1,53 @@
-"""Maintain the missing-site lists while register, cover and product rows keep arriving.
-
-Every input is a folder of arriving files of ``(site_code, delta)`` rows:
-``delta`` is +1 for a row that appears and -1 for a row withdrawn.  A
-streaming aggregation keeps, per site code, the net row count of the
-register and of each product in Spark's state store; each micro-batch
-upserts the changed codes' totals into a keyed status table.  A code is
-missing from a product while the register holds it and the product holds
-no row of it, so it leaves the list as soon as a product row arrives and
-returns if those rows are withdrawn.  NULL is a code like any other.
+"""Maintain the missing-site lists while register, survey, cover and raster rows keep arriving.
+
+Every input table has a folder of arriving files: rows of the table with
+``delta``, 1 for a row that appears and -1 for a row withdrawn.  All are landed
+as they are.  A code is missing from a product while the register holds it and
+the product has no row for it, so it leaves a list as soon as such a row arrives
+and returns if the row is withdrawn.
 """
 
 from __future__ import annotations
 
 import os
-from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from plotspark.streaming.store import KeyedStore
+from plotspark.functions import plot_site_code
+from plotspark.plans.mapped import mapped_site_codes
+from plotspark.plans.quality import missing_from_products
+from plotspark.schemas import INPUT_SCHEMAS, REGISTER_COLUMNS
+from plotspark.streaming.landing import land, landed
 
-CHANGE_SCHEMA = "site_code string, delta int"
-PRODUCTS = ("observed", "cover", "mapped")
-SOURCES = ("register",) + PRODUCTS
+# Child tables of a plot and the vocabulary don't decide whether a site has a row.
+INPUTS = ["site_register", "inventory_plot", "env_observation", "cover_observation", "raster_cells"]
 
 
-def status_store(root: str, buckets: int = 64) -> KeyedStore:
-    fields = [T.StructField("site_code", T.StringType())]
-    fields += [T.StructField(f"n_{s}", T.LongType()) for s in SOURCES]
-    fields += [T.StructField("version", T.LongType())]
-    return KeyedStore(os.path.join(root, "status"), ["site_code"], T.StructType(fields), buckets)
+def _schema(table: str) -> T.StructType:
+    return T.StructType(INPUT_SCHEMAS[table].fields + [T.StructField("delta", T.IntegerType())])
 
 
-def run_coverage_stream(spark: SparkSession, sources: dict[str, str], root: str,
-                        checkpoint: str) -> None:
-    """Apply every change file that has arrived in the source folders and stop (restartable)."""
-    streams = [spark.readStream.schema(CHANGE_SCHEMA).parquet(path)
-               .withColumn("source", F.lit(name))
-               for name, path in sources.items()]
-    changes = reduce(DataFrame.unionByName, streams)
-    totals = changes.groupBy("site_code").agg(*[
-        F.sum(F.when(F.col("source") == s, F.col("delta")).otherwise(0)).cast("long").alias(f"n_{s}")
-        for s in SOURCES])
-    store = status_store(root).for_stream(checkpoint)
+def run_coverage_stream(spark: SparkSession, sources: dict[str, str], root: str) -> None:
+    """Take in every file that has arrived in the source folders, one per input table, and stop (restartable)."""
+    for table, source in sources.items():
+        land(spark, source, _schema(table), os.path.join(root, table))
 
-    def apply(batch: DataFrame, batch_id: int) -> None:
-        store.upsert(batch.sparkSession, batch.withColumn("version", F.lit(batch_id).cast("long")),
-                     batch_id, version="version")
 
-    query = (totals.writeStream.outputMode("update").foreachBatch(apply)
-             .option("checkpointLocation", checkpoint)
-             .trigger(availableNow=True).start())
-    query.awaitTermination()
+def current_rows(spark: SparkSession, table: str, root: str) -> DataFrame:
+    """Rows of an input table that have arrived and not been withdrawn."""
+    rows = landed(spark, _schema(table), os.path.join(root, table))
+    arrived, withdrawn = rows.where("delta > 0").drop("delta"), rows.where("delta < 0").drop("delta")
+    return arrived if withdrawn.isEmpty() else arrived.exceptAll(withdrawn)
 
 
 def missing_lists(spark: SparkSession, root: str) -> DataFrame:
     """(product, site_code) for every registered code that a product currently lacks."""
-    status = status_store(root).rows(spark).where(F.col("n_register") > 0)
-    parts = [status.where(F.col(f"n_{p}") <= 0).select(F.lit(p).alias("product"), "site_code")
-             for p in PRODUCTS]
-    return reduce(DataFrame.unionByName, parts)
+    register, plots, records, cover, raster = (current_rows(spark, table, root) for table in INPUTS)
+    observed = plots.select(plot_site_code("plot").alias("site_code")).union(records.select("site_code"))
+    # A product's rows carry a registered site, and a missing code names none.
+    return missing_from_products(register, {
+        "observed": observed.where(F.col("site_code").isNotNull()),
+        "cover": cover.select("site_code"),
+        "mapped": mapped_site_codes(register.select(*REGISTER_COLUMNS), raster)})

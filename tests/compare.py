@@ -10,7 +10,7 @@ import duckdb
 
 TABLES = ["site_register", "inventory_plot", "inventory_subplot", "inventory_condition",
           "inventory_soil_sample", "inventory_soil_lab", "env_observation", "env_lookup",
-          "taxon", "taxon_hierarchy", "cover_observation", "raster_cells"]
+          "taxon", "taxon_hierarchy", "cover_observation", "raster_cells", "area_boundary"]
 
 
 def duckdb_rows(folder: str, sql: str):

@@ -170,3 +170,77 @@ def test_stack_bands_pivots_and_rejects_clashes(spark):
     clash = vals.unionByName(spark.createDataFrame([("A01", 1, 2, "aspect", 99.0)], vals.schema))
     with pytest.raises(Exception, match="misaligned"):
         stack_bands(clash, ["aspect", "slope"]).collect()
+
+
+def test_separate_layers_are_aligned_and_stacked(spark):
+    import pytest
+    from plotspark.functions.geometry import RASTER_GRID
+    from plotspark.operators.raster import stack_layers
+    from plotspark.vocabularies import layer_band_names
+    layers = {band: layer for layer, band in layer_band_names().items()}
+
+    def table(band, cells):
+        rows = [(RASTER_GRID.x0 + 10 * (c + 0.5), RASTER_GRID.y0 - 10 * (r + 0.5), layers[band], v) for c, r, v in cells]
+        return spark.createDataFrame(rows, "x double, y double, layer string, value double")
+
+    aspect, slope = table("aspect", [(40001, 2, 7.0), (3, 4, None)]), table("slope", [(40001, 2, 1.5), (9, 9, 2.0)])
+    found = {tuple(r) for r in stack_layers([aspect, slope], ["aspect", "slope"]).collect()}
+    assert found == {("A01", 40001, 2, 7.0, 1.5), ("A00", 3, 4, None, None), ("A00", 9, 9, None, 2.0)}
+    for other in (table("slope", [(0.3, 1, 1.0)]), table("aspect", [(40001, 2, 8.0)])):
+        with pytest.raises(Exception, match="misaligned"):
+            stack_layers([aspect, other], ["aspect", "slope"]).collect()
+
+
+def test_points_in_random_polygons_equal_brute_force(spark):
+    """Whole coordinates on a small map, so that points often lie on edges, at vertices and level with them."""
+    import random
+    from plotspark.operators.polygons import points_in_polygons, ring_edges
+    rng = random.Random(8)
+    rings, vertices = {}, []
+    for area in range(12):
+        for ring in range(1, rng.randint(2, 4)):
+            corners = [(rng.randint(0, 40), rng.randint(0, 40)) for _ in range(rng.randint(3, 9))]
+            rings[area, ring] = corners
+            vertices += [(area, ring, i, x, y) for i, (x, y) in enumerate(corners, 1)]
+    points = [(float(x), float(y)) for x in range(-1, 42) for y in range(-1, 42)]
+
+    def held(area, px, py):
+        inside = False
+        for (owner, _), corners in rings.items():
+            for (x1, y1), (x2, y2) in zip(corners, corners[1:] + corners[:1]):
+                if owner != area:
+                    continue
+                side = (x2 - x1) * (py - y1) - (y2 - y1) * (px - x1)
+                if side == 0 and min(x1, x2) <= px <= max(x1, x2) and min(y1, y2) <= py <= max(y1, y2):
+                    return True
+                inside ^= (y1 > py) != (y2 > py) and (side > 0) == (y2 > y1)
+        return inside
+
+    expected = {(x, y, area) for x, y in points for area in range(12) if held(area, x, y)}
+    edges = ring_edges(spark.createDataFrame(vertices, "poly_id long, ring int, position int, x long, y long"))
+    for cell in (5, 16):
+        found = [tuple(r) for r in points_in_polygons(spark.createDataFrame(points, "x double, y double"), edges, cell).collect()]
+        assert len(found) == len(set(found)) and set(found) == expected
+
+
+def test_long_coastline_equals_brute_force(spark):
+    """100,000 edges around a ragged island, points near its shore and far inside."""
+    import numpy as np
+    from plotspark.operators.polygons import points_in_polygons, ring_edges
+    rng = np.random.default_rng(9)
+    angle = np.linspace(0, 2 * np.pi, 100_000, endpoint=False)
+    radius = 200_000 + 20_000 * np.sin(9 * angle) + rng.uniform(-300, 300, len(angle))
+    shore = np.stack([radius * np.cos(angle), radius * np.sin(angle)], axis=1).round()
+    points = np.concatenate([shore[::2500] + rng.integers(-400, 400, (40, 2)), rng.integers(-230_000, 230_000, (160, 2)), shore[:20]])
+    x1, y1 = shore.T
+    x2, y2 = np.roll(shore, -1, axis=0).T
+    expected = set()
+    for px, py in points.tolist():
+        side = (x2 - x1) * (py - y1) - (y2 - y1) * (px - x1)
+        on = (side == 0) & (np.minimum(x1, x2) <= px) & (px <= np.maximum(x1, x2)) & (np.minimum(y1, y2) <= py) & (py <= np.maximum(y1, y2))
+        if on.any() or np.count_nonzero(((y1 > py) != (y2 > py)) & ((side > 0) == (y2 > y1))) % 2:
+            expected.add((px, py))
+    import pandas as pd
+    vertices = spark.createDataFrame(pd.DataFrame({"poly_id": 1, "ring": 1, "position": np.arange(1, len(shore) + 1), "x": x1, "y": y1}))
+    found = points_in_polygons(spark.createDataFrame(pd.DataFrame(points, columns=["x", "y"])), ring_edges(vertices)).collect()
+    assert {(r.x, r.y) for r in found} == expected

@@ -7,7 +7,6 @@ import sqlite3
 
 import numpy as np
 import pytest
-from pyspark.sql.types import StructType
 
 from plotspark import vocabularies as V
 from plotspark.operators.raster import BLOCK_CELLS
@@ -16,7 +15,6 @@ from plotspark.sources import rasters, tiled_points
 from plotspark.sources.csv import read_csv, write_csv
 from plotspark.sources.sqlite import scan_sqlite
 from plotspark.schemas import INVENTORY_CONDITION, SAMPLING_POINTS
-from plotspark.streaming.store import KeyedStore
 
 
 def test_csv_round_trip_keeps_odd_values(spark, tmp_path):
@@ -54,8 +52,8 @@ def _write_tile(root, tile, bands, value_of):
         data = np.full((1, BLOCK_CELLS, BLOCK_CELLS), -9999.0, dtype="float32")
         data[0, 0, 0] = value_of(band)
         data[0, 1, 2] = value_of(band) + 1
-        path = os.path.join(root, "theme", f"Grid_{tile}", f"{layer}{V.LAYER_SUFFIX}{tile}.npz")
-        rasters.write_block_archive(path, np.array([[3, 4]]), data, -9999.0)
+        path = os.path.join(root, "theme", f"Grid_{tile}", f"{layer}{V.LAYER_SUFFIX}{tile}.blocks")
+        rasters.write_block_file(path, np.array([[3, 4]]), data, -9999.0)
 
 
 def test_raster_catalog_and_ingest(spark, tmp_path):
@@ -70,6 +68,34 @@ def test_raster_catalog_and_ingest(spark, tmp_path):
     assert cells[0]["aspect"] == 0.0 and cells[1]["fireYear"] == 65
 
 
+def test_single_blocks_are_read_by_offset(tmp_path):
+    rng = np.random.default_rng(1)
+    keys = np.array([(c, r) for c in range(6) for r in range(5)])
+    data = rng.random((30, 8, 8)).astype("float32")
+    data[rng.random(data.shape) < 0.3] = -1
+    stored = rng.random(data.shape) < 0.8
+    path = str(tmp_path / "deep" / "layer.blocks")
+    rasters.write_block_file(path, keys, data, -1, stored)
+    reader, read = rasters.BlockFileReader(8), []
+
+    class Counted:
+        def __init__(self, source):
+            self.seek, self.source = source.seek, source
+
+        def read(self, size):
+            read.append(size)
+            return self.source.read(size)
+
+    assert reader([path], 9, 9) is None
+    file = reader._open[path]
+    file.source = Counted(file.source)
+    for place in (0, 17, 29):
+        values, marks = reader([path], *keys[place].tolist())
+        assert (marks == stored[place]).all()
+        assert np.array_equal(values, np.where(data[place] == -1, np.nan, data[place]), equal_nan=True)
+    assert sum(read) == 3 * (8 + 64 * 4)
+
+
 def test_missing_layer_fails(spark, tmp_path):
     root = str(tmp_path / "bands")
     _write_tile(root, "C01", V.ALL_BANDS[:-1], lambda b: 1.0)
@@ -114,29 +140,6 @@ def test_tiled_export_resumes_and_replaces(spark, tmp_path):
     assert sorted(tiled_points.export_points(spark, lambda: fewer, root).collect()) == sorted(fewer.collect())
 
 
-def test_store_keeps_its_rows_when_a_batch_is_stopped(spark, tmp_path, monkeypatch):
-    store = KeyedStore(str(tmp_path / "store"), ["k"], StructType.fromDDL("k long, v string"), buckets=2)
-
-    def rows(found):
-        return sorted(tuple(r) for r in found.rows(spark).collect())
-
-    first = spark.createDataFrame([(i, "old") for i in range(6)], "k long, v string")
-    change = spark.createDataFrame([(1, "new"), (9, "new")], "k long, v string")
-    assert store.upsert(spark, first, 0) and not store.upsert(spark, change, 0)
-    before = rows(store)
-
-    def stop(*_):
-        raise KeyboardInterrupt
-
-    with monkeypatch.context() as patched:
-        patched.setattr(store, "_publish", stop)
-        with pytest.raises(KeyboardInterrupt):
-            store.upsert(spark, change, 1)
-    assert rows(store) == before
-    assert store.upsert(spark, change, 1)
-    assert rows(store) == sorted([(i, "old") for i in range(6) if i != 1] + [(1, "new"), (9, "new")])
-
-
 def test_text_that_reads_back_as_missing_is_refused(spark, tmp_path):
     with pytest.raises(Exception, match="cannot hold the text NA"):
         write_csv(spark.createDataFrame([("NA",)], "label string"), str(tmp_path / "out"))

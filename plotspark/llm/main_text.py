@@ -8,7 +8,9 @@ an ``article`` or ``main`` element.  Names that stand for menus, adverts,
 comments and the like start with counts against them, so that they are left
 out also where no labelled page shows them.  On an element that wraps the page
 or its article, such a name only tells the layout (``has-sidebar``) and counts
-for nothing.
+for nothing.  Ids inside an article, and those of headings, paragraphs and the
+like anywhere, only count if they are such a name as a whole: ``search-trees``
+is a place to link to, not a search form.
 """
 
 from __future__ import annotations
@@ -17,7 +19,7 @@ import html
 import math
 import re
 from collections import Counter
-from collections.abc import Callable, Iterator
+from collections.abc import Callable, Iterable, Iterator
 from dataclasses import dataclass, field
 
 import pyarrow as pa
@@ -41,16 +43,18 @@ AROUND = {"nav", "header", "footer", "aside", "form", "menu", "dialog", "button"
 MARKED = {"article", "main"}
 # Elements that hold no article, however much of the page they hold.
 NEVER_WRAPS = {"nav", "header", "footer", "aside", "menu", "dialog", "button", "select"}
+# Elements of a text that carry ids to link to.
+ANCHORS = {"h1", "h2", "h3", "h4", "h5", "h6", "p", "section", "li", "dt", "dd", "tr", "td", "th", "figure", "table", "a", "span"}
 # Free words that may come before an element that wraps the page, such as a title and a link to skip the menu.
 LEAD = 30
 
 TOKEN = re.compile(
     r"<!--.*?(?:-->|\Z)"
     r"|<(script|style|noscript|template|title|svg|iframe|textarea|object)\b[^>]*+>.*?(?:</\1\s*+[^>]*+>|\Z)"
-    r"|<(/?)([a-z][a-z0-9:-]*+)((?:[^>\"']|\"[^\"]*+\"|'[^']*+')*+)/?>"
+    r"|<(/?)([a-z][a-z0-9:-]*+)((?:=\s*+(?:\"[^\"]*+\"|'[^']*+')|[^>])*+)>"
     r"|<[a-z/!?][^>]*+(?:>|\Z)"
     r"|([^<]++|<)", re.IGNORECASE | re.DOTALL)
-NAMED = re.compile(r"\b(?:class|id|role)\s*=\s*(?:\"([^\"]*)\"|'([^']*)'|([^\s\"'>]+))", re.IGNORECASE)
+NAMED = re.compile(r"\b(class|id|role)\s*=\s*(?:\"([^\"]*)\"|'([^']*)'|([^\s\"'>]+))", re.IGNORECASE)
 
 
 @dataclass
@@ -63,11 +67,12 @@ class Weights:
     other_tag: float = 0.3
 
 
-def _names(tag: str, attributes: str) -> set[str]:
+def _names(tag: str, attributes: str, in_article: bool) -> set[str]:
     found = {tag}
     if "=" in attributes:
-        for groups in NAMED.findall(attributes):
-            found.update(re.split(r"[^a-z0-9]+", "".join(groups).lower()))
+        for attribute, *value in NAMED.findall(attributes):
+            whole = attribute.lower() == "id" and (in_article or tag in ANCHORS)
+            found.update(re.split(r"\s+" if whole else r"[^a-z0-9]+", "".join(value).lower()))
     return found - {""}
 
 
@@ -135,7 +140,8 @@ def read_blocks(page: str) -> list[tuple[str, list[tuple[str, Element | None]],
         elif tag not in VOID:
             if tag == "p" and open_elements and open_elements[-1].tag == "p":
                 open_elements.pop()
-            inside = Element(tag, _names(tag, attributes), open_elements[-1] if open_elements else None)
+            around = open_elements[-1] if open_elements else None
+            inside = Element(tag, _names(tag, attributes, around is not None and around.marked), around)
             elements.append(inside)
             open_elements.append(inside)
         tags.append((tag, inside))
@@ -177,22 +183,36 @@ def judged_blocks(page: str, around: set[str]) -> Iterator[tuple[str, list[str]
             free = []
 
 
-def main_text(page: str | None, weights: Weights) -> str:
-    """The blocks of the best-scoring stretch, joined by line feeds; empty if there is no text."""
+def best_stretch(scores: Iterable[tuple[float, float]]) -> tuple[int, int]:
+    """First and end of the stretch with the highest sum, from the cost of getting to each block and the worth of its words."""
     best = total = 0.0
     start, found = 0, (0, 0)
-    kept: list[str] = []
-    for words, tags, _ in judged_blocks(page or "", weights.around):
-        if tags is None:
-            continue
-        total -= sum(weights.tags.get(tag, weights.other_tag) for tag in tags)
+    for at, (cost, worth) in enumerate(scores):
+        total -= cost
         if total <= 0:
-            total, start = 0.0, len(kept)
-        kept.append(words)
-        total += weights.word * (words.count(" ") + 1)
+            total, start = 0.0, at
+        total += worth
         if total > best:
-            best, found = total, (start, len(kept))
-    return "\n".join(kept[found[0]:found[1]])
+            best, found = total, (start, at + 1)
+    return found
+
+
+def block_score(words: str, tags: list[str], weights: Weights) -> tuple[float, float]:
+    """Cost of the tags before a block and worth of its words.
+
+    Tags that no labelled page shows can't outweigh the words between them: a
+    table or a list of links with one word in each row is text as well.
+    """
+    worth = weights.word * (words.count(" ") + 1)
+    unknown = sum(weights.other_tag for tag in tags if tag not in weights.tags)
+    return sum(weights.tags.get(tag, 0.0) for tag in tags) + min(unknown, worth / 2), worth
+
+
+def main_text(page: str | None, weights: Weights) -> str:
+    """The blocks of the best-scoring stretch, joined by line feeds; empty if there is no text."""
+    kept = [(words, tags) for words, tags, _ in judged_blocks(page or "", weights.around) if tags is not None]
+    start, end = best_stretch(block_score(words, tags, weights) for words, tags in kept)
+    return "\n".join(words for words, _ in kept[start:end])
 
 
 def count_names(page: str) -> Counter:

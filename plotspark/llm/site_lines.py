@@ -1,13 +1,14 @@
 """Remove boilerplate lines: those that appear on many different sites.
 
 How far a line spreads is estimated with one HyperLogLog sketch of its sites,
-merged over all documents by aggregation.  Lines whose estimate lies near the
-threshold are counted exactly, so the outcome doesn't depend on the sketches'
-error.  A line that one site repeats a million times is not boilerplate by this
-measure.
-
-Neither is a line of an article that many sites have copied: near copies of a
-text count as one document on one site, so that the article keeps its text.
+merged over all documents by aggregation.  Lines whose estimate lies within
+three standard errors of the threshold are counted exactly.  A line that one site
+repeats a million times is not boilerplate by this measure.
+
+Neither is a line of an article that many sites have copied.  Near copies of a
+text count as one document on one site.  So do documents that consist of
+widespread lines for the most part, such as an article reprinted under a new
+introduction everywhere: they count as one site for each line that they share.
 """
 
 from __future__ import annotations
@@ -34,25 +35,38 @@ def _line_key(line: Column) -> Column:
 
 
 def _placed_lines(docs: DataFrame, site: str) -> DataFrame:
-    """``site`` (a hash) and ``line`` for the lines of every document; near copies of a text share one of their sites.
+    """``document``, ``site`` (hashes), ``line``, its ``chars`` and those of all lines (``total``) for every document's lines.
 
-    A hash picks that site, so that a site which copies from all others doesn't
+    Near copies of a text share one of their sites.  A hash picks that site, so that a site which copies from all others doesn't
     stand for all of them.
     """
     found = stored(fingerprints(docs.where(F.col(site).isNotNull()).select(
-        F.xxhash64(F.col(site).cast("string")).alias("site"),
-        F.array_distinct(F.transform(_lines(F.col("text")), _line_key)).alias("lines"), "text")), "document-lines")
+        _document_key(), F.xxhash64(F.col(site).cast("string")).alias("site"),
+        F.array_distinct(F.transform(_lines(F.col("text")), lambda line: F.struct(
+            _line_key(line).alias("line"), F.length(F.btrim(line, F.lit(BLANKS))).alias("chars")))).alias("lines"),
+        "text")), "document-lines")
     groups = stored(link_prints(found.select("print").distinct()), "copied-texts")
     sites = (found.select("print", "site").distinct().join(groups, "print")
              .groupBy("root").agg(F.min_by("site", F.xxhash64("root", "site")).alias("site")))
-    return (found.select("print", "lines").join(groups.join(sites, "root").select("print", "site"), "print")
-            .select("site", F.explode("lines").alias("line")).where(F.col("line").isNotNull()))
+    total = F.aggregate("lines.chars", F.lit(0).cast("long"), lambda a, b: a + b).alias("total")
+    return (found.select("document", "print", "lines").join(groups.join(sites, "root").select("print", "site"), "print")
+            .select("document", "site", total, F.explode("lines").alias("line"))
+            .select("document", "site", "line.*", "total").where(F.col("line").isNotNull()))
+
+
+def _spread_beyond_reprints(placed: DataFrame, wide: DataFrame, min_sites: int) -> DataFrame:
+    """The lines of ``wide`` that still reach ``min_sites`` if documents made up of such lines count as one site."""
+    found = stored(placed.join(wide, "line", "left_semi").distinct(), "widespread-lines")
+    reprints = (found.groupBy("document").agg(F.sum("chars").alias("chars"), F.first("total").alias("total"))
+                .where(2 * F.col("chars") > F.col("total")).select("document", F.lit(0).cast("long").alias("one")))
+    return (found.join(reprints, "document", "left").select("line", F.coalesce("one", "site").alias("site")).distinct()
+            .groupBy("line").count().where(F.col("count") >= min_sites).select("line"))
 
 
 def boilerplate_lines(docs: DataFrame, site: str = "source", min_sites: int = MIN_SITES) -> DataFrame:
     """``line``, the keys of lines found on at least ``min_sites`` different values of ``site``.
 
-    Near copies of a text count as one document.
+    Copies and reprints of a text count once.
     """
     placed = _placed_lines(docs, site)
     # Three standard errors of a sketch with 2^SKETCH_BITS registers.
@@ -61,9 +75,10 @@ def boilerplate_lines(docs: DataFrame, site: str = "source", min_sites: int = MI
     spread = stored(placed.groupBy("line").agg(F.hll_sketch_estimate(F.hll_sketch_agg(
         "site", F.lit(SKETCH_BITS))).alias("sites")).where(F.col("sites") >= math.floor(low)), "line-spread")
     near = spread.where(F.col("sites") <= math.ceil(high)).select("line")
-    exact = (placed.join(near, "line", "left_semi").distinct().groupBy("line").count()
+    exact = (placed.join(near, "line", "left_semi").select("line", "site").distinct().groupBy("line").count()
              .where(F.col("count") >= min_sites).select("line"))
-    return stored(spread.where(F.col("sites") > math.ceil(high)).select("line").unionByName(exact), "boilerplate")
+    wide = stored(spread.where(F.col("sites") > math.ceil(high)).select("line").unionByName(exact), "candidate-lines")
+    return stored(_spread_beyond_reprints(placed, wide, min_sites), "boilerplate")
 
 
 def _removals(docs: DataFrame, lines: DataFrame) -> DataFrame:

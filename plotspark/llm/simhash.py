@@ -24,7 +24,7 @@ from itertools import combinations, repeat
 import numpy as np
 import pyarrow as pa
 import xxhash
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from plotspark.llm.common import read_corpus_table, stored
@@ -150,6 +150,13 @@ def link_prints(prints: DataFrame, max_distance: int = MAX_DISTANCE) -> DataFram
         "root", F.coalesce("root", "print"))
 
 
+def _grouped(docs: DataFrame, shingle: int, max_distance: int) -> tuple[DataFrame, DataFrame]:
+    """``doc_id``, ``text_key`` (a hash) and ``print`` of every row, and the ``root`` of every ``print``."""
+    found = stored(fingerprints(docs.select(F.col("doc_id").cast("long"), F.xxhash64("text").alias("text_key"), "text"), shingle),
+                   "fingerprints")
+    return found, link_prints(found.groupBy("print").agg(F.min("doc_id").alias("first")), max_distance)
+
+
 def group_near_duplicates(docs: DataFrame, shingle: int = SHINGLE, max_distance: int = MAX_DISTANCE) -> DataFrame:
     """``doc_id``, ``print`` and ``component_id``, the smallest id among all documents linked directly or in steps.
 
@@ -157,21 +164,38 @@ def group_near_duplicates(docs: DataFrame, shingle: int = SHINGLE, max_distance:
     without an id take part, but never name a group unless all of it lacks
     ids.  Repeated rows get equal results; other columns are ignored.
     """
-    found = stored(fingerprints(docs.select(F.col("doc_id").cast("long"), "text"), shingle), "fingerprints")
-    groups = link_prints(found.groupBy("print").agg(F.min("doc_id").alias("first")), max_distance)
+    found, groups = _grouped(docs, shingle, max_distance)
     named = groups.groupBy("root").agg(F.min("first").alias("component_id"))
     by_print = groups.select("print", "root").join(named, "root").select("print", "component_id")
     return found.join(by_print, "print").select("doc_id", "print", "component_id")
 
 
-def keep_one_of_each(docs: DataFrame, **options: int) -> DataFrame:
-    """The rows of ``docs`` whose id names their group, with all their columns as they came.
+def keep_one_of_each(docs: DataFrame, shingle: int = SHINGLE, max_distance: int = MAX_DISTANCE) -> DataFrame:
+    """Exactly one row of every group of near duplicates, with all its columns as they came.
 
-    Rows without an id are kept.
+    It is the row with the smallest id; rows without an id come last, and a hash
+    of the text decides between rows that share an id.
     """
-    groups = group_near_duplicates(docs, **options)
-    extra = groups.where(F.col("doc_id") != F.col("component_id")).select(F.col("doc_id").alias("_extra")).distinct()
-    return docs.join(extra, docs["doc_id"] == extra["_extra"], "left_anti")
+    found, groups = _grouped(docs, shingle, max_distance)
+    # For each different id and text of a group, whether it is the first one.
+    order = F.struct(F.col("doc_id").isNull(), "doc_id", "text_key")
+    rows = found.join(groups.select("print", "root"), "print").groupBy("root", "doc_id", "text_key").agg(
+        F.count(F.lit(1)).alias("n"))
+    chosen = rows.groupBy("root").agg(F.min(order).alias("chosen"))
+    rows = stored(rows.join(chosen, "root").select(
+        F.col("doc_id").alias("_doc_id"), F.col("text_key").alias("_text_key"), "n", (order == F.col("chosen")).alias("first")),
+        "group-rows")
+
+    def among(keys: DataFrame) -> Column:
+        return F.col("doc_id").cast("long").eqNullSafe(keys["_doc_id"]) & F.xxhash64("text").eqNullSafe(keys["_text_key"])
+
+    extra, repeated = rows.where("NOT first"), rows.where("first AND n > 1")
+    kept = docs.join(extra, among(extra), "left_anti")
+    if repeated.isEmpty():
+        return kept
+    once = kept.join(repeated, among(repeated), "left_semi").withColumn("_text_key", F.xxhash64("text"))
+    return kept.join(repeated, among(repeated), "left_anti").unionByName(
+        once.dropDuplicates(["doc_id", "_text_key"]).drop("_text_key"))
 
 
 def document_groups(spark: SparkSession, tables: str) -> DataFrame:

@@ -83,6 +83,22 @@ class PieceCoder:
         inner = any(SPACE in piece.lstrip(SPACE) or "\n" in piece for piece in self.scores)
         self.chunk = re.compile(f".+" if inner else f"{SPACE}*[^{SPACE}\n]+|{SPACE}+|\n", re.DOTALL)
 
+        self.longest_run = self._longest_run()
+
+    def _longest_run(self) -> int:
+        """Longest run of spaces that is a piece, if longer runs split off one such piece after another; else 0.
+
+        For that, spaces have to merge with each other after everything else.
+        """
+        runs = {len(piece): score for piece, score in self.scores.items() if len(piece) > 1 and set(piece) == {SPACE}}
+        others = [piece for piece in self.scores if set(piece) != {SPACE}]
+        if not runs or any(piece.startswith(SPACE * 2) for piece in others):
+            return 0
+        longest = max(runs)
+        last = max(runs.values()) < min((self.scores[piece] for piece in others), default=0.0)
+        return longest if last and all(self._merged(SPACE * n) == [SPACE * longest, *self._merged(SPACE * (n - longest))]
+                                       for n in range(longest + 1, 4 * longest)) else 0
+
     def _merged(self, text: str) -> list[str]:
         """Pieces that are left when the best-scoring neighbours are merged until none fit."""
         parts = list(text)
@@ -134,14 +150,30 @@ class PieceCoder:
             size -= len(last[size])
         return parts[::-1]
 
+    def _spaced(self, chunk: str) -> list[str]:
+        """The pieces of a chunk that starts with several spaces."""
+        if not self.longest_run:
+            return self._merged(chunk)
+        word = chunk.lstrip(SPACE)
+        spaces, parts = len(chunk) - len(word), []
+        if word:
+            # The word takes the space before it, if it can, before spaces merge with each other.
+            parts = self.segment(SPACE + word)
+            if parts[0] == SPACE:
+                parts = parts[1:]
+            else:
+                spaces -= 1
+        full, rest = divmod(spaces, self.longest_run)
+        return [SPACE * self.longest_run] * full + (self._merged(SPACE * rest) if rest else []) + parts
+
     @lru_cache(maxsize=None)
     def _whole(self, piece: str) -> bool:
         """Whether merging its characters gives the piece itself."""
         return self._merged(piece) == [piece]
 
     def _encode_chunk(self, chunk: str) -> np.ndarray:
-        # Runs of spaces are pieces of equal priority, which only merging itself puts in order.
-        parts = self._merged(chunk) if self.bpe and chunk.startswith(SPACE * 2) else self.segment(chunk)
+        # Runs of spaces are pieces of equal priority, which the neighbours alone don't put in order.
+        parts = self._spaced(chunk) if self.bpe and chunk.startswith(SPACE * 2) else self.segment(chunk)
         found: list[int] = []
         for part in parts:
             if part in self.ids:

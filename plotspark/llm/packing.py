@@ -29,7 +29,8 @@ from plotspark.session import ensure_importable
 
 CAPACITY = 2048
 SEPARATOR_ID = 0
-SALTS = 64
+# Pieces of one length that a task puts in order.
+PIECES_AT_ONCE = 200_000
 
 
 def plan_sequences(counts: dict[int, int], capacity: int = CAPACITY) -> list[tuple[int, list[int]]]:
@@ -203,12 +204,15 @@ def tokenize_pieces(docs: DataFrame, tokenizer_path: str, capacity: int = CAPACI
 def pack_pieces(pieces: DataFrame, capacity: int = CAPACITY) -> DataFrame:
     """Add ``sequence_id`` and ``offset`` to pieces with a ``length`` from 1 to ``capacity``.
 
-    Ranks within a length are counted per salt, so that a length shared by very
-    many pieces is spread over tasks; the table of salted counts has at most
-    ``SALTS * capacity`` rows.  ``pieces`` is read twice and has to be stored.
+    Ranks within a length are counted per salt.  A length has as many salts as
+    it takes to leave ``PIECES_AT_ONCE`` pieces to a task, however many share it.
+    ``pieces`` is read several times and has to be stored.
     """
     spark = pieces.sparkSession
-    salted = pieces.withColumn("salt", F.pmod(F.xxhash64("doc_id", "piece", "ids_crc32"), F.lit(SALTS)).cast("int"))
+    # At most one row per length.
+    salts = pieces.groupBy("length").agg(F.ceil(F.count(F.lit(1)) / PIECES_AT_ONCE).alias("salts"))
+    salted = pieces.join(F.broadcast(salts), "length").select(
+        *pieces.columns, F.pmod(F.xxhash64("doc_id", "piece", "ids_crc32"), F.col("salts")).cast("int").alias("salt"))
     cells = sorted((r["length"], r["salt"], r["count"]) for r in salted.groupBy("length", "salt").count().collect())
     totals: dict[int, int] = defaultdict(int)
     before = []

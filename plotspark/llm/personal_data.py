@@ -8,11 +8,13 @@ strict spans.  Boosted trees decide about those from format and context.
 
 The trees learn from the corpus itself: a loose candidate that passes a strict
 check, once "(at)" and "(dot)" are written as signs, is a positive example.
-Numbers in national formats can't be told from others by a check and are no
-examples; any other candidate is a negative one.  Positives are also shown with
-their tell-tale plus sign hidden, so that the trees have to use the rest.  A held-out part of the examples sets the score from which a candidate
-counts: the lowest one with the wanted precision.  If no score reaches it, only
-the strict spans remain.
+No check tells numbers in national formats from others.  They are examples where
+the word before them does, such as "tel" or "order"; half of them are shown
+without that word, so that the trees learn the formats as well.  Any other
+candidate is a negative example.  Positives are also shown with their tell-tale
+plus sign hidden, so that the trees have to use the rest.  A held-out part of the
+examples sets the score from which a candidate counts: the lowest one with the
+wanted precision.  If no score reaches it, only the strict spans remain.
 
 The trained trees are turned into column expressions, so that finding and
 redacting run inside Spark SQL without Python on the executors.
@@ -47,6 +49,9 @@ LOOSE = {
 # Unsigned numbers grouped like national phone numbers.
 NATIONAL = (r"^(?=(?:[^0-9]*[0-9]){7,12}[^0-9]*$)(?:\([0-9]{2,5}\)[ .-]?|0[0-9]{1,4}[ .-]|[0-9]{3}[ .-])"
             r"[0-9]{2,8}(?:[ .-][0-9]{2,5}){0,3}$")
+# Words right before a number that say what it is.
+PHONE_WORDS = r"(?i)(?:phone|tel|call|fax|mobile|cell)[^A-Za-z0-9]*$"
+OTHER_WORDS = r"(?i)(?:order|invoice|item|part|ref|reference|isbn|serial|account|version|page|id|no)[^A-Za-z0-9]*$"
 # A cheap test that every match of a generator passes.
 HINTS = {"email": "@", "address": "@|[(\\[]at[)\\]]", "ip": "[0-9]\\.[0-9]", "phone": "\\+[0-9]",
          "card": "[0-9][ -]?[0-9]", "number": "[0-9]"}
@@ -85,10 +90,11 @@ def _looks_strict(value: Column) -> Column:
     return found
 
 
-def _label(value: Column) -> Column:
-    """1 for loose candidates that are personal data, 0 for others, NULL where no check can tell."""
+def _label(value: Column, before: Column) -> Column:
+    """1 for loose candidates that are personal data, 0 for others, NULL where neither a check nor a word can tell."""
     signs = F.regexp_replace(F.regexp_replace(value, r" ?(?:@|[(\[]at[)\]]) ?", "@"), r" ?[(\[]dot[)\]] ?", ".")
-    return let(signs, lambda v: F.when(_looks_strict(v), 1.0).when(~v.rlike(NATIONAL), 0.0))
+    return let(signs, lambda v: F.when(_looks_strict(v), 1.0).when(~v.rlike(NATIONAL), 0.0)
+               .when(before.rlike(PHONE_WORDS), 1.0).when(before.rlike(OTHER_WORDS), 0.0))
 
 
 def _features(value: Column, before: Column, after: Column) -> Column:
@@ -98,15 +104,16 @@ def _features(value: Column, before: Column, after: Column) -> Column:
 
     flags = [value.startswith("+"), value.startswith("("), value.contains("@"),
              before.rlike("[A-Za-z0-9=_\"]$"), after.rlike("^[A-Za-z0-9_\"]"),
-             before.rlike("(?i)(phone|tel|call|fax|mobile|cell)[^A-Za-z]*$"),
+             before.rlike(PHONE_WORDS), before.rlike(OTHER_WORDS),
              before.rlike("(?i)(card|visa|credit|pay)[^A-Za-z]*$"),
-             before.rlike("(?i)(key|token|secret|password|id|no)[^A-Za-z]*$")]
+             before.rlike("(?i)(key|token|secret|password)[^A-Za-z]*$")]
     return F.transform(F.array(count("0-9"), count("."), count("\\x20"), count("()\\[\\]"), F.length(value),
                                F.size(F.split(value, "[^0-9]+")), *[f.cast("int") for f in flags]),
                        lambda x: x.cast("double"))
 
 
 PLUS_FEATURE, DIGITS_FEATURE = 6, 0
+WORD_FEATURES = [11, 12]
 
 
 @dataclass
@@ -167,10 +174,13 @@ def fit_trees(found: DataFrame, max_examples: int = 20_000, precision: float = 0
     """
     order = F.xxhash64("value", "before", "after")
     sample = (found.where((F.col("kind") == "address") | (F.length(_digits(F.col("value"))) >= MIN_LOOSE_DIGITS))
-              .select("value", "before", "after", _label(F.col("value")).alias("label"))
+              .select("value", "before", "after", _label(F.col("value"), F.col("before")).alias("label"))
               .where(F.col("label").isNotNull()).distinct().orderBy(order).limit(max_examples)
-              .select(_features(F.col("value"), F.col("before"), F.col("after")).alias("x"),
-                      "label", (order % 5 == 0).alias("held")))
+              .select(_features(F.col("value"), F.col("before"), F.col("after")).alias("x"), "label",
+                      (F.pmod(order, F.lit(5)) == 0).alias("held"),
+                      (F.col("value").rlike(NATIONAL) & (F.pmod(F.shiftright(order, 8), F.lit(2)) == 0)).alias("wordless")))
+    sample = sample.withColumn("x", F.when(F.col("wordless"), F.transform(
+        "x", lambda v, i: F.when(i.isin(WORD_FEATURES), 0.0).otherwise(v))).otherwise(F.col("x"))).drop("wordless")
     masked = sample.where((F.col("label") == 1) & (F.col("x")[PLUS_FEATURE] == 1)).withColumn(
         "x", F.transform("x", lambda v, i: F.when(i == PLUS_FEATURE, 0.0).when(
             i == DIGITS_FEATURE, v - 1).otherwise(v)))

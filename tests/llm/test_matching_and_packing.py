@@ -38,6 +38,19 @@ def test_groups(corpus, no_documents):
     assert simhash.keep_one_of_each(no_documents).count() == 0
 
 
+def test_one_row_of_each_group_stays(corpus, spark):
+    a, b, c = (" ".join(f"{letter}{i}" for i in range(80)) for letter in "abc")
+    # Ids that repeat with another text, rows without an id, and a row that comes three times.
+    rows = [(5, a), (5, b), (9, a), (9, b), (None, c), (None, c), (7, b), (5, a), (5, a), (None, None), (3, "")]
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    kept = [tuple(r) for r in simhash.keep_one_of_each(docs).collect()]
+    assert sorted(kept, key=str) == sorted([(5, a), (5, b), (None, c), (3, "")], key=str)
+    groups = {r.component_id for r in simhash.group_near_duplicates(corpus).collect()}
+    found = simhash.keep_one_of_each(corpus)
+    assert found.columns == corpus.columns
+    assert sorted(r.doc_id for r in found.collect()) == sorted(groups)
+
+
 def test_components_of_long_chains(spark):
     links = [(i, i + 1) for i in range(0, 300) if i % 100 != 99] + [(500, 400)]
     found = {r.node: r.root for r in connected_components(spark.createDataFrame(links, "a long, b long")).collect()}

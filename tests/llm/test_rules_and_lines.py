@@ -5,6 +5,8 @@ from __future__ import annotations
 import re
 from collections import Counter
 
+import numpy as np
+
 from plotspark.llm import quality_rules, site_lines
 
 WORD = re.compile("[^\x20\x09-\x0D]+")
@@ -40,13 +42,45 @@ def test_empty_table(spark, no_documents):
     assert site_lines.remove_boilerplate_lines(no_documents).columns == no_documents.columns
 
 
-def test_cutoffs_need_proof():
-    few = [("symbols_per_word", "en", 0, 50, 0), ("symbols_per_word", "en", 100, 0, 20)]
-    many = [("symbols_per_word", "en", 0, 5000, 0), ("symbols_per_word", "en", 100, 0, 20)]
+def test_suggestions_weigh_good_against_bad():
+    useful = [("symbols_per_word", "en", 0, 5000, 0), ("symbols_per_word", "en", 100, 0, 20)]
     costly = [("symbols_per_word", "en", 0, 4000, 0), ("symbols_per_word", "en", 100, 1000, 20)]
-    assert quality_rules.choose_cutoffs(few).bins == {}
-    assert quality_rules.choose_cutoffs(many).bins == {"symbols_per_word": {"en": 100}}
-    assert quality_rules.choose_cutoffs(costly).bins == {}
+    assert quality_rules.suggest_cutoffs(useful, 0.01, 20).bins == {"symbols_per_word": {"en": 100}}
+    assert quality_rules.suggest_cutoffs(costly, 0.01, 20).bins == {}
+
+
+def test_steps_need_proof():
+    few, many = ([("en", quality_rules.STEPS + 1, good, 0), ("en", 3, 0, 20)] for good in (50, 5000))
+    assert quality_rules.certified_steps(few, 0.01, 0.05, 20) == {}
+    assert quality_rules.certified_steps(many, 0.01, 0.05, 20) == {"en": 3}
+
+
+def test_false_rejections_stay_within_the_risk():
+    """Labels drawn with known rates: seldom does a stratum end up above the risk."""
+    rng, steps = np.random.default_rng(7), quality_rules.STEPS
+    rates = np.full(steps, 0.04 / steps)
+    broken, used = 0, 0
+    for _ in range(400):
+        good = rng.multinomial(4000, [*rates, 1 - rates.sum()])
+        chosen = quality_rules.certified_steps([("en", i + 1, int(g), 500) for i, g in enumerate(good)], 0.01, 0.05, 20)
+        used += bool(chosen)
+        broken += rates[:chosen.get("en", 0)].sum() > 0.01 + 1e-9
+    assert broken <= 0.05 * 400 and used > 350
+
+
+def test_rules_that_each_reject_others_are_held_back(spark):
+    """Five rules that each hit their own 0.8% of the good documents may not reject 4% together."""
+    rules = list(quality_rules.RULES)
+    rows = []
+    for i in range(40000):
+        hit = i % 125 if i % 125 < len(rules) else None
+        bad = i % 20 == 19
+        rows.append((i, "en", i, False, *[150 if bad or hit == r else 0 for r in range(len(rules))], int(not bad)))
+    columns = ", ".join(["doc_id long, stratum string, text_key long, base_failed boolean", *(f"{r}_bin int" for r in rules), "quality int"])
+    measured = spark.createDataFrame(rows, columns)
+    cutoffs = quality_rules.fit_cutoffs(measured.drop("quality"), measured.select("doc_id", "quality"))
+    lost = sum(any(r[4 + n] >= cutoffs.bins.get(rule, {}).get("en", 1000) for n, rule in enumerate(rules)) for r in rows if r[-1])
+    assert lost <= 0.01 * sum(r[-1] for r in rows)
 
 
 def test_binomial_tail():
@@ -55,7 +89,7 @@ def test_binomial_tail():
 
 def test_rejects_by_learned_cutoff(spark):
     clean = " ".join(f"word{i}" for i in range(60))
-    rows = [(i, clean + (" ###" * 30 if i % 10 == 0 else ""), "en", "s") for i in range(3000)]
+    rows = [(i, f"{clean} id{i}" + (" ###" * 30 if i % 10 == 0 else ""), "en", "s") for i in range(3000)]
     docs = spark.createDataFrame(rows, "doc_id long, text string, lang string, source string")
     marks = labels(spark, [(i, int(i % 10 != 0), 0) for i in range(3000)])
     kept = {r.doc_id for r in quality_rules.keep_good_documents(docs, marks).collect()}
@@ -89,3 +123,14 @@ def test_copied_articles_keep_their_text(spark):
     docs = spark.createDataFrame(rows, "doc_id long, text string, source string")
     found = {r.doc_id: r.text for r in site_lines.remove_boilerplate_lines(docs).collect()}
     assert found == {i: text for i, text, _ in rows[:20]} | {100 + n: text for n, text in enumerate(own)}
+
+
+def test_reprints_under_new_introductions_keep_their_text(spark):
+    # Made-up texts: one article on 20 sites, each with an introduction of its own, and a notice on 50 sites.
+    article = [" ".join(f"word{i * k % 211}" for i in range(1, 41)) for k in range(1, 11)]
+    notice = "all rights reserved"
+    rows = [(i, "\n".join([" ".join(f"intro{i}x{j}" for j in range(40)), *article, notice]), f"site{i}") for i in range(20)]
+    rows += [(100 + i, " ".join(f"own{i}x{j}" for j in range(60)) + f"\n{notice}", f"site{i}") for i in range(50)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, source string")
+    found = {r.doc_id: r.text for r in site_lines.remove_boilerplate_lines(docs).collect()}
+    assert found == {i: text[:-len(notice) - 1] for i, text, _ in rows}

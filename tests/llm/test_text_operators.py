@@ -3,12 +3,15 @@
 from __future__ import annotations
 
 import os
+import random
 import re
+import time
 from collections import Counter
 
 import numpy as np
 import pytest
 import sentencepiece
+from pyspark.sql import functions as F
 from sentencepiece import sentencepiece_model_pb2 as model_format
 
 from plotspark.llm import main_text, personal_data, pieces, toxicity
@@ -63,15 +66,32 @@ def test_written_out_addresses_are_found(spark):
     assert all(str(10 ** 20 + i * 7919) in redacted[i] for i in range(300))
 
 
-def test_national_numbers_are_no_examples(spark):
+def test_national_numbers_alone_are_no_examples(spark):
     # Made-up numbers.
     labels = {"(555) 010-2345": None, "030 1234567": None, "555-010-2345": None, "+1 (555) 010-2345": 1.0,
               "2021-04-15 12": 0.0, "12345678901234567890": 0.0, "ann [at] host.org": 1.0}
     values = spark.createDataFrame([(v,) for v in labels], "value string")
-    found = values.select("value", personal_data._label(values["value"]).alias("label")).collect()
+    found = values.select("value", personal_data._label(values["value"], F.lit("a word ")).alias("label")).collect()
     assert {r.value: r.label for r in found} == labels
 
 
+def test_national_numbers_are_found_by_their_words(spark):
+    # Made-up numbers.
+    rng = random.Random(3)
+
+    def number():
+        return rng.choice(["({}) {}-{}", "{}-{}-{}", "0{} {}{}"]).format(*(rng.randint(100, 999) for _ in range(2)), rng.randint(1000, 9999))
+
+    words = ["tel", "phone:", "call", "order", "invoice", "serial"]
+    rows = [(i, f"text {i} {words[i % 6]} {number()} and so on") for i in range(3000)]
+    held = [(5000 + i, f"write or {word} {number()} today") for i in range(50) for word in ("tel", "order no")]
+    docs = spark.createDataFrame(rows + held, "doc_id long, text string")
+    found = [(r.text, r.doc_id) for r in personal_data.redact_personal_data(docs).collect() if r.doc_id >= 5000]
+    phones = [text for text, _ in found if " tel " in text]
+    assert sum("[PHONE]" in text for text in phones) >= 0.9 * len(phones)
+    assert sum("[" in text for text, _ in found if "order" in text) <= 0.02 * len(phones)
+
+
 def test_toxicity_on_held_out_rows(spark):
     plain = ["the garden is green today", "we walk to the river", "rain falls on the hill", "bread and soup for all"]
     # "grumble" stands for an insult.
@@ -126,6 +146,38 @@ def test_lists_at_the_ends_of_an_article(spark):
     assert text.split("\n") == [f"item{i}" for i in range(30)] + [("a few words " * 5).strip()] + [f"item{i}" for i in range(30)]
 
 
+@pytest.mark.parametrize("part, text", [
+    ("<h2 id='search-trees'>Search trees</h2>", "Search trees"),
+    ("<section id='social-effects'><p>How it spreads</p></section>", "How it spreads"),
+    ("<p title=it's>Don't stop reading here</p>", "Don't stop reading here"),
+    ("<p title='a > b'>Compared</p>", "Compared"),
+    ("<table>" + "<tr><td>7</td></tr>" * 20 + "</table>", "\n".join("7" * 20)),
+    ("<ul>" + "<li><a href='/x'>word</a></li>" * 20 + "</ul>", "\n".join(["word"] * 20))])
+def test_parts_of_an_article_stay(part, text):
+    """With tag costs as learned from pages whose articles have headings, paragraphs and line breaks only."""
+    weights = main_text.Weights(tags={"h1": 0.05, "p": 0.05, "article": 0.3, "body": 1.0, "html": 1.0})
+    words = "<p>" + "words of an article " * 20 + "</p>"
+    around = "<nav><ul><li><a href='/'>Home</a></li></ul></nav>", "<div class='share-buttons'>Tell others</div>", \
+        "<div id='comments'><p>Nice post, thank you for it</p></div><footer>All rights reserved</footer>"
+    for article in (words + part, part + words, words + part + words):
+        found = main_text.main_text(f"<body>{around[0]}<article>{article}{around[1]}</article>{around[2]}</body>", weights)
+        expected = article.replace(part, f"\n{text}\n").replace("<p>", "\n").replace("</p>", "\n")
+        assert found.split("\n") == [line.strip() for line in expected.split("\n") if line.strip()]
+
+
+def test_best_stretch_equals_brute_force():
+    rng = np.random.default_rng(6)
+    for _ in range(300):
+        scores = [(float(c), float(w)) for c, w in rng.integers(0, 12, (rng.integers(1, 12), 2))]
+
+        def total(start, end):
+            return sum(w for _, w in scores[start:end]) - sum(c for c, _ in scores[start + 1:end])
+
+        start, end = main_text.best_stretch(scores)
+        best = max(total(i, j) for i in range(len(scores)) for j in range(i + 1, len(scores) + 1))
+        assert (total(start, end) if end else 0) == best
+
+
 def test_pieces_match_the_library(corpus):
     if "TOKENIZER_DIR" not in os.environ:
         pytest.skip("TOKENIZER_DIR is not set")
@@ -135,6 +187,21 @@ def test_pieces_match_the_library(corpus):
         assert r.ids == library.encode(texts[r.doc_id] or "") and r.round_trip
 
 
+def test_runs_of_spaces():
+    if "TOKENIZER_DIR" not in os.environ:
+        pytest.skip("TOKENIZER_DIR is not set")
+    library = sentencepiece.SentencePieceProcessor(model_file=pieces.default_model())
+    coder = pieces.piece_coder(pieces.default_model())
+    words = ["", "word", "7", "\u65e5", "\n", ".", "\U0001f642x", "x" * 300]
+    for n in [*range(1, 40), 97, 1000]:
+        for word in words:
+            text = "a" + " " * n + word + " " * (n % 5)
+            assert coder.encode(text).tolist() == library.encode(text), text
+    start = time.monotonic()
+    assert len(coder.encode(" " * 1_000_000)) == len(library.encode(" " * 1_000_000))
+    assert time.monotonic() - start < 5
+
+
 def test_unigram_scores_match_the_library():
     model = model_format.ModelProto()
     scored = {"▁": -3.0, "a": -2.5, "b": -2.6, "c": -4.0, "ab": -3.1, "abc": -6.5, "▁a": -3.3, "bc": -4.1, "ca": -5.0}

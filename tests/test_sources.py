@@ -53,7 +53,9 @@ def _write_tile(root, tile, bands, value_of):
         data[0, 0, 0] = value_of(band)
         data[0, 1, 2] = value_of(band) + 1
         path = os.path.join(root, "theme", f"Grid_{tile}", f"{layer}{V.LAYER_SUFFIX}{tile}.blocks")
-        rasters.write_block_file(path, np.array([[3, 4]]), data, -9999.0)
+        stored = data != -9999.0
+        stored[0, 5, 5] = True
+        rasters.write_block_file(path, np.array([[3, 4]]), data, -9999.0, stored)
 
 
 def test_raster_catalog_and_ingest(spark, tmp_path):
@@ -64,7 +66,10 @@ def test_raster_catalog_and_ingest(spark, tmp_path):
     blocks = spark.createDataFrame([("B04", 3, 4), ("B04", 9, 9)], "tile string, bcol long, brow long")
     cells = rasters.ingest_rasters(catalog, blocks).orderBy("row", "col").collect()
     assert [(c["col"], c["row"]) for c in cells] == [(3 * BLOCK_CELLS, 4 * BLOCK_CELLS),
-                                                    (3 * BLOCK_CELLS + 2, 4 * BLOCK_CELLS + 1)]
+                                                    (3 * BLOCK_CELLS + 2, 4 * BLOCK_CELLS + 1),
+                                                    (3 * BLOCK_CELLS + 5, 4 * BLOCK_CELLS + 5)]
+    # The last cell is stored without data in any band.
+    assert set(cells[2][3:]) == {None}
     assert cells[0]["aspect"] == 0.0 and cells[1]["fireYear"] == 65
 
 

@@ -1,4 +1,4 @@
-"""Sorting and row numbering for exports."""
+"""Row numbering for exports."""
 
 from __future__ import annotations
 
@@ -8,11 +8,6 @@ from pyspark.sql import functions as F
 from plotspark.session import shared_dir
 
 
-def order_rows(df: DataFrame, keys: list[str]) -> DataFrame:
-    """Rows sorted ascending by ``keys`` (a range-partitioned, distributed sort)."""
-    return df.orderBy(*keys)
-
-
 def add_row_index(df: DataFrame, keys: list[str], name: str = "X") -> DataFrame:
     """Add a 1-based row number in the order of ``keys`` without moving all rows to one task.
 

@@ -29,8 +29,8 @@ from plotspark.session import ensure_importable
 
 CAPACITY = 2048
 SEPARATOR_ID = 0
-# Pieces of one length that a task puts in order.
-PIECES_AT_ONCE = 200_000
+# Pieces of one length that a task puts in order, about 80 MB if they carry their ids.
+PIECES_AT_ONCE = 10_000
 
 
 def plan_sequences(counts: dict[int, int], capacity: int = CAPACITY) -> list[tuple[int, list[int]]]:

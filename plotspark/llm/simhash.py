@@ -181,9 +181,12 @@ def keep_one_of_each(docs: DataFrame, shingle: int = SHINGLE, max_distance: int
     order = F.struct(F.col("doc_id").isNull(), "doc_id", "text_key")
     rows = found.join(groups.select("print", "root"), "print").groupBy("root", "doc_id", "text_key").agg(
         F.count(F.lit(1)).alias("n"))
-    chosen = rows.groupBy("root").agg(F.min(order).alias("chosen"))
-    rows = stored(rows.join(chosen, "root").select(
-        F.col("doc_id").alias("_doc_id"), F.col("text_key").alias("_text_key"), "n", (order == F.col("chosen")).alias("first")),
+    chosen = rows.groupBy("root").agg(F.min(order).alias("chosen")).select(
+        F.col("chosen.doc_id").alias("_doc_id"), F.col("chosen.text_key").alias("_text_key"), F.lit(True).alias("first"))
+    # Joined by row and not by group, so that a large group is spread over tasks.
+    same = rows["doc_id"].eqNullSafe(chosen["_doc_id"]) & (rows["text_key"] == chosen["_text_key"])
+    rows = stored(rows.join(chosen, same, "left").select(
+        F.col("doc_id").alias("_doc_id"), F.col("text_key").alias("_text_key"), "n", F.coalesce("first", F.lit(False)).alias("first")),
         "group-rows")
 
     def among(keys: DataFrame) -> Column:

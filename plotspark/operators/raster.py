@@ -74,17 +74,6 @@ def _cell_keys(points: DataFrame, grid: Grid) -> DataFrame:
     return points.selectExpr("*", f"{col} AS col", f"{row} AS row", f"{grid.tile_sql(col, row)} AS _tile")
 
 
-def count_points(points: DataFrame, grid: Grid = RASTER_GRID) -> DataFrame:
-    """How many points each site has in each raster cell: ``(tile, col, row, site_code, cell_size, n_points)``.
-
-    The points are spread by raster cell, which also serves a join with the
-    raster afterwards.
-    """
-    keyed = _cell_keys(points.select("site_code", "cell_size", "x", "y"), grid).withColumnRenamed("_tile", "tile")
-    return (keyed.repartition("tile", "col", "row")
-            .groupBy("tile", "col", "row", "site_code", "cell_size").agg(F.count(F.lit(1)).alias("n_points")))
-
-
 def sample_raster(points: DataFrame, cells: DataFrame, bands: list[str] = V.ALL_BANDS,
                   grid: Grid = RASTER_GRID) -> DataFrame:
     """Every point with the band values of the raster cell holding it.

@@ -164,6 +164,18 @@ def assign_tiles(points: DataFrame, grid: Grid = RASTER_GRID) -> DataFrame:
                              f"{grid.tile_sql(col, row)} AS tile")
 
 
+def count_owned_points(held: DataFrame, grid: Grid = RASTER_GRID) -> DataFrame:
+    """How many points each site owns in each raster cell: ``(tile, col, row, site_code, cell_size, n_points)``.
+
+    The lattice cells that sites hold are spread by raster cell once.  That serves
+    to find their owners and to count them, and a join with the raster afterwards.
+    """
+    keys = ["tile", "col", "row"]
+    placed = assign_tiles(_with_centre(held, grid), grid).select(*keys, "cell_size", "c", "r", "site_code")
+    owned = placed.repartition(*keys).groupBy(*keys, "cell_size", "c", "r").agg(F.min("site_code").alias("site_code"))
+    return owned.groupBy(*keys, "site_code", "cell_size").agg(F.count(F.lit(1)).alias("n_points"))
+
+
 def sites_to_discs(sites: DataFrame) -> DataFrame:
     """Projected footprints with the lattice each site is sampled on."""
     return buffer_sites(project_sites(sites)).withColumn("cell_size", lattice_size("project"))

@@ -19,6 +19,8 @@ MEASUREMENTS = ["depth_moss_duff", "depth_restrictive_layer", "soil_ph_10", "soi
 MOISTURE = ["aquatic", "hydric", "mesic", "xeric"]
 SLOPE_SHAPES = ["concave", "flat", "convex"]
 ABSENT = -1.0
+# Share of a forest's vote that settles a site's community.
+AGREEMENT = 0.7
 
 
 def cluster_sites(scores: DataFrame, axes: list[str], groups: tuple[int, ...] = GROUPS, seed: int = 1) -> DataFrame:
@@ -65,7 +67,7 @@ def classify_by_environment(data: SiteClasses, seed: int = 1) -> DataFrame:
 
     A forest of decision trees learns from the sites with a known community
     which environment each of them prefers, and decides for the others where
-    more than half of it agrees.  Missing measurements are a value of their own.
+    its vote is clear.  Missing measurements are a value of their own.
     """
     def placed(column: str, labels: list[str]) -> F.Column:
         return F.coalesce(F.array_position(F.array(*map(F.lit, labels)), F.col(column)), F.lit(0)).cast("double")
@@ -83,7 +85,7 @@ def classify_by_environment(data: SiteClasses, seed: int = 1) -> DataFrame:
     else:
         forest = RandomForestClassifier(labelCol="community", numTrees=50, seed=seed).fit(examples)
         share = F.array_max(vector_to_array("probability"))
-        guessed = forest.transform(described).select("site_code", F.when(share > 0.5, F.col("prediction")).cast("int").alias("_guess"))
+        guessed = forest.transform(described).select("site_code", F.when(share >= AGREEMENT, F.col("prediction")).cast("int").alias("_guess"))
     guessed = guessed.withColumn("_described", F.lit(True))
     basis = (F.when(F.col("community").isNotNull(), "composition").when(F.col("_guess").isNotNull(), "environment")
              .when(F.col("_described"), "none: environment fits several communities")

@@ -158,7 +158,7 @@ def plant_community_classification(spark: SparkSession, tables: str, out: str |
 
     Sites with cover are grouped by their composition.  A site without cover gets
     the community that sites with its soil, water and terrain mostly have, if
-    more than half of the trees agree on one.  ``basis`` says which of the two
+    those clearly point to one.  ``basis`` says which of the two
     it was, or why there is no community.  A community is named after the two
     taxa that indicate it best.
     """

@@ -12,8 +12,9 @@ Only blocks that some footprint touches are requested.  Requests that lie
 together go to one task, which reads just those blocks, by their offset in each
 band file, and returns wide cell rows (one column per band), so stacking the
 bands needs no shuffle.  The file format is pluggable through a
-``BlockDecoder``; the default reads block files (see ``write_block_file``),
-which also tell a stored cell without data from a cell that isn't there.
+``BlockDecoder``; the default reads block files (see ``write_block_file`` and
+``BlockFileWriter``), which also tell a stored cell without data from a cell that
+isn't there.
 """
 
 from __future__ import annotations
@@ -29,9 +30,9 @@ import pyarrow as pa
 import pyarrow.fs as pafs
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 from plotspark import vocabularies as V
+from plotspark.operators.blocks import Block, cell_rows, cell_schema, squeeze, unsqueeze
 from plotspark.operators.raster import BLOCK_CELLS
 from plotspark.session import ensure_importable, local_path
 
@@ -39,6 +40,10 @@ LAYER_PATTERN = (r"([^/]+)/Grid_([A-Z][0-9]{2})/([^/]+?)_AKALB_Grid_([A-Z][0-9]{
                  r"(?:\.p[0-9]+)?\.[A-Za-z0-9]+$")
 
 
+# Neighbouring blocks of a block row that are decoded by one task.
+COLUMNS_TOGETHER = 32
+
+
 def raster_catalog(spark: SparkSession, roots: str | list[str], extension: str = "blocks") -> DataFrame:
     """One row per band file: path, theme, tile, layer and short band name.
 
@@ -118,53 +123,123 @@ def write_block_file(uri: str, blocks: np.ndarray, data: np.ndarray, nodata: flo
             out.write(held.getbuffer())
 
 
+class BlockFileWriter:
+    """Writes a band file block by block, for layers that cover few of a block's cells.
+
+    A block takes the space of its stored cells only, compressed.  Where each block
+    lies comes last, followed by the nodata value, the width of a block and the
+    place of this list.
+    """
+
+    START = b"PACKED01"
+
+    def __init__(self, uri: str, nodata: float, block_cells: int = BLOCK_CELLS):
+        files, path = file_system(uri)
+        files.create_dir(os.path.dirname(path), recursive=True)
+        self.out = files.open_output_stream(path, buffer_size=1 << 16)
+        self.out.write(self.START)
+        self.at, self.nodata, self.cells = len(self.START), nodata, block_cells
+        self.blocks: list[tuple[int, int, int, int, int]] = []
+
+    def add(self, bcol: int, brow: int, values: np.ndarray, stored: np.ndarray) -> None:
+        """Append a block; values of cells that aren't ``stored`` are left out."""
+        kept = values[stored].astype("float32")
+        held = squeeze(np.packbits(stored), kept)
+        self.out.write(held)
+        self.blocks.append((bcol, brow, self.at, len(held), len(kept)))
+        self.at += len(held)
+
+    def close(self) -> None:
+        for part in (np.array(self.blocks, "int64").reshape(-1, 5), np.array([self.nodata, self.cells], "float64")):
+            held = io.BytesIO()
+            np.save(held, part)
+            self.out.write(held.getbuffer())
+        self.out.write(self.at.to_bytes(8, "little"))
+        self.out.close()
+
+
 @dataclass
 class BlockFile:
-    """Where the blocks of an open file lie."""
+    """Where the blocks of an open file lie; ``packed`` has place, length and number of cells of compressed ones."""
 
     source: pa.NativeFile
     places: dict[tuple[int, int], int]
     nodata: float
-    marks_at: int
-    values_at: int
-    values_type: np.dtype
+    marks_at: int = 0
+    values_at: int = 0
+    values_type: np.dtype = np.dtype("float32")
+    packed: np.ndarray | None = None
 
 
 class BlockFileReader:
-    """Reads single blocks; keeps the places of the blocks of the last files it opened, but no data."""
+    """Reads single blocks; keeps the last files open, and which blocks each file has, but no data.
+
+    Bands of one part mostly have the same blocks, so these are kept once for all of them.
+    """
 
     OPEN_FILES = 256
 
     def __init__(self, block_cells: int = BLOCK_CELLS):
         self.cells = block_cells
         self._open: dict[str, BlockFile] = {}
+        self._known: dict[str, dict[tuple[int, int], int]] = {}
+        self._shared: dict[bytes, dict[tuple[int, int], int]] = {}
+
+    def _places(self, keys: np.ndarray) -> dict[tuple[int, int], int]:
+        held = keys.tobytes()
+        if held not in self._shared:
+            self._shared[held] = {(c, r): i for i, (c, r) in enumerate(keys.tolist())}
+        return self._shared[held]
+
+    def _packed(self, source: pa.NativeFile) -> BlockFile | None:
+        source.seek(source.size() - 8)
+        source.seek(int.from_bytes(source.read(8), "little"))
+        blocks, (nodata, cells) = np.load(source), np.load(source)
+        places = self._places(blocks[:, :2])
+        return BlockFile(source, places, float(nodata), packed=blocks[:, 2:]) if cells == self.cells else None
+
+    def _plain(self, source: pa.NativeFile) -> BlockFile | None:
+        source.seek(0)
+        keys, nodata = np.load(source), np.load(source)
+        np.lib.format.read_magic(source)
+        shape, _, _ = np.lib.format.read_array_header_1_0(source)
+        marks_at = source.tell()
+        source.seek(marks_at + math.prod(shape))
+        np.lib.format.read_magic(source)
+        shape, _, kind = np.lib.format.read_array_header_1_0(source)
+        places = self._places(keys)
+        found = BlockFile(source, places, float(nodata[0]), marks_at, source.tell(), kind)
+        return found if shape[1:] == (self.cells, self.cells) else None
 
     def _file(self, uri: str) -> BlockFile:
         found = self._open.pop(uri, None)
         if found is None:
             files, path = file_system(uri)
             source = files.open_input_file(path)
-            keys, nodata = np.load(source), np.load(source)
-            np.lib.format.read_magic(source)
-            shape, _, _ = np.lib.format.read_array_header_1_0(source)
-            marks_at = source.tell()
-            source.seek(marks_at + math.prod(shape))
-            np.lib.format.read_magic(source)
-            shape, _, kind = np.lib.format.read_array_header_1_0(source)
-            if shape[1:] != (self.cells, self.cells):
+            packed = source.read(len(BlockFileWriter.START)) == BlockFileWriter.START
+            found = self._packed(source) if packed else self._plain(source)
+            if found is None:
                 raise ValueError(f"misaligned blocks in {uri}")
-            places = {(int(c), int(r)): i for i, (c, r) in enumerate(keys)}
-            found = BlockFile(source, places, float(nodata[0]), marks_at, source.tell(), kind)
             if len(self._open) >= self.OPEN_FILES:
                 self._open.pop(next(iter(self._open))).source.close()
         self._open[uri] = found
+        self._known[uri] = found.places
         return found
 
     def __call__(self, paths: list[str], bcol: int, brow: int) -> tuple[np.ndarray, np.ndarray] | None:
         size = self.cells * self.cells
         for path in paths:
+            if (bcol, brow) not in self._known.get(path, [(bcol, brow)]):
+                continue
             file = self._file(path)
             place = file.places.get((bcol, brow))
+            if place is not None and file.packed is not None:
+                at, length, n = file.packed[place].tolist()
+                file.source.seek(at)
+                marks, kept = unsqueeze(file.source.read(length), (size + 7 >> 3, "uint8"), (n, "float32"))
+                marks, values = np.unpackbits(marks, count=size).astype(bool), np.full(size, np.nan)
+                values[marks] = np.where(kept == file.nodata, np.nan, kept)
+                return values.reshape(self.cells, -1), marks.reshape(self.cells, -1)
             if place is not None:
                 file.source.seek(file.marks_at + place * (size + 7 >> 3))
                 marks = np.unpackbits(np.frombuffer(file.source.read(size + 7 >> 3), np.uint8), count=size)
@@ -175,15 +250,6 @@ class BlockFileReader:
         return None
 
 
-def _cell_schema(bands: list[str]) -> T.StructType:
-    fields = [T.StructField("tile", T.StringType()), T.StructField("col", T.LongType()),
-              T.StructField("row", T.LongType())]
-    for band in bands:
-        dtype = T.IntegerType() if band == V.FIRE_BAND else T.FloatType()
-        fields.append(T.StructField(band, dtype))
-    return T.StructType(fields)
-
-
 def ingest_rasters(catalog: DataFrame, blocks: DataFrame, bands: list[str] = V.ALL_BANDS,
                    decoder_factory: Callable[[], BlockDecoder] = BlockFileReader,
                    block_cells: int = BLOCK_CELLS, rows_together: int = 16) -> DataFrame:
@@ -192,7 +258,7 @@ def ingest_rasters(catalog: DataFrame, blocks: DataFrame, bands: list[str] = V.A
     ``catalog`` comes from ``raster_catalog``; ``blocks`` holds
     ``(tile, bcol, brow)`` requests, e.g. ``raster.footprint_blocks``.  Every
     cell that some band stores is returned; nodata becomes NULL, also in all
-    bands.  ``rows_together`` block rows of a tile go to one task, ideally as
+    bands.  Requests of ``rows_together`` block rows go to one task, ideally as
     many as a part of the band files has.
     """
     ensure_importable(catalog.sparkSession)
@@ -200,9 +266,11 @@ def ingest_rasters(catalog: DataFrame, blocks: DataFrame, bands: list[str] = V.A
                  .groupBy("tile", "band").agg(F.sort_array(F.collect_list("path")).alias("files")))
     layers = (per_layer.groupBy("tile")
               .agg(F.map_from_entries(F.collect_list(F.struct("band", "files"))).alias("paths")))
-    requests = (blocks.join(layers, "tile", "inner").repartition("tile", F.floor(F.col("brow") / rows_together))
-                .sortWithinPartitions("tile", "brow", "bcol"))
-    schema = _cell_schema(bands)
+    # Requests that lie together share one row, so that a tile's many paths aren't repeated for every block.
+    near = [F.floor(F.col("brow") / rows_together).alias("_rows"), F.floor(F.col("bcol") / COLUMNS_TOGETHER).alias("_columns")]
+    together = blocks.groupBy("tile", *near).agg(F.sort_array(F.collect_list(F.struct("brow", "bcol"))).alias("wanted"))
+    tasks = int(catalog.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    requests = together.join(layers, "tile", "inner").repartition(tasks, "tile", "_rows", "_columns").select("tile", "wanted", "paths")
     size = block_cells
 
     def decode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -211,25 +279,14 @@ def ingest_rasters(catalog: DataFrame, blocks: DataFrame, bands: list[str] = V.A
             for at in range(batch.num_rows):
                 req = batch.slice(at, 1).to_pylist()[0]
                 paths = {band: list(files) for band, files in req["paths"]}
-                values, stored = {}, np.zeros(size * size, dtype=bool)
-                for band in bands:
-                    block = reader(paths[band], req["bcol"], req["brow"])
-                    values[band] = np.full(size * size, np.nan) if block is None else block[0].reshape(-1)
-                    if block is not None:
-                        stored |= block[1].reshape(-1)
-                keep = np.flatnonzero(stored)
-                arrays = [pa.array([req["tile"]] * len(keep), pa.string()),
-                          pa.array(req["bcol"] * size + keep % size, pa.int64()),
-                          pa.array(req["brow"] * size + keep // size, pa.int64())]
-                for band in bands:
-                    v = values[band][keep]
-                    mask = np.isnan(v)
-                    if band == V.FIRE_BAND:
-                        arrays.append(pa.array(np.where(mask, 0, v).astype("int32"), mask=mask))
-                    else:
-                        arrays.append(pa.array(v.astype("float32"), mask=mask))
-                if len(keep):
-                    yield pa.RecordBatch.from_arrays(arrays, schema=pa.schema(
-                        [pa.field(f.name, a.type) for f, a in zip(schema.fields, arrays)]))
-
-    return requests.mapInArrow(decode, schema)
+                for place in req["wanted"]:
+                    values = np.full((len(bands), size * size), np.nan)
+                    stored = np.zeros(values.shape, bool)
+                    for i, band in enumerate(bands):
+                        found = reader(paths[band], place["bcol"], place["brow"])
+                        if found is not None:
+                            values[i], stored[i] = found[0].reshape(-1), found[1].reshape(-1)
+                    if stored.any():
+                        yield cell_rows(Block(req["tile"], place["brow"], place["bcol"], values, ~np.isnan(values), stored), bands, size)
+
+    return requests.mapInArrow(decode, cell_schema(bands))

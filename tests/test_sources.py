@@ -148,3 +148,23 @@ def test_tiled_export_resumes_and_replaces(spark, tmp_path):
 def test_text_that_reads_back_as_missing_is_refused(spark, tmp_path):
     with pytest.raises(Exception, match="cannot hold the text NA"):
         write_csv(spark.createDataFrame([("NA",)], "label string"), str(tmp_path / "out"))
+
+
+def test_packed_band_files_take_no_space_for_cells_that_are_not_there(tmp_path):
+    rng = np.random.default_rng(2)
+    path = str(tmp_path / "layer.blocks")
+    out = rasters.BlockFileWriter(path, -1, 64)
+    blocks = {}
+    for place in ((0, 5), (7, 5), (3, 9)):
+        values = np.where(rng.random(4096) < 0.3, -1, rng.integers(0, 50, 4096)).astype("float64")
+        stored = rng.random(4096) < 0.05
+        out.add(*place, values, stored)
+        blocks[place] = np.where(stored & (values != -1), values, np.nan), stored
+    out.close()
+    # A block with all its cells would take 16 KB.
+    assert os.path.getsize(path) < 3 * 2000
+    reader = rasters.BlockFileReader(64)
+    assert reader([path], 1, 1) is None
+    for place, (values, stored) in blocks.items():
+        found, marks = reader([path], *place)
+        assert np.array_equal(found.reshape(-1), values, equal_nan=True) and (marks.reshape(-1) == stored).all()

@@ -168,3 +168,15 @@ def test_packed_band_files_take_no_space_for_cells_that_are_not_there(tmp_path):
     for place, (values, stored) in blocks.items():
         found, marks = reader([path], *place)
         assert np.array_equal(found.reshape(-1), values, equal_nan=True) and (marks.reshape(-1) == stored).all()
+
+
+def test_missing_blocks_do_not_reopen_files(tmp_path):
+    paths = [str(tmp_path / f"layer.p{i}.blocks") for i in range(4)]
+    for i, path in enumerate(paths):
+        rasters.write_block_file(path, np.array([[i, 0]]), np.ones((1, 8, 8), "float32"), -1)
+    reader = rasters.BlockFileReader(8)
+    reader.OPEN_FILES = 2
+    assert reader(paths, 9, 9) is None
+    still_open = list(reader._open)
+    assert reader(paths, 9, 8) is None and list(reader._open) == still_open
+    assert reader(paths, 0, 0) is not None

@@ -244,3 +244,19 @@ def test_long_coastline_equals_brute_force(spark):
     vertices = spark.createDataFrame(pd.DataFrame({"poly_id": 1, "ring": 1, "position": np.arange(1, len(shore) + 1), "x": x1, "y": y1}))
     found = points_in_polygons(spark.createDataFrame(pd.DataFrame(points, columns=["x", "y"])), ring_edges(vertices)).collect()
     assert {(r.x, r.y) for r in found} == expected
+
+
+def test_layer_values_travel_packed(spark):
+    """A block's values come as one row of few bytes, NULL and NaN told apart."""
+    from plotspark.operators.blocks import pack_values
+    from plotspark.operators.raster import stack_bands
+    rows = spark.range(0, 64 * 64, 1, 1).selectExpr("'A00' AS tile", "id % 64 AS col", "id div 64 AS row")
+    values = rows.selectExpr("*", "explode(array('aspect', 'slope', 'other')) AS band").selectExpr(
+        "*", "CASE WHEN col = 1 THEN NULL WHEN col = 2 THEN CAST('NaN' AS DOUBLE) ELSE CAST(row AS DOUBLE) END AS value")
+    packed = pack_values(values, ["aspect", "slope"], 64).collect()
+    assert [(r.tile, r.brow, r.bcol, r.n) for r in packed] == [("A00", 0, 0, 2 * 64 * 64)]
+    assert len(packed[0].packed) < 2 * 64 * 64
+    wide = values.where("band != 'other'").groupBy("tile", "col", "row").pivot("band", ["aspect", "slope"]).agg({"value": "min"})
+    stacked = stack_bands(values, ["aspect", "slope"])
+    expected = wide.selectExpr("tile", "col", "row", "CAST(aspect AS FLOAT)", "CAST(slope AS FLOAT)")
+    assert stacked.count() == 64 * 64 and stacked.exceptAll(expected).count() == 0

@@ -5,6 +5,7 @@ from __future__ import annotations
 import math
 import random
 
+import pytest
 from pyspark.sql import functions as F
 
 from plotspark.functions.geometry import ALASKA_ALBERS, RASTER_GRID, AlbersConic
@@ -191,10 +192,13 @@ def test_separate_layers_are_aligned_and_stacked(spark):
             stack_layers([aspect, other], ["aspect", "slope"]).collect()
 
 
-def test_points_in_random_polygons_equal_brute_force(spark):
+@pytest.mark.parametrize("parts", [None, {0: 4, 2: 20}], ids=["few parts", "many parts"])
+def test_points_in_random_polygons_equal_brute_force(spark, monkeypatch, parts):
     """Whole coordinates on a small map, so that points often lie on edges, at vertices and level with them."""
     import random
+    from plotspark.operators import polygons
     from plotspark.operators.polygons import points_in_polygons, ring_edges
+    monkeypatch.setattr(polygons, "PARTS", parts or polygons.PARTS)
     rng = random.Random(8)
     rings, vertices = {}, []
     for area in range(12):
@@ -218,11 +222,22 @@ def test_points_in_random_polygons_equal_brute_force(spark):
 
     expected = {(x, y, area) for x, y in points for area in range(12) if held(area, x, y)}
     edges = ring_edges(spark.createDataFrame(vertices, "poly_id long, ring int, position int, x long, y long"))
-    for cell in (5, 16):
+    for cell in (5, 16, 40):
         found = [tuple(r) for r in points_in_polygons(spark.createDataFrame(points, "x double, y double"), edges, cell).collect()]
         assert len(found) == len(set(found)) and set(found) == expected
 
 
+def test_points_made_from_few_rows_are_not_broadcast(spark):
+    """A few rows can stand for millions of points, which no single machine may have to hold."""
+    from plotspark.operators.polygons import points_in_polygons, ring_edges
+    square = [(1, 1, 1, 0, 0), (1, 1, 2, 9, 0), (1, 1, 3, 9, 9), (1, 1, 4, 0, 9)]
+    edges = ring_edges(spark.createDataFrame(square, "poly_id long, ring int, position int, x long, y long"))
+    points = spark.range(3).selectExpr("CAST(id AS DOUBLE) AS x", "explode(sequence(1, 20)) AS y")
+    found = points_in_polygons(points, edges)
+    joins = [line for line in found._jdf.queryExecution().executedPlan().toString().splitlines() if "Join" in line]
+    assert "SortMergeJoin [cx#" in joins[0] and found.count() == 27
+
+
 def test_long_coastline_equals_brute_force(spark):
     """100,000 edges around a ragged island, points near its shore and far inside."""
     import numpy as np

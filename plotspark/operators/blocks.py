@@ -2,7 +2,8 @@
 
 A packed row holds the values that one task met of a block.  Each value comes with
 its band and its cell in the block, and all values of a band lie together, which
-compresses them to a fraction of a row per cell and band.  Rows of a block are put
+compresses them to a fraction of a row per cell and band.  Values with few decimals
+are kept as whole numbers, without loss, which takes half the space of their bits.  Rows of a block are put
 together again where they meet, one block at a time.
 """
 
@@ -25,6 +26,10 @@ PACKED_SCHEMA = "tile string, brow long, bcol long, n int, packed binary"
 GATHERED = 1_000_000
 # Added to the band number of a value that is NULL.
 NULL = 1 << 15
+# Counts the decimals in a band number's upper bits; ``BITS`` stands there for values kept as they are.
+DECIMALS = 1 << 12
+BITS = 7
+POWERS = 10.0 ** np.arange(4)
 
 
 def squeeze(*arrays: np.ndarray) -> bytes:
@@ -45,6 +50,36 @@ def unsqueeze(held: bytes, *parts: tuple[int, str]) -> list[np.ndarray]:
     return found
 
 
+def to_whole(values: np.ndarray, decimals: np.ndarray | int) -> tuple[np.ndarray, np.ndarray]:
+    """Single-precision values as whole numbers of their last decimal, and which of them ``from_whole`` gives back exactly.
+
+    The sign is the lowest bit, which keeps the upper bytes of small numbers alike and tells -0.0 from 0.0.
+    """
+    with np.errstate(invalid="ignore", over="ignore"):
+        scaled = np.rint(np.abs(values) * POWERS[decimals])
+        exact = ((scaled / POWERS[decimals]).astype("float32") == np.abs(values)) & (scaled < 1 << 30)
+    return np.where(exact, scaled, 0).astype("int64") * 2 + np.signbit(values), exact
+
+
+def from_whole(whole: np.ndarray, decimals: np.ndarray | int) -> np.ndarray:
+    values = ((whole >> 1) / POWERS[decimals]).astype("float32").astype("float64")
+    return np.where(whole & 1, -values, values)
+
+
+def _shorten(band: np.ndarray, known: np.ndarray, value: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Codes of the values, with band, decimals and whether NULL, and whole numbers, or the bits of a band's values that aren't short."""
+    value = np.where(known, value, 0.0)
+    bands = int(band.max(initial=0)) + 1
+    decimals = np.full(bands, BITS)
+    for d in reversed(range(len(POWERS))):
+        _, exact = to_whole(value, d)
+        decimals[np.bincount(band, ~exact, bands) == 0] = d
+    each = decimals[band]
+    bits = each == BITS
+    whole, _ = to_whole(value, np.where(bits, 0, each))
+    return (band + each * DECIMALS + NULL * ~known).astype("uint16"), np.where(bits, value.view("int64"), whole)
+
+
 def _places(batch: pa.RecordBatch | pa.Table, size: int) -> tuple[list[str], np.ndarray, np.ndarray]:
     """Tile names, a number for the block of each row (tile, brow and bcol, 20 bits each for the last two), and its cell."""
     tiles = pc.dictionary_encode(batch.column("tile"))
@@ -77,14 +112,16 @@ def pack_cells(cells: DataFrame, bands: list[str], size: int) -> DataFrame:
             tiles, block, cell = _places(batch, size)
             columns = [batch.column(band) for band in bands]
             values = np.stack([c.to_numpy(zero_copy_only=False).astype("float64") for c in columns])
-            codes = np.stack([i + NULL * pc.is_null(c).to_numpy(zero_copy_only=False) for i, c in enumerate(columns)]).astype("uint16")
+            known = np.stack([pc.is_valid(c).to_numpy(zero_copy_only=False) for c in columns])
+            band = np.repeat(np.arange(len(bands)), batch.num_rows)
+            codes, whole = (a.reshape(values.shape) for a in _shorten(band, known.reshape(-1), values.reshape(-1)))
             order = np.argsort(block, kind="stable")
             blocks, counts, held = [], [], []
             for a, b in _runs(block[order]):
                 rows = order[a:b]
                 blocks.append(int(block[rows[0]]))
                 counts.append(len(rows) * len(bands))
-                held.append(squeeze(np.tile(cell[rows], len(bands)), codes[:, rows].reshape(-1), values[:, rows].reshape(-1)))
+                held.append(squeeze(np.tile(cell[rows], len(bands)), codes[:, rows].reshape(-1), whole[:, rows].reshape(-1)))
             yield _packed(tiles, blocks, counts, held)
 
     return cells.select("tile", "col", "row", *bands).mapInArrow(pack, PACKED_SCHEMA)
@@ -100,14 +137,14 @@ def pack_values(values: DataFrame, bands: list[str], size: int) -> DataFrame:
         tiles, block, cell = _places(rows, size)
         band = pc.index_in(rows.column("band"), value_set=names).to_numpy().astype("int64")
         value = rows.column("value").to_numpy().astype("float64")
-        codes = (band + NULL * pc.is_null(rows.column("value")).to_numpy()).astype("uint16")
+        codes, whole = _shorten(band, pc.is_valid(rows.column("value")).to_numpy(), value)
         order = np.lexsort((band, block))
         blocks, counts, held = [], [], []
         for a, b in _runs(block[order]):
             part = order[a:b]
             blocks.append(int(block[part[0]]))
             counts.append(len(part))
-            held.append(squeeze(cell[part], codes[part], value[part]))
+            held.append(squeeze(cell[part], codes[part], whole[part]))
         return _packed(tiles, blocks, counts, held)
 
     def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -136,8 +173,10 @@ class Block:
 
     def add(self, held: bytes, n: int) -> None:
         """Put packed values in their places; a cell with two different values for one band fails."""
-        cell, code, value = unsqueeze(held, (n, "uint16"), (n, "uint16"), (n, "float64"))
-        place = (code & NULL - 1).astype("int64") * self.values.shape[1] + cell
+        cell, code, whole = unsqueeze(held, (n, "uint16"), (n, "uint16"), (n, "int64"))
+        decimals = code // DECIMALS % 8
+        value = np.where(decimals == BITS, whole.view("float64"), from_whole(whole, decimals % BITS))
+        place = (code & DECIMALS - 1).astype("int64") * self.values.shape[1] + cell
         self.stored.reshape(-1)[place] = True
         known = code < NULL
         place, value = place[known], value[known]

@@ -275,3 +275,15 @@ def test_layer_values_travel_packed(spark):
     stacked = stack_bands(values, ["aspect", "slope"])
     expected = wide.selectExpr("tile", "col", "row", "CAST(aspect AS FLOAT)", "CAST(slope AS FLOAT)")
     assert stacked.count() == 64 * 64 and stacked.exceptAll(expected).count() == 0
+
+
+def test_values_with_few_decimals_travel_in_little_space(spark):
+    """A value takes about as many bytes as its digits need, and returns exactly."""
+    from plotspark.operators.blocks import pack_values
+    from plotspark.operators.raster import stack_bands
+    cells = spark.range(0, 64 * 64, 1, 1).selectExpr("'A00' AS tile", "id % 64 AS col", "id div 64 AS row", "'evi2_06' AS band",
+                                                     "CAST(CAST((pmod(xxhash64(id), 1001) - 500) / 1000.0D AS FLOAT) AS DOUBLE) AS value")
+    packed = pack_values(cells, ["evi2_06"], 64).collect()
+    assert len(packed) == 1 and len(packed[0].packed) < 2 * 64 * 64
+    expected = {(r.col, r.row, r.value) for r in cells.collect()}
+    assert {(r.col, r.row, r.evi2_06) for r in stack_bands(cells, ["evi2_06"]).collect()} == expected

@@ -32,7 +32,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from plotspark import vocabularies as V
-from plotspark.operators.blocks import Block, cell_rows, cell_schema, squeeze, unsqueeze
+from plotspark.operators.blocks import BITS, POWERS, Block, cell_rows, cell_schema, from_whole, squeeze, to_whole, unsqueeze
 from plotspark.operators.raster import BLOCK_CELLS
 from plotspark.session import ensure_importable, local_path
 
@@ -126,12 +126,13 @@ def write_block_file(uri: str, blocks: np.ndarray, data: np.ndarray, nodata: flo
 class BlockFileWriter:
     """Writes a band file block by block, for layers that cover few of a block's cells.
 
-    A block takes the space of its stored cells only, compressed.  Where each block
+    A block takes the space of its stored cells only, compressed, and values with few
+    decimals are kept as whole numbers, without loss.  Where each block
     lies comes last, followed by the nodata value, the width of a block and the
     place of this list.
     """
 
-    START = b"PACKED01"
+    START = b"PACKED02"
 
     def __init__(self, uri: str, nodata: float, block_cells: int = BLOCK_CELLS):
         files, path = file_system(uri)
@@ -140,11 +141,18 @@ class BlockFileWriter:
         self.out.write(self.START)
         self.at, self.nodata, self.cells = len(self.START), nodata, block_cells
         self.blocks: list[tuple[int, int, int, int, int]] = []
+        self.decimals = 0
 
     def add(self, bcol: int, brow: int, values: np.ndarray, stored: np.ndarray) -> None:
         """Append a block; values of cells that aren't ``stored`` are left out."""
         kept = values[stored].astype("float32")
-        held = squeeze(np.packbits(stored), kept)
+        whole, exact = to_whole(kept, self.decimals)
+        while not exact.all() and self.decimals < len(POWERS) - 1:
+            self.decimals += 1
+            whole, exact = to_whole(kept, self.decimals)
+        short = exact.all()
+        held = squeeze(np.packbits(stored), np.array([self.decimals if short else BITS], "uint8"),
+                       whole.astype("int32") if short else kept.view("int32"))
         self.out.write(held)
         self.blocks.append((bcol, brow, self.at, len(held), len(kept)))
         self.at += len(held)
@@ -236,7 +244,8 @@ class BlockFileReader:
             if place is not None and file.packed is not None:
                 at, length, n = file.packed[place].tolist()
                 file.source.seek(at)
-                marks, kept = unsqueeze(file.source.read(length), (size + 7 >> 3, "uint8"), (n, "float32"))
+                marks, decimals, whole = unsqueeze(file.source.read(length), (size + 7 >> 3, "uint8"), (1, "uint8"), (n, "int32"))
+                kept = whole.view("float32") if decimals[0] == BITS else from_whole(whole, decimals[0]).astype("float32")
                 marks, values = np.unpackbits(marks, count=size).astype(bool), np.full(size, np.nan)
                 values[marks] = np.where(kept == file.nodata, np.nan, kept)
                 return values.reshape(self.cells, -1), marks.reshape(self.cells, -1)

@@ -180,3 +180,22 @@ def test_missing_blocks_do_not_reopen_files(tmp_path):
     still_open = list(reader._open)
     assert reader(paths, 9, 8) is None and list(reader._open) == still_open
     assert reader(paths, 0, 0) is not None
+
+
+def test_values_with_few_decimals_take_little_space_and_return_exactly(tmp_path):
+    rng = np.random.default_rng(4)
+    short = (rng.integers(-500, 500, (64, 64)) / 1000).astype("float32")
+    short[0, :3] = -0.0, 0.0, -9999
+    long = rng.random((64, 64)).astype("float32")
+    path, stored = str(tmp_path / "evi.blocks"), np.ones((64, 64), bool)
+    writer = rasters.BlockFileWriter(path, -9999.0)
+    writer.add(0, 0, short, stored)
+    size = writer.at
+    writer.add(1, 0, long, stored)
+    writer.close()
+    assert size < 1.5 * short.size
+    reader = rasters.BlockFileReader()
+    for bcol, values in enumerate((short, long)):
+        found, marks = reader([path], bcol, 0)
+        expected = np.where(values == -9999, np.nan, values).astype("float32")
+        assert marks.all() and found.astype("float32").tobytes() == expected.tobytes()

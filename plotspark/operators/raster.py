fire_history_by_project: leave raster cells without sampling points out of the join

Symptom: The mapped tables shuffled nearly every raster cell with its 65 values, though few of them hold a sampling point.
Evidence: On the larger test tables one stage wrote 295 of 329 MB, for 1,033,749 of 1,045,474 cells.
Fix: A second filter in the raster scan keeps the cells where a footprint has lattice centres, from broadcast bit masks of bounded number (a million at most); cells missing a band are left out there too, since no mapped row can use them.
Effect, together with 3 more commits on this code: at 1 GB of input CPU 589 -> 448 s, shuffle 3.55 -> 1.18 GB, spill 0.00 -> 0.00 GB, read 0.96 -> 0.95 GB, longest task 29 -> 16 s, peak JVM execution memory of a task 289 -> 449 MB; at 6 GB of input CPU 1586 -> 1447 s, shuffle 21.71 -> 9.64 GB, spill 0.00 -> 0.00 GB, read 5.75 -> 5.73 GB, longest task 18 -> 26 s, peak JVM execution memory of a task 445 -> 306 MB; with hot keys, at 1 GB of input CPU 492 -> 550 s, shuffle 3.55 -> 1.18 GB, spill 0.00 -> 0.00 GB, read 0.96 -> 0.95 GB, longest task 19 -> 17 s, peak JVM execution memory of a task 289 -> 449 MB.

@@ -28,6 +28,8 @@ from plotspark.operators.sqltext import agg_sql, quote, select_sql
 BLOCK_CELLS = 64
 # Neighbouring blocks of a block row whose marks share one BIGINT.
 MASK_BLOCKS = 64
+# Single cells are marked on a square of this many cells per side, onto which the whole grid is folded.
+FOLDED_CELLS = 8192
 
 
 def footprint_blocks(discs: DataFrame, grid: Grid = RASTER_GRID,
@@ -71,6 +73,37 @@ def cells_near(cells: DataFrame, blocks: DataFrame, block_cells: int = BLOCK_CEL
     return near
 
 
+def cells_sampled(cells: DataFrame, discs: DataFrame, grid: Grid = RASTER_GRID) -> DataFrame:
+    """Raster cells that may hold a lattice point of some disc (``x, y, radius, cell_size``).
+
+    A disc marks the cells of its bounding box where its lattice has centres: all
+    of them for a lattice finer than the raster, every second one each way for a
+    lattice twice as coarse.  The grid's marks are folded onto one square, so
+    there are at most a million masks of 64 cells however many sites there are.
+    A cell that shares the mark of a sampled one is kept too, which only costs
+    its way to the join with the points.
+    """
+    size, slack = grid.cell, 0.001  # a little wider for rounding
+
+    def index(offset: str) -> str:
+        return f"greatest(0L, floor(({offset}) / {size!r}))"
+
+    boxes = discs.selectExpr(
+        f"CASE WHEN cell_size % {size!r} = 0 THEN CAST(cell_size / {size!r} AS BIGINT) ELSE 1L END AS step",
+        f"{index(f'x - radius - {slack} - ({grid.x0!r})')} AS col0", f"{index(f'x + radius + {slack} - ({grid.x0!r})')} AS col1",
+        f"{index(f'{grid.y0!r} - y - radius - {slack}')} AS row0", f"{index(f'{grid.y0!r} - y + radius + {slack}')} AS row1")
+    rows = boxes.selectExpr("step", "col0", "col1", "explode(sequence(row0, row1)) AS row").where("row % step = step div 2")
+    marked = rows.selectExpr("step", "row", "explode(sequence(col0, col1)) AS col").where("col % step = step div 2")
+
+    place = f"row % {FOLDED_CELLS} * {FOLDED_CELLS} + col % {FOLDED_CELLS}"
+    masks = marked.groupBy(F.expr(f"({place}) div 64").alias("place")).agg(
+        F.expr("bit_or(shiftleft(1L, CAST(col % 64 AS INT)))").alias("mask"))
+    return cells.alias("cell").join(
+        F.broadcast(masks.alias("marked")),
+        F.expr(f"({place}) div 64 = marked.place AND shiftrightunsigned(marked.mask, CAST(col % 64 AS INT)) & 1L = 1L"),
+        "left_semi")
+
+
 def _cell_keys(points: DataFrame, grid: Grid) -> DataFrame:
     """Points with the ``col, row, _tile`` of the raster cell holding them."""
     col, row = f"CAST({grid.col_sql('x')} AS BIGINT)", f"CAST({grid.row_sql('y')} AS BIGINT)"

@@ -95,3 +95,29 @@ def test_sites_in_every_tile_and_on_the_edge(spark):
                                   "tile string, col long, row long")
     kept = {(r.tile, r.col // rs.BLOCK_CELLS, r.row // rs.BLOCK_CELLS) for r in rs.cells_near(cells, blocks).collect()}
     assert kept == wanted
+
+
+def test_only_cells_that_can_hold_points_reach_the_join(spark):
+    """Around each site the cells with lattice points are kept, and of the others only corners of its bounding box."""
+    x0, y0, xmax, ymin = RASTER_GRID.x0, RASTER_GRID.y0, RASTER_GRID.xmax, RASTER_GRID.ymin
+    discs = spark.createDataFrame([
+        ("fine", x0 + 5003.7, y0 - 4001.2, 29.0, 2), ("touching", x0 + 7001.0, y0 - 7001.0, 10.0, 2),
+        ("coarse", x0 + 9010.0, y0 - 9010.0, 100.0, 20), ("small", x0 + 12_004.0, y0 - 304.0, 3.0, 20),
+        ("corner", x0, y0, 14.0, 2), ("far corner", xmax, ymin, 14.0, 20)],
+        "site_code string, x double, y double, radius double, cell_size int")
+    points = sp.assign_tiles(sp.cell_owners(sp.held_cells(discs)))
+    wanted = {(r.col, r.row) for r in points.select("col", "row").distinct().collect()}
+    around = {(int((d.x - x0) // 10) + i, int((y0 - d.y) // 10) + j)
+              for d in discs.collect() for i in range(-15, 16) for j in range(-15, 16)}
+    cells = spark.createDataFrame([c for c in around if min(c) >= 0], "col long, row long")
+    kept = {(r.col, r.row) for r in rs.cells_sampled(cells, discs).collect()}
+    assert wanted <= kept
+    assert len(kept) < 1.5 * len(wanted) < len(around) / 10
+
+
+def test_survey_site_with_one_incomplete_cell_has_no_row(spark, placed):
+    """A 10 m wide circle on the border of two cells, one of which misses a band."""
+    sites = register(spark, [("A", "P", -2_400_000.0 + 1010, TOP - 55.0, "NAD83", "10×10")])
+    cells = {gap: [cell(100, 5, 3.0), cell(101, 5, 3.0, gap=gap)] for gap in (None, "vv")}
+    found = {gap: mapped.mapped_sites(sites, spark.createDataFrame(rows, RASTER_CELLS)).count() for gap, rows in cells.items()}
+    assert found == {None: 1, "vv": 0}

points_by_area: find the owners of lattice cells where they are made, and edges once

Symptom: Sampling points were shuffled three times before they were written, and the vertices of all areas twice.
Evidence: On the larger test tables the query wrote 67 MB of shuffle for 5 MB of input; a third of that came from finding each cell's owner and from joining the polygon edges in two equal branches.
Fix: Rows of the lattice are dealt out by row, so a cell's owner is known in the task that makes the cell, and codes with the same footprint are reduced to the lowest before. Both uses of the polygon edges now read the same plan, so Spark reuses its shuffles.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 744 -> 665 s, shuffle 0.78 -> 0.44 GB, spill 0.00 -> 0.00 GB, read 0.11 -> 0.07 GB, longest task 14 -> 13 s, peak JVM execution memory of a task 202 -> 202 MB; at 6 GB of input CPU 2497 -> 2320 s, shuffle 5.20 -> 2.79 GB, spill 0.00 -> 0.10 GB, read 0.65 -> 0.42 GB, longest task 61 -> 62 s, peak JVM execution memory of a task 772 -> 841 MB; with hot keys, at 1 GB of input CPU 799 -> 656 s, shuffle 0.78 -> 0.44 GB, spill 0.00 -> 0.00 GB, read 0.11 -> 0.07 GB, longest task 22 -> 13 s, peak JVM execution memory of a task 202 -> 202 MB.

@@ -78,7 +78,9 @@ def cell_index(edges: DataFrame, cell: int = CELL) -> DataFrame:
               .groupBy("poly_id", "cx", "cy").agg(F.collect_list(F.struct("x1", "y1", "x2", "y2")).alias("edges")))
 
     middle = _centre(F.col("cx"), cell)
-    crossings = columns.where((F.col("x1") > middle) != (F.col("x2") > middle)).select("poly_id", "cx", level(middle).alias("y"))
+    # False for an edge without x.  Left NULL, Spark would drop such edges in the scan here but not above, and shuffle all vertices twice.
+    crossed = F.coalesce((F.col("x1") > middle) != (F.col("x2") > middle), F.lit(False))
+    crossings = columns.where(crossed).select("poly_id", "cx", level(middle).alias("y"))
     upwards = Window.partitionBy("poly_id", "cx").orderBy("y")
     stretches = crossings.select("poly_id", "cx", "y", F.lead("y").over(upwards).alias("end"), F.row_number().over(upwards).alias("n"))
 

@@ -82,7 +82,7 @@ def buffer_sites(projected: DataFrame) -> DataFrame:
     })
 
 
-def held_cells(discs: DataFrame, grid: Grid = RASTER_GRID) -> DataFrame:
+def held_cells(discs: DataFrame, grid: Grid = RASTER_GRID, for_owners: bool = False) -> DataFrame:
     """Lattice cells whose centre lies within each disc, the circle included.
 
     ``discs`` needs ``site_code, x, y, radius, cell_size``.  A lattice of
@@ -96,19 +96,26 @@ def held_cells(discs: DataFrame, grid: Grid = RASTER_GRID) -> DataFrame:
     emits each row's column span, so one task never expands a whole input
     split of large discs.  Spans are widened by one cell and the exact
     squared-distance test decides.
+
+    With ``for_owners``, only what ``cell_owners`` needs is returned: of several
+    codes with the same disc the lowest, and each lattice row in one task, so
+    that the cells' owners are found without another shuffle.
     """
     x0, y0, xmax, ymin = (repr(float(v)) for v in (grid.x0, grid.y0, grid.xmax, grid.ymin))
     d = (discs.where(F.col("site_code").isNotNull())
          .selectExpr("site_code", "x", "y", "CAST(radius AS DOUBLE) AS radius",
-                     "CAST(cell_size AS INT) AS cell_size")
-         .dropDuplicates())
+                     "CAST(cell_size AS INT) AS cell_size"))
+    if for_owners:
+        d = d.groupBy("x", "y", "radius", "cell_size").agg(F.min("site_code").alias("site_code"))
+    else:
+        d = d.dropDuplicates()
     rows = d.selectExpr(
         "*",
         f"explode(sequence("
         f"CAST(greatest(0, ceil(({y0} - y - radius) / cell_size - 0.5) - 1) AS BIGINT), "
         f"CAST(least(floor(({y0} - ({ymin})) / cell_size - 0.5), "
         f"floor(({y0} - y + radius) / cell_size - 0.5) + 1) AS BIGINT))) AS r")
-    rows = rows.repartition("site_code", "r")
+    rows = rows.repartition("cell_size" if for_owners else "site_code", "r")
     cy = f"({y0} - (CAST(r AS DOUBLE) + 0.5) * cell_size)"
     rows = (rows.selectExpr("*", f"radius * radius - ({cy} - y) * ({cy} - y) AS half2")
             .where("half2 >= 0"))
@@ -183,7 +190,7 @@ def sites_to_discs(sites: DataFrame) -> DataFrame:
 
 def discs_to_points(discs: DataFrame) -> DataFrame:
     """Owned lattice points of the discs, with their tile."""
-    owned = cell_owners(held_cells(discs))
+    owned = cell_owners(held_cells(discs, for_owners=True))
     points = owned.selectExpr("owner AS site_code", "x", "y", "CAST(cell_size AS INT) AS cell_size")
     return assign_tiles(points).select("site_code", "x", "y", "cell_size", "tile")
 

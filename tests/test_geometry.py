@@ -82,6 +82,17 @@ def test_lowest_code_owns_shared_cells(spark):
     assert [r.owner for r in owners] == ["A"]
 
 
+def test_owners_are_the_same_from_fewer_cells(spark):
+    """Repeated discs, codes that share one, a missing code, and neighbours on both lattices."""
+    x, y = -2400000.0 + 500.25, 2800000.0 - 500.25
+    discs = spark.createDataFrame(
+        [("B", x, y, 5, 2), ("A", x, y, 5, 2), ("A", x, y, 5, 2), (None, x, y, 5, 2), ("C", x, y, 7, 2), ("0", x + 6, y, 5, 2),
+         ("D", x, y, 50, 20), ("C", x + 30, y - 30, 50, 20), (None, x + 90, y, 50, 20)],
+        "site_code string, x double, y double, radius int, cell_size int")
+    few, all_held = (sorted(map(tuple, sp.cell_owners(sp.held_cells(discs, for_owners=only)).collect())) for only in (True, False))
+    assert few == all_held and {r[3] for r in few} == {"0", "A", "C", "D"}
+
+
 def test_clip_square_with_hole(spark):
     square = [[(0.0, 0.0), (10.0, 0.0), (10.0, 10.0), (0.0, 10.0)],
               [(4.0, 4.0), (6.0, 4.0), (6.0, 6.0), (4.0, 6.0)]]

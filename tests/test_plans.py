@@ -2,10 +2,14 @@
 
 from __future__ import annotations
 
+import re
+from collections import Counter
+
 import pytest
 
-from plotspark.operators.polygons import clip_points
+from plotspark.operators.polygons import cell_index, clip_points, ring_edges
 from plotspark.plans import mapped, observed, quality, sites, taxonomy
+from plotspark.sources.tables import Tables
 
 JOBS = [observed.observed_environment, observed.observed_missing_profile, sites.sampling_points,
         sites.contested_cells, sites.footprint_lost_sites, mapped.mapped_environment,
@@ -32,3 +36,17 @@ def test_clip_plan_is_an_equi_join(spark):
     text = plan_text(clip_points(pts, polys))
     assert not [word for word in FORBIDDEN if word in text]
     assert "HashJoin" in text or "SortMergeJoin" in text
+
+
+def test_sampling_points_are_not_shuffled(spark, tables_tiny):
+    """Footprints are shuffled once and the rows of their lattice once, the points themselves never."""
+    text = plan_text(sites.sampling_points(spark, tables_tiny))
+    assert text.count("Exchange hashpartitioning") == 2
+
+
+def test_both_uses_of_polygon_edges_read_the_same(spark, tables_tiny):
+    """Edges are made for the cells they pass and for their crossings; only equal scans let Spark shuffle the vertices once for both."""
+    vertices = Tables(spark, tables_tiny).area_boundary.withColumnRenamed("area_id", "poly_id")
+    plan = re.sub(r"#\d+L?", "", plan_text(cell_index(ring_edges(vertices))))
+    scans = Counter(re.findall(r"FileScan parquet.*", plan))
+    assert scans and all(n % 2 == 0 for n in scans.values())

@@ -38,8 +38,12 @@ def run_coverage_stream(spark: SparkSession, sources: dict[str, str], root: str)
 def current_rows(spark: SparkSession, table: str, root: str) -> DataFrame:
     """Rows of an input table that have arrived and not been withdrawn."""
     rows = landed(spark, _schema(table), os.path.join(root, table))
-    arrived, withdrawn = rows.where("delta > 0").drop("delta"), rows.where("delta < 0").drop("delta")
-    return arrived if withdrawn.isEmpty() else arrived.exceptAll(withdrawn)
+    if rows.where("delta < 0").isEmpty():
+        return rows.where("delta > 0").drop("delta")
+    # Equal rows are counted in one read; each withdrawal takes back one of them.
+    columns = rows.drop("delta").columns
+    left = rows.where("delta <> 0").groupBy(*columns).agg(F.sum(F.signum("delta")).cast("int").alias("_left")).where("_left > 0")
+    return left.withColumn("_left", F.explode(F.sequence(F.lit(1), "_left"))).drop("_left")
 
 
 def missing_lists(spark: SparkSession, root: str) -> DataFrame:

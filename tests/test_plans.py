@@ -50,3 +50,10 @@ def test_both_uses_of_polygon_edges_read_the_same(spark, tables_tiny):
     plan = re.sub(r"#\d+L?", "", plan_text(cell_index(ring_edges(vertices))))
     scans = Counter(re.findall(r"FileScan parquet.*", plan))
     assert scans and all(n % 2 == 0 for n in scans.values())
+
+
+def test_footprints_are_read_once_for_filters_and_points(spark, tables_tiny):
+    """Equal scans of the register are read once; the other one attaches its columns to the result."""
+    plan = re.sub(r"#\d+L?", "", plan_text(mapped.mapped_environment(spark, tables_tiny)))
+    scans = Counter(re.findall(r"FileScan parquet \[site_code.*", plan))
+    assert sorted(scans.values()) == [1, 3]
